@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from reviewlens import schemas
 from reviewlens.operators.documents import collapse_copies, latest_version
 from reviewlens.plans import common
+from reviewlens.plans import reference_sql as sql
+from reviewlens.plans.reference_sql import with_
 from reviewlens.sources import lines
 from reviewlens.sources.tables import (
     has_rows,
@@ -169,3 +171,26 @@ def read_labels_csv(spark: SparkSession, data_dir: str, out_dir: str | None = No
     parsed = lines.parse_label_lines(read_table(spark, data_dir, "label_lines"))
     parsed.quarantine.write.mode("overwrite").parquet(f"{out}/quarantine")
     return lines.first_label_per_item(parsed.rows)
+
+
+# Reference queries (DuckDB) stating what the jobs above return.
+CURRENT_REVIEWS_SQL = with_(sql.CURRENT_REVIEWS) + "SELECT * FROM current_reviews"
+
+TABLE_ROW_COUNTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, count(*) AS row_count FROM {t}" for t in RAW_TABLES
+)
+
+ORPHAN_REVIEW_KEYS_SQL = with_(sql.CURRENT_REVIEWS) + """
+SELECT 'user' AS kind, user_id AS key_value, count(*) AS n_reviews FROM current_reviews
+WHERE user_id IS NOT NULL AND user_id NOT IN (SELECT user_id FROM user_docs WHERE user_id IS NOT NULL)
+GROUP BY user_id
+UNION ALL
+SELECT 'business', business_id, count(*) FROM current_reviews
+WHERE business_id IS NOT NULL
+  AND business_id NOT IN (SELECT business_id FROM business_docs WHERE business_id IS NOT NULL)
+GROUP BY business_id
+"""
+
+VALID_RATING_LINES_SQL = with_(sql.RATINGS) + 'SELECT seq, "user", item, rating FROM rating_rows'
+
+ITEM_LABELS_SQL = with_(sql.LABELS) + "SELECT item, name FROM labels"

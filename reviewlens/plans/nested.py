@@ -97,3 +97,20 @@ def rows_to_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """(business_id, json) for every business document row, nulls omitted."""
     common.start(spark)
     return render_json(read_table(spark, data_dir, "business_docs"), key="business_id")
+
+
+# Reference queries (DuckDB) stating what the jobs above return.
+MESSAGE_HEADERS_SQL = """
+SELECT headers['To'] AS to_addr, headers['From'] AS from_addr, headers['Message-ID'] AS message_id, body
+FROM messages
+"""
+
+UNWOUND_PAIRS_SQL = """
+SELECT p.doc_id, u.e.user_id AS user_id, b.e.business_id AS business_id
+FROM pair_docs p, unnest(p.users) AS u(e), unnest(p.businesses) AS b(e)
+"""
+
+SEED_PAIRS_SQL = """
+SELECT DISTINCT u.e.user_id AS user_id, b.e.business_id AS name, '0' AS stars
+FROM pair_docs p, unnest(p.users) AS u(e), unnest(p.businesses) AS b(e)
+"""

@@ -9,6 +9,8 @@ from pyspark.sql.window import Window
 from reviewlens.operators import blocks
 from reviewlens.operators.keys import assign_dense_ids
 from reviewlens.plans import common
+from reviewlens.plans import reference_sql as sql
+from reviewlens.plans.reference_sql import with_
 
 
 def numbered_users(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -151,3 +153,63 @@ def unconsumed_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     _, sr, su = _sample(spark, data_dir)
     consumed = _filling_reviews(sr, su).select("review_id")
     return sr.join(consumed, "review_id", "left_anti").select("review_id", "user_id", "business_id", "stars")
+
+
+# Reference queries (DuckDB) stating what the jobs above return.
+USER_DICTIONARY_SQL = with_(sql.USERS) + """
+SELECT user_id, name, fans, friends, review_count, average_stars, member_since,
+       CAST(row_number() OVER (ORDER BY user_id) AS INTEGER) AS user_int_id
+FROM users
+"""
+
+BUSINESS_DICTIONARY_SQL = with_(sql.BUSINESSES) + """
+SELECT business_id, name, city, is_open,
+       CAST(row_number() OVER (ORDER BY business_id) AS INTEGER) AS business_int_id
+FROM businesses
+"""
+
+BUSINESS_LABELS_SQL = with_(sql.BUSINESSES) + """
+SELECT CAST(row_number() OVER (ORDER BY business_id) AS INTEGER) AS item, name FROM businesses
+"""
+
+REVIEW_RATINGS_SQL = with_(sql.CURRENT_REVIEWS, sql.USERS, sql.BUSINESSES) + """
+, uid AS (SELECT user_id, CAST(row_number() OVER (ORDER BY user_id) AS INTEGER) AS "user" FROM users)
+, bid AS (SELECT business_id, CAST(row_number() OVER (ORDER BY business_id) AS INTEGER) AS item FROM businesses)
+, usable AS (
+  SELECT r.review_id, r.date, r.stars, u."user", b.item
+  FROM current_reviews r JOIN uid u ON r.user_id = u.user_id JOIN bid b ON r.business_id = b.business_id
+  WHERE r.stars IS NOT NULL
+)
+SELECT review_id, "user", item,
+       first_value(stars) OVER (PARTITION BY "user", item ORDER BY date, review_id) AS rating
+FROM usable
+"""
+
+FIRST_RATING_PER_PAIR_SQL = with_(sql.CURRENT_REVIEWS) + """
+SELECT review_id, user_id, business_id, stars,
+       first_value(stars) OVER (PARTITION BY user_id, business_id ORDER BY date, review_id) AS first_stars
+FROM current_reviews WHERE user_id IS NOT NULL AND business_id IS NOT NULL
+"""
+
+_SAMPLE = with_(
+    sql.CURRENT_REVIEWS, sql.BUSINESSES, sql.USERS, sql.SAMPLE_BUSINESSES, sql.SAMPLE_REVIEWS, sql.SAMPLE_USERS
+) + """
+, filling AS (
+  SELECT user_id, business_id, arg_min(review_id, (date, review_id)) AS review_id,
+         arg_min(stars, (date, review_id)) AS stars
+  FROM sample_reviews
+  WHERE stars IS NOT NULL AND user_id IN (SELECT user_id FROM sample_users)
+  GROUP BY user_id, business_id
+)
+"""
+
+DENSE_MATRIX_SQL = _SAMPLE + """
+SELECT u.user_id, b.business_id, coalesce(f.stars, 0.0) AS stars
+FROM sample_users u CROSS JOIN sample_businesses b
+LEFT JOIN filling f ON f.user_id = u.user_id AND f.business_id = b.business_id
+"""
+
+UNCONSUMED_REVIEWS_SQL = _SAMPLE + """
+SELECT review_id, user_id, business_id, stars FROM sample_reviews
+WHERE review_id NOT IN (SELECT review_id FROM filling)
+"""

@@ -9,6 +9,8 @@ from reviewlens.operators import model as als
 from reviewlens.operators import recommend as rec
 from reviewlens.operators.keys import assign_dense_ids
 from reviewlens.plans import common
+from reviewlens.plans import reference_sql as sql
+from reviewlens.plans.reference_sql import with_
 from reviewlens.plans.ingest import merged_businesses, parse_feed
 from reviewlens.plans.prepare import ratings_from_reviews, usable_reviews
 from reviewlens.sources import report
@@ -155,3 +157,16 @@ def reviews_to_report_end_to_end(spark: SparkSession, data_dir: str, out_dir: st
         .join(business_ids.select(F.col("business_int_id").alias("item"), "business_id"), "item")
         .select("user_id", "rank", "business_id", "score", "name", "mse")
     )
+
+
+# Reference queries (DuckDB) stating what the candidate jobs return.
+CANDIDATES_UNSEEN_SQL = with_(sql.RATINGS) + """
+SELECT u."user", i.item
+FROM (SELECT DISTINCT "user" FROM ratings) u CROSS JOIN (SELECT DISTINCT item FROM ratings) i
+WHERE NOT EXISTS (SELECT 1 FROM ratings r WHERE r."user" = u."user" AND r.item = i.item)
+"""
+
+CANDIDATES_RATED_BY_OTHERS_SQL = with_(sql.RATINGS) + """
+SELECT DISTINCT u."user", r.item
+FROM (SELECT DISTINCT "user" FROM ratings) u JOIN ratings r ON r."user" <> u."user"
+"""

@@ -8,6 +8,8 @@ from pyspark.sql.window import Window
 
 from reviewlens.operators.documents import lookup_nested, union_by_key
 from reviewlens.plans import common
+from reviewlens.plans import reference_sql as sql
+from reviewlens.plans.reference_sql import with_
 from reviewlens.sources.tables import read_table
 
 # Ad hoc summary over the registered collections: open businesses and their current
@@ -139,3 +141,57 @@ def first_reviews(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
     # The window runs over the n rows that survive the top-n cut only.
     ranked = head.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
     return ranked.select("rank", "review_id", "user_id", "business_id", "stars", "ingested_at")
+
+
+# Reference queries (DuckDB) stating what the jobs above return.
+BUSINESSES_IN_REVIEWS_SQL = """
+SELECT business_id, count(*) AS n_rows FROM review_docs WHERE business_id IS NOT NULL GROUP BY business_id
+"""
+
+REVIEWS_PER_BUSINESS_SQL = with_(sql.CURRENT_REVIEWS) + """
+, ids AS (
+  SELECT business_id FROM business_docs
+  UNION SELECT business_id FROM current_reviews WHERE business_id IS NOT NULL
+)
+SELECT i.business_id, count(r.review_id) AS number
+FROM ids i LEFT JOIN current_reviews r ON r.business_id = i.business_id
+GROUP BY i.business_id
+"""
+
+REVIEW_COUNT_DRIFT_SQL = with_(sql.CURRENT_REVIEWS, sql.BUSINESSES) + """
+SELECT b.business_id, b.review_count AS stated_count, count(r.review_id) AS actual_count,
+       avg(r.stars) AS actual_avg, count(r.review_id) - b.review_count AS diff
+FROM businesses b LEFT JOIN current_reviews r ON r.business_id = b.business_id
+GROUP BY b.business_id, b.review_count
+"""
+
+UNION_REVIEW_SELECTIONS_SQL = with_(sql.CURRENT_REVIEWS, sql.BUSINESSES, sql.SAMPLE_BUSINESSES) + """
+, top AS (
+  SELECT business_id FROM current_reviews WHERE business_id IS NOT NULL
+  GROUP BY business_id ORDER BY count(*) DESC, business_id LIMIT 1
+)
+SELECT review_id, user_id, business_id, stars FROM current_reviews
+WHERE business_id IN (SELECT business_id FROM sample_businesses)
+   OR business_id IS NULL OR business_id NOT IN (SELECT business_id FROM top)
+"""
+
+DISTINCT_REVIEW_PAIRS_SQL = with_(sql.CURRENT_REVIEWS) + """
+SELECT user_id, business_id, count(*) AS n_reviews FROM current_reviews
+WHERE user_id IS NOT NULL AND business_id IS NOT NULL GROUP BY user_id, business_id
+"""
+
+CITY_SUMMARY_REFERENCE_SQL = with_(sql.CURRENT_REVIEWS, sql.BUSINESSES) + """
+SELECT b.state, b.city, count(DISTINCT b.business_id) AS n_businesses, count(r.review_id) AS n_reviews
+FROM businesses b LEFT JOIN current_reviews r ON r.business_id = b.business_id
+WHERE b.is_open = 1
+GROUP BY b.state, b.city
+"""
+
+FIRST_REVIEWS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY ingested_at NULLS FIRST, review_id NULLS FIRST, date NULLS FIRST,
+                               text NULLS FIRST) AS INTEGER) AS rank,
+       review_id, user_id, business_id, stars, ingested_at
+FROM review_docs
+ORDER BY ingested_at NULLS FIRST, review_id NULLS FIRST, date NULLS FIRST, text NULLS FIRST
+LIMIT 20
+"""

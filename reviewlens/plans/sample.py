@@ -7,9 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlens.functions.text import fold_city
 from reviewlens.operators.documents import delete_where, not_in
 from reviewlens.plans import common
+from reviewlens.plans import reference_sql as sql
+from reviewlens.plans.reference_sql import with_
 from reviewlens.sources.tables import overwrite_safely, read_table
 
 
@@ -134,5 +135,48 @@ def reviews_excluding_businesses(
     return kept.select("review_id", "business_id", "ingested_at")
 
 
-def fold(col_name: str):
-    return fold_city(F.col(col_name))
+# Reference queries (DuckDB) stating what the jobs above return.
+_SAMPLE = with_(sql.CURRENT_REVIEWS, sql.BUSINESSES, sql.USERS, sql.SAMPLE_BUSINESSES, sql.SAMPLE_REVIEWS)
+
+SAMPLE_REVIEWS_SQL = _SAMPLE + "SELECT review_id, user_id, business_id, stars FROM sample_reviews"
+
+SAMPLE_USERS_SQL = _SAMPLE + """
+SELECT u.user_id, u.name, u.fans, c.n AS n_sample_reviews
+FROM users u JOIN (
+  SELECT user_id, count(*) AS n FROM sample_reviews WHERE user_id IS NOT NULL GROUP BY user_id
+) c ON u.user_id = c.user_id
+"""
+
+COUNT_SAMPLE_BUSINESSES_SQL = """
+SELECT count(DISTINCT business_id) AS n_distinct, count(*) AS n_rows FROM business_docs
+WHERE lower(strip_accents(regexp_replace(city, '^\\s+|\\s+$', '', 'g'))) = 'montreal'
+"""
+
+CITY_EXACT_SQL = "SELECT business_id, name, city, state FROM business_docs WHERE city = 'Montreal'"
+
+MANY_FANS_SQL = "SELECT user_id, name, fans FROM user_docs WHERE fans > 200"
+
+CROSS_PAIR_COUNT_SQL = """
+SELECT b.n * u.n AS pairs, b.n AS n_businesses, u.n AS n_users
+FROM (SELECT count(*) AS n FROM business_docs WHERE state = 'QC') b,
+     (SELECT count(*) AS n FROM user_docs WHERE fans > 200) u
+"""
+
+OPEN_OR_UNKNOWN_BUSINESSES_SQL = """
+SELECT business_id, name, city, is_open FROM business_docs WHERE is_open IS NULL OR is_open <> 0
+"""
+
+REVIEWS_OUTSIDE_SAMPLE_SQL = with_(sql.BUSINESSES, sql.SAMPLE_BUSINESSES) + """
+SELECT review_id, business_id, ingested_at FROM review_docs
+WHERE business_id IS NULL OR business_id NOT IN (SELECT business_id FROM sample_businesses)
+"""
+
+LATEST_PAIR_REVIEWS_SQL = with_(sql.CURRENT_REVIEWS) + """
+, pick AS (
+  SELECT user_id, business_id FROM current_reviews
+  WHERE user_id IS NOT NULL AND business_id IS NOT NULL
+  ORDER BY ingested_at DESC, review_id LIMIT 1
+)
+SELECT r.review_id, r.user_id, r.business_id, r.stars, r.date
+FROM current_reviews r JOIN pick p ON r.user_id = p.user_id AND r.business_id = p.business_id
+"""

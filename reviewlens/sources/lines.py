@@ -23,7 +23,7 @@ RATING_LINE = r"^([0-9]+),([0-9]+),([0-9]+(?:\.[0-9]+)?)(?:,.*)?$"
 
 # "item,name[,anything]" as one CSV record: the first field is digits (optionally quoted),
 # the second either a quoted field with "" for a quote, or an unquoted field without quotes or commas.
-LABEL_LINE = r'^("?)([0-9]+)\1,(?:"((?:[^"]|"")*)"|([^,"]*))(?:,.*)?$'
+LABEL_LINE = r'^(?:([0-9]+)|"([0-9]+)"),(?:"((?:[^"]|"")*)"|([^,"]*))(?:,.*)?$'
 
 
 @dataclass
@@ -79,13 +79,14 @@ def parse_label_lines(lines: DataFrame) -> Parsed:
     matched = F.coalesce(line.rlike(LABEL_LINE), F.lit(False))
     quoted = F.regexp_extract(line, LABEL_LINE, 3)
     bare = F.regexp_extract(line, LABEL_LINE, 4)
+    item_digits = F.concat(F.regexp_extract(line, LABEL_LINE, 1), F.regexp_extract(line, LABEL_LINE, 2))
     is_quoted = F.regexp_extract(line, r'^"?[0-9]+"?,(.)', 1) == F.lit('"')
     name = F.when(is_quoted, F.replace(quoted, F.lit('""'), F.lit('"'))).otherwise(bare)
     staged = lines.select(
         "seq",
         "line",
         matched.alias("_ok"),
-        _bounded_int(F.regexp_extract(line, LABEL_LINE, 2)).alias("item"),
+        _bounded_int(item_digits).alias("item"),
         name.alias("name"),
     )
     valid = F.col("_ok") & F.col("item").isNotNull()
