@@ -16,7 +16,6 @@ CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "nullValue": "",
-    "emptyValue": '""',
     "encoding": "UTF-8",
 }
 
@@ -55,4 +54,10 @@ def export_csv_sorted(df: DataFrame, path: str, by: Sequence[str], columns: Sequ
 
 
 def read_csv(spark, path: str, schema: str, header: bool = True) -> DataFrame:
-    return spark.read.options(**CSV_OPTIONS).option("header", str(header).lower()).schema(schema).csv(path)
+    """Read CSV written by the exports: an unquoted empty field is null, a quoted one ("") is ''.
+
+    The reader's nullValue is set to a control character that never occurs in the data,
+    so that only truly empty fields become null.
+    """
+    options = {**CSV_OPTIONS, "nullValue": "\u0000"}
+    return spark.read.options(**options).option("header", str(header).lower()).schema(schema).csv(path)
