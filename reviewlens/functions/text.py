@@ -66,9 +66,13 @@ def _decimal_text_series(values: pd.Series) -> pd.Series:
 
 
 @F.pandas_udf(T.StringType())
-def decimal_text(values: pd.Series) -> pd.Series:
-    """Shortest round-trip decimal text of a double, never in exponent form (2.0, 0.5625).
+def _decimal_text_udf(values: pd.Series) -> pd.Series:
+    return _decimal_text_series(values)
+
+
+def decimal_text(c: Column) -> Column:
+    """Shortest round-trip decimal text of a double, never in exponent form (2.0, 0.5625); null stays null.
 
     Arrow-batched; used only where the report renders its numbers.
     """
-    return _decimal_text_series(values)
+    return F.when(c.isNotNull(), _decimal_text_udf(c))
