@@ -32,9 +32,22 @@ def users(spark: SparkSession, data_dir: str) -> DataFrame:
     return collapse_copies(read_table(spark, data_dir, "user_docs"), "user_id")
 
 
-def current_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The latest version (greatest ingested_at) of every review_id."""
-    return latest_version(read_table(spark, data_dir, "review_docs"), "review_id", "ingested_at")
+# Review columns most jobs need; the free text is by far the widest column and is left out.
+REVIEW_KEYS = ["review_id", "user_id", "business_id", "stars", "date", "ingested_at"]
+
+
+def current_reviews(spark: SparkSession, data_dir: str, columns: list[str] | None = None) -> DataFrame:
+    """The latest version (greatest ingested_at) of every review_id.
+
+    ``columns`` selects what to carry.  The projection happens before the reduction
+    because Catalyst cannot prune fields out of the aggregated struct: without it the
+    shuffle would move every review's text even when the job needs only its keys.
+    """
+    raw = read_table(spark, data_dir, "review_docs")
+    if columns is not None:
+        keep = ["review_id", "ingested_at"] + [c for c in columns if c not in ("review_id", "ingested_at")]
+        raw = raw.select(*keep)
+    return latest_version(raw, "review_id", "ingested_at")
 
 
 def ratings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,7 +74,7 @@ def sample_businesses(spark: SparkSession, data_dir: str) -> DataFrame:
 def sample_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current reviews of sample businesses (a semi-join: each review at most once)."""
     sb = sample_businesses(spark, data_dir).select("business_id")
-    return current_reviews(spark, data_dir).join(sb, "business_id", "left_semi")
+    return current_reviews(spark, data_dir, REVIEW_KEYS).join(sb, "business_id", "left_semi")
 
 
 def sample_users(spark: SparkSession, data_dir: str, reviews: DataFrame | None = None) -> DataFrame:

@@ -138,7 +138,7 @@ def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def orphan_review_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """(kind, key_value, n_reviews): current-review keys without a user or business document."""
     common.start(spark)
-    reviews = common.current_reviews(spark, data_dir)
+    reviews = common.current_reviews(spark, data_dir, ["user_id", "business_id"])
     known_users = read_table(spark, data_dir, "user_docs").select("user_id")
     known_biz = read_table(spark, data_dir, "business_docs").select("business_id")
     # Aggregate first (partial counts), then anti-join the much smaller key lists.

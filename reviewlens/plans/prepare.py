@@ -87,7 +87,7 @@ def prepare_ratings(spark: SparkSession, data_dir: str, out_dir: str | None = No
     numbered_businesses(spark, data_dir).write.mode("overwrite").parquet(f"{out}/business_ids")
     user_ids = spark.read.parquet(f"{out}/user_ids")
     business_ids = spark.read.parquet(f"{out}/business_ids")
-    usable = usable_reviews(common.current_reviews(spark, data_dir), user_ids, business_ids)
+    usable = usable_reviews(common.current_reviews(spark, data_dir, common.REVIEW_KEYS), user_ids, business_ids)
     usable.write.mode("overwrite").parquet(f"{out}/classified_reviews")
     classified = spark.read.parquet(f"{out}/classified_reviews")
     classified.filter(F.col("drop_reason").isNotNull()).groupBy("drop_reason").agg(
@@ -102,7 +102,7 @@ def prepare_ratings(spark: SparkSession, data_dir: str, out_dir: str | None = No
 def first_rating_per_pair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every current review with both keys, beside the stars of its pair's earliest review."""
     common.start(spark)
-    reviews = common.current_reviews(spark, data_dir).filter(
+    reviews = common.current_reviews(spark, data_dir, common.REVIEW_KEYS).filter(
         F.col("user_id").isNotNull() & F.col("business_id").isNotNull()
     )
     w = Window.partitionBy("user_id", "business_id").orderBy(F.col("date").asc(), F.col("review_id").asc())
@@ -113,7 +113,7 @@ def first_rating_per_pair(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _sample(spark: SparkSession, data_dir: str):
     sb = common.sample_businesses(spark, data_dir).select("business_id")
-    sr = common.current_reviews(spark, data_dir).join(sb, "business_id", "left_semi")
+    sr = common.current_reviews(spark, data_dir, common.REVIEW_KEYS).join(sb, "business_id", "left_semi")
     su = common.sample_users(spark, data_dir, sr).select("user_id")
     return sb, sr, su
 

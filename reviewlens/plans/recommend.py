@@ -94,7 +94,7 @@ def recommend_businesses_from_reviews(spark: SparkSession, data_dir: str, out_di
     ).parquet(f"{out}/business_ids")
     user_ids = spark.read.parquet(f"{out}/user_ids")
     business_ids = spark.read.parquet(f"{out}/business_ids")
-    usable = usable_reviews(common.current_reviews(spark, data_dir), user_ids, business_ids)
+    usable = usable_reviews(common.current_reviews(spark, data_dir, common.REVIEW_KEYS), user_ids, business_ids)
     per_review = ratings_from_reviews(usable)
     ratings = per_review.groupBy("user", "item").agg(F.min_by("rating", "review_id").alias("rating"))
     ratings.write.mode("overwrite").parquet(f"{out}/ratings")
@@ -130,7 +130,7 @@ def reviews_to_report_end_to_end(spark: SparkSession, data_dir: str, out_dir: st
     merged.write.mode("overwrite").parquet(f"{out}/businesses")
     businesses = spark.read.parquet(f"{out}/businesses")
     sample_biz = businesses.filter(common.in_sample_city())
-    sample_reviews = common.current_reviews(spark, data_dir).join(
+    sample_reviews = common.current_reviews(spark, data_dir, common.REVIEW_KEYS).join(
         sample_biz.select("business_id"), "business_id", "left_semi"
     )
     sample_users = common.users(spark, data_dir).join(

@@ -45,7 +45,7 @@ def reviews_per_business(spark: SparkSession, data_dir: str) -> DataFrame:
     """(business_id, number) of current reviews, 0 for businesses without reviews."""
     common.start(spark)
     counts = (
-        common.current_reviews(spark, data_dir)
+        common.current_reviews(spark, data_dir, common.REVIEW_KEYS)
         .filter(F.col("business_id").isNotNull())
         .groupBy("business_id")
         .agg(F.count(F.lit(1)).alias("number"))
@@ -58,7 +58,7 @@ def review_count_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stated review_count against the recomputed count and mean stars of current reviews."""
     common.start(spark)
     actual = (
-        common.current_reviews(spark, data_dir)
+        common.current_reviews(spark, data_dir, common.REVIEW_KEYS)
         .filter(F.col("business_id").isNotNull())
         .groupBy("business_id")
         .agg(F.count(F.lit(1)).alias("actual_count"), F.avg("stars").alias("actual_avg"))
@@ -79,7 +79,7 @@ def union_review_selections(spark: SparkSession, data_dir: str) -> DataFrame:
     business with the most current reviews (ties: smallest id).
     """
     common.start(spark)
-    reviews = common.current_reviews(spark, data_dir).select("review_id", "user_id", "business_id", "stars")
+    reviews = common.current_reviews(spark, data_dir, common.REVIEW_KEYS).select("review_id", "user_id", "business_id", "stars")
     sb = common.sample_businesses(spark, data_dir).select("business_id")
     first = reviews.join(sb, "business_id", "left_semi")
     top = (
@@ -97,7 +97,7 @@ def union_review_selections(spark: SparkSession, data_dir: str) -> DataFrame:
 def distinct_review_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """(user_id, business_id, n_reviews) for pairs with at least one current review."""
     common.start(spark)
-    reviews = common.current_reviews(spark, data_dir).filter(
+    reviews = common.current_reviews(spark, data_dir, common.REVIEW_KEYS).filter(
         F.col("user_id").isNotNull() & F.col("business_id").isNotNull()
     )
     return reviews.groupBy("user_id", "business_id").agg(F.count(F.lit(1)).alias("n_reviews"))
@@ -128,7 +128,7 @@ def sql_city_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Open businesses and their current reviews per (state, city), through Spark SQL on temp views."""
     common.start(spark)
     common.businesses(spark, data_dir).createOrReplaceTempView("businesses")
-    common.current_reviews(spark, data_dir).createOrReplaceTempView("current_reviews")
+    common.current_reviews(spark, data_dir, common.REVIEW_KEYS).createOrReplaceTempView("current_reviews")
     return spark.sql(CITY_SUMMARY_SQL)
 
 

@@ -25,7 +25,7 @@ def sample_related(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     out = common.output_dir(spark, "sample_related", out_dir)
     common.sample_businesses(spark, data_dir).write.mode("overwrite").parquet(f"{out}/businesses")
     sb = spark.read.parquet(f"{out}/businesses").select("business_id")
-    reviews = common.current_reviews(spark, data_dir).join(sb, "business_id", "left_semi")
+    reviews = common.current_reviews(spark, data_dir, common.REVIEW_KEYS).join(sb, "business_id", "left_semi")
     reviews.select("review_id", "user_id", "business_id", "stars", "date").write.mode("overwrite").parquet(
         f"{out}/reviews"
     )
@@ -103,7 +103,7 @@ def review_of_user_for_business(
     Without parameters the pair of the most recently ingested review with both keys is used.
     """
     common.start(spark)
-    reviews = common.current_reviews(spark, data_dir)
+    reviews = common.current_reviews(spark, data_dir, common.REVIEW_KEYS)
     if user_id is None or business_id is None:
         pick = (
             reviews.filter(F.col("user_id").isNotNull() & F.col("business_id").isNotNull())
