@@ -44,17 +44,21 @@ def top_k_per_user(
     items: DataFrame,
     k: int = 10,
     candidates: str = UNSEEN,
+    exclude: DataFrame | None = None,
 ) -> DataFrame:
     """(user, rank, item, score): the k best candidates of every user of the ratings.
 
     ``users`` (user, features) and ``items`` (item, features) are factor tables; only
-    users and items of the ratings are considered.
+    users and items of the ratings are considered.  In unseen mode the user's rated
+    pairs are excluded, or the (user, item) pairs of ``exclude`` when it is given (for
+    example every reviewed pair, rated or not).
     """
     rated_users = ratings.select("user").distinct()
     u = users.join(rated_users, "user", "left_semi")
     if candidates == UNSEEN:
         i = items.join(ratings.select("item").distinct(), "item", "left_semi")
-        return blocks.top_k_by_dot(u, i, k, exclude=ratings.select("user", "item"))
+        seen = (exclude if exclude is not None else ratings).select("user", "item")
+        return blocks.top_k_by_dot(u, i, k, exclude=seen)
     if candidates == RATED_BY_OTHERS:
         i = items.join(items_with_solo_rater(ratings), "item")
         return blocks.top_k_by_dot(u, i, k)
@@ -85,13 +89,14 @@ def recommend_all(
     labels: DataFrame,
     k: int = 10,
     candidates: str = UNSEEN,
+    exclude: DataFrame | None = None,
 ) -> DataFrame:
     """(user, rank, item, score, name, mse): named top k for every user with that user's error.
 
     One plan for all users: blocked scoring, a window cut at k, the label join after the
     cut, and a left join of the per-user error (null when a user has no scored pair).
     """
-    top = top_k_per_user(ratings, users, items, k, candidates)
+    top = top_k_per_user(ratings, users, items, k, candidates, exclude)
     named = attach_labels(top, labels)
     err = user_error(ratings, users, items, candidates).select("user", "mse")
     return named.join(err, "user", "left").select("user", "rank", "item", "score", "name", "mse")

@@ -101,7 +101,9 @@ def recommend_businesses_from_reviews(spark: SparkSession, data_dir: str, out_di
     ratings = spark.read.parquet(f"{out}/ratings")
     fitted = als.train_implicit(ratings)
     als.save_model(fitted, f"{out}/model", als.IMPLICIT)
-    top = rec.top_k_per_user(ratings, als.user_factors(fitted), als.item_factors(fitted), TOP_K)
+    # A review without stars is no rating, but its business is still not recommended to its author.
+    reviewed = usable.filter(F.col("user").isNotNull() & F.col("item").isNotNull()).select("user", "item")
+    top = rec.top_k_per_user(ratings, als.user_factors(fitted), als.item_factors(fitted), TOP_K, exclude=reviewed)
     named = (
         top.join(user_ids.select(F.col("user_int_id").alias("user"), "user_id"), "user")
         .join(business_ids.select(F.col("business_int_id").alias("item"), "business_id", "name"), "item")
@@ -142,13 +144,15 @@ def reviews_to_report_end_to_end(spark: SparkSession, data_dir: str, out_dir: st
     )
     user_ids = spark.read.parquet(f"{out}/user_ids")
     business_ids = spark.read.parquet(f"{out}/business_ids")
-    per_review = ratings_from_reviews(usable_reviews(sample_reviews, user_ids, business_ids))
+    usable = usable_reviews(sample_reviews, user_ids, business_ids)
+    per_review = ratings_from_reviews(usable)
     ratings = per_review.groupBy("user", "item").agg(F.min_by("rating", "review_id").alias("rating"))
     ratings.write.mode("overwrite").parquet(f"{out}/ratings")
     ratings = spark.read.parquet(f"{out}/ratings")
     users, items = _implicit_factors(ratings)
     labels = business_ids.select(F.col("business_int_id").alias("item"), "name")
-    recs = rec.recommend_all(ratings, users, items, labels, TOP_K)
+    reviewed = usable.filter(F.col("user").isNotNull() & F.col("item").isNotNull()).select("user", "item")
+    recs = rec.recommend_all(ratings, users, items, labels, TOP_K, exclude=reviewed)
     recs.write.mode("overwrite").parquet(f"{out}/recommendations")
     stored = spark.read.parquet(f"{out}/recommendations")
     report.write_report(report.format_report(stored), f"{out}/report")
