@@ -114,3 +114,13 @@ def not_in(c: Column, values: Sequence) -> Column:
 def delete_where(df: DataFrame, predicate: Column) -> DataFrame:
     """Remove the rows where ``predicate`` is true; rows where it is null stay."""
     return df.filter(~F.coalesce(predicate, F.lit(False)))
+
+
+def sql_query(text: str, **tables: DataFrame) -> DataFrame:
+    """Register each DataFrame as a temporary view under its keyword name and run ``text``."""
+    if not tables:
+        raise ValueError("name at least one table")
+    spark = next(iter(tables.values())).sparkSession
+    for name, df in tables.items():
+        df.createOrReplaceTempView(name)
+    return spark.sql(text)

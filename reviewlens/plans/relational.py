@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from reviewlens.operators.documents import lookup_nested, union_by_key
+from reviewlens.operators.documents import lookup_nested, sql_query, union_by_key
 from reviewlens.plans import common
 from reviewlens.plans import reference_sql as sql
 from reviewlens.plans.reference_sql import with_
@@ -127,9 +127,11 @@ def approx_distinct_users(spark: SparkSession, data_dir: str, rsd: float = 0.01)
 def sql_city_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Open businesses and their current reviews per (state, city), through Spark SQL on temp views."""
     common.start(spark)
-    common.businesses(spark, data_dir).createOrReplaceTempView("businesses")
-    common.current_reviews(spark, data_dir, common.REVIEW_KEYS).createOrReplaceTempView("current_reviews")
-    return spark.sql(CITY_SUMMARY_SQL)
+    return sql_query(
+        CITY_SUMMARY_SQL,
+        businesses=common.businesses(spark, data_dir),
+        current_reviews=common.current_reviews(spark, data_dir, common.REVIEW_KEYS),
+    )
 
 
 def first_reviews(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
