@@ -94,6 +94,7 @@ def append_review_batch(
     data_dir: str,
     day: dt.date | str | None = None,
     target: str | None = None,
+    rows_per_file: int = 1_000_000,
 ) -> DataFrame:
     """Append the reviews ingested on ``day`` (UTC) to ``target``; rerunning a day adds nothing.
 
@@ -109,12 +110,28 @@ def append_review_batch(
     if day is not None:
         batch = batch.filter(F.col("ingest_day") == F.lit(str(day)).cast("date"))
     batch = collapse_copies_pair(batch.select(*APPEND_COLUMNS, "ingest_day"))
-    overwrite_partitions(batch, target, ["ingest_day"])
+    overwrite_partitions(cluster_by_day(batch, rows_per_file), target, ["ingest_day"])
     days = batch.select("ingest_day").distinct().withColumn("appended_at", F.current_timestamp())
     days.write.mode("append").parquet(target.rstrip("/") + "_ledger")
     return spark.read.parquet(target).select(*APPEND_COLUMNS)
 
 
+def cluster_by_day(batch: DataFrame, rows_per_file: int) -> DataFrame:
+    """Route each day's rows to ceil(n_day / rows_per_file) tasks, so every task writes one file.
+
+    A day is never forced into a single task (a busy day would become one huge file and
+    one slow task), and a quiet day does not spread into one small file per task.  The
+    per-day row counts are one row per day, small enough to broadcast.
+    """
+    per_day = batch.groupBy("ingest_day").agg(
+        F.greatest(F.lit(1), F.ceil(F.count(F.lit(1)) / F.lit(rows_per_file))).cast("int").alias("_files")
+    )
+    salted = batch.join(F.broadcast(per_day), "ingest_day").withColumn(
+        "_salt", F.pmod(F.xxhash64("review_id"), F.col("_files"))
+    )
+    return salted.repartition("ingest_day", "_salt").drop("_files", "_salt")
+
+
 def collapse_copies_pair(df: DataFrame) -> DataFrame:
     """Rows equal in (review_id, ingested_at) are identical copies; keep one."""
     return df.dropDuplicates(["review_id", "ingested_at"])

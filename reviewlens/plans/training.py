@@ -18,7 +18,7 @@ def _store(spark: SparkSession, job: str, out_dir: str | None, fitted, settings)
 def train_explicit(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """(side, id, features) of an explicit ALS model on R; factors and settings are stored."""
     common.start(spark)
-    ratings = common.ratings(spark, data_dir).persist()
+    ratings = common.ratings(spark, data_dir)
     fitted = als.train_explicit(ratings)
     path = _store(spark, "train_explicit", out_dir, fitted, als.EXPLICIT)
     return als.factor_rows(als.load_model(path))
@@ -27,7 +27,7 @@ def train_explicit(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 def train_implicit(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """(side, id, features) of an implicit-feedback ALS model on R; factors and settings are stored."""
     common.start(spark)
-    ratings = common.ratings(spark, data_dir).persist()
+    ratings = common.ratings(spark, data_dir)
     fitted = als.train_implicit(ratings)
     path = _store(spark, "train_implicit", out_dir, fitted, als.IMPLICIT)
     return als.factor_rows(als.load_model(path))
@@ -40,9 +40,11 @@ def _predictions(fitted, ratings: DataFrame) -> DataFrame:
 def train_and_evaluate(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """One row (n, mse, reload_equal): training error of explicit ALS and a save/load check."""
     common.start(spark)
-    ratings = common.ratings(spark, data_dir).persist()
+    out = common.output_dir(spark, "train_and_evaluate", out_dir)
+    common.ratings(spark, data_dir).write.mode("overwrite").parquet(f"{out}/ratings")
+    ratings = spark.read.parquet(f"{out}/ratings")
     fitted = als.train_explicit(ratings)
-    path = _store(spark, "train_and_evaluate", out_dir, fitted, als.EXPLICIT)
+    path = _store(spark, "train_and_evaluate", out, fitted, als.EXPLICIT)
     reloaded = als.load_model(path)
     before = _predictions(fitted, ratings)
     after = _predictions(reloaded, ratings).select("user", "item", F.col("score").alias("_reloaded"))
@@ -65,7 +67,9 @@ def als_holdout_evaluation(spark: SparkSession, data_dir: str, folds: int = 5) -
     common.start(spark)
     ratings = common.ratings(spark, data_dir)
     held = F.pmod(F.col("user").cast("bigint") * 31 + F.col("item"), F.lit(folds)) == 0
-    tagged = ratings.withColumn("_test", held).persist()
+    out = common.output_dir(spark, "als_holdout_evaluation", None)
+    ratings.withColumn("_test", held).write.mode("overwrite").parquet(f"{out}/split")
+    tagged = spark.read.parquet(f"{out}/split")
     train = tagged.filter(~F.col("_test")).drop("_test")
     test = tagged.filter(F.col("_test")).drop("_test")
     fitted = als.train_explicit(train)
