@@ -27,6 +27,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty marker file (used to record that a step finished)."""
+    fs, p = _fs(spark, path)
+    fs.create(p, True).close()
+
+
 def has_rows(spark: SparkSession, path: str, fmt: str = "parquet") -> bool:
     """True when the table at ``path`` exists and holds at least one row.
 

@@ -54,24 +54,24 @@ class KeyedUpsert:
             return None
         return spark.read.parquet(self.target).filter(F.col(BUCKET).isin(bucket_ids))
 
-    def merge(self, batch: DataFrame) -> tuple[DataFrame, DataFrame | None]:
-        """Return (merged rows of the touched buckets, stored rows of those buckets before the merge)."""
+    def merge(self, batch: DataFrame) -> tuple[DataFrame, DataFrame | None, DataFrame]:
+        """Return (merged rows of the touched buckets, their stored rows before the merge, the batch's newest rows)."""
         spark = batch.sparkSession
         newest = latest_version(batch, self.key, self.version).withColumn(BUCKET, bucket_of(self.key, self.buckets))
         newest = newest.checkpoint(eager=True)
         touched = [r[BUCKET] for r in newest.select(BUCKET).distinct().collect()]
         before = self.existing(spark, touched)
         if before is None:
-            return newest, None
+            return newest, None, newest
         before = before.checkpoint(eager=True)
         merged = latest_version(before.unionByName(newest.select(*before.columns)), self.key, self.version)
-        return merged.checkpoint(eager=True), before
+        return merged.checkpoint(eager=True), before, newest
 
     def write(self, merged: DataFrame) -> None:
         overwrite_partitions(merged, self.target, [BUCKET])
 
     def apply(self, batch: DataFrame) -> DataFrame | None:
-        merged, before = self.merge(batch)
+        merged, before, _ = self.merge(batch)
         self.write(merged)
         return before
 

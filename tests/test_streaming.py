@@ -10,7 +10,7 @@ from reviewlens.plans import common
 from reviewlens.plans.ingest import merge_business_feed
 from reviewlens.sources.tables import read_table
 from reviewlens.streaming.businesses import run_feed_stream
-from reviewlens.streaming.reviews import run_review_stream
+from reviewlens.streaming.reviews import read_figures, run_review_stream
 from tests.helpers import rows
 
 
@@ -49,7 +49,7 @@ def test_review_stream_restart(spark, sf001, tmp_dir):
     got = spark.read.parquet(target).select(*schemas.REVIEW_COLUMNS)
     expected = common.current_reviews(spark, sf001)
     assert rows(got.collect()) == rows(expected.collect())
-    figures = spark.read.parquet(stats).select("business_id", "n_reviews", "n_rated", "avg_stars")
+    figures = read_figures(spark, stats)
     want = expected.filter(F.col("business_id").isNotNull()).groupBy("business_id").agg(
         F.count(F.lit(1)).alias("n_reviews"), F.count("stars").alias("n_rated"), F.avg("stars").alias("avg_stars")
     )
@@ -71,3 +71,35 @@ def test_feed_stream_equals_batch_merge(spark, sf001, tmp_dir):
     got = spark.read.parquet(target).select(*schemas.BUSINESS_COLUMNS)
     batch = merge_business_feed(spark, sf001, out_dir=os.path.join(tmp_dir, "batch"))
     assert rows(got.collect()) == rows(batch.collect())
+
+
+def test_review_sink_replays(spark, tmp_dir):
+    import datetime as dt
+
+    from reviewlens.streaming.reviews import ReviewSink, figure_deltas
+    from reviewlens.sources.tables import overwrite_partitions, touch
+
+    t0 = dt.datetime(2019, 1, 1)
+
+    def batch(rows):
+        full = [
+            (rid, "u", b, s, t0, "", 0, 0, 0, "review", t0 + dt.timedelta(hours=h)) for rid, b, s, h in rows
+        ]
+        return spark.createDataFrame(full, schemas.REVIEW)
+
+    # Made-up reviews for the test: a revision that moves a review to another business,
+    # a re-delivery, a review without stars and a review without business.
+    first = batch([("r1", "b1", 4.0, 1), ("r2", "b1", 2.0, 1), ("r3", "b2", None, 1), ("r4", None, 5.0, 1)])
+    second = batch([("r1", "b2", 5.0, 2), ("r2", "b1", 2.0, 1), ("r5", "b1", 3.0, 2)])
+    target, stats = os.path.join(tmp_dir, "reviews"), os.path.join(tmp_dir, "stats")
+    sink = ReviewSink(target, stats, buckets=4)
+    sink(first, 0)
+    sink(first, 0)  # a replay of a finished batch changes nothing
+    # A crash after batch 1 logged its deltas but before the upsert: the replay must not log them again.
+    merged, before, newest = sink.reviews.merge(second)
+    overwrite_partitions(figure_deltas(newest, before).withColumn("batch_id", F.lit(1)), f"{stats}/deltas", ["batch_id"])
+    touch(spark, f"{stats}/_done/batch=1")
+    sink(second, 1)
+    got = {r["business_id"]: (r["n_reviews"], r["n_rated"], r["avg_stars"]) for r in read_figures(spark, stats).collect()}
+    assert got == {"b1": (2, 2, 2.5), "b2": (2, 1, 5.0)}
+    assert spark.read.parquet(target).count() == 5
