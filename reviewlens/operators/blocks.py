@@ -137,25 +137,38 @@ def _pairs_cell(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
 
 
 def _grid_cell(fill: float):
+    """Fill one cell of the grid by block positions: every (user, item) gets ``fill`` or its value."""
+
     def run(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
-        users, pairs, items = _cell_frames(left, right)
-        if users.empty or items.empty:
-            return pd.DataFrame({"user": [], "item": [], "value": []})
-        nu, ni = len(users), len(items)
-        grid = np.full((nu, ni), fill, dtype=np.float64)
-        if len(pairs):
-            r = pd.Index(users["user"].to_numpy()).get_indexer(pairs["user"].to_numpy())
-            c = pd.Index(items["item"].to_numpy()).get_indexer(pairs["item"].to_numpy())
-            ok = (r >= 0) & (c >= 0)
-            grid[r[ok], c[ok]] = pairs["value"].to_numpy(dtype=np.float64)[ok]
-        rr, cc = np.divmod(np.arange(nu * ni), ni)
+        users = left.loc[left["_kind"] == 0, "_ui"].to_numpy(dtype=np.int64)
+        items = right["_ii"].to_numpy(dtype=np.int64)
+        if len(users) == 0 or len(items) == 0:
+            return pd.DataFrame({"_ub": [], "_ib": [], "_ui": [], "_ii": [], "value": []})
+        grid = np.full((users.max() + 1, items.max() + 1), np.nan)
+        grid[np.ix_(users, items)] = fill
+        pairs = left[left["_kind"] == 1]
+        grid[pairs["_ui"].to_numpy(dtype=np.int64), pairs["_ii"].to_numpy(dtype=np.int64)] = pairs["value"].to_numpy(
+            dtype=np.float64
+        )
+        rows, cols = np.nonzero(~np.isnan(grid))
         return pd.DataFrame({
-            "user": users["user"].to_numpy()[rr], "item": items["item"].to_numpy()[cc], "value": grid.ravel(),
+            "_ub": np.full(len(rows), left["_ub"].iloc[0], dtype=np.int32),
+            "_ib": np.full(len(rows), left["_ib"].iloc[0], dtype=np.int32),
+            "_ui": rows.astype(np.int32),
+            "_ii": cols.astype(np.int32),
+            "value": grid[rows, cols],
         })
 
     return run
 
 
+def _positions(keys: DataFrame, key: str, n_blocks: int, block: str, pos: str) -> DataFrame:
+    """(key, block, position of the key within its block): a window over one bounded block at a time."""
+    w = Window.partitionBy(block).orderBy(key)
+    with_block = keys.select(key).withColumn(block, block_of(F.col(key), n_blocks))
+    return with_block.withColumn(pos, (F.row_number().over(w) - 1).cast("int")).checkpoint(eager=True)
+
+
 def _counts(spark, users: DataFrame, items: DataFrame) -> tuple[int, int]:
     n_users = users.agg(F.count(F.lit(1))).first()[0]
     n_items = items.agg(F.count(F.lit(1))).first()[0]
@@ -219,17 +232,27 @@ def dense_grid(
     fill: float = 0.0,
     blocks: tuple[int, int] | None = None,
 ) -> DataFrame:
-    """One row per (user, item) of two string key sets with ``values`` filled in, ``fill`` elsewhere.
+    """One row per (user, item) of two key sets with ``values`` filled in, ``fill`` elsewhere.
 
-    ``users``: (user STRING); ``items``: (item STRING); ``values``: (user, item, value) with
-    at most one row per pair.
+    ``users``: (user); ``items``: (item); ``values``: (user, item, value) with at most one
+    row per pair.  Cells work on integer positions within their blocks, so only small
+    fixed-width columns cross into the pandas tasks; the keys are joined back afterwards.
     """
     spark = users.sparkSession
     ship_package(spark)
     bu, bi = blocks or choose_blocks(spark, *_counts(spark, users, items))
-    users = users.select("user", F.lit(None).cast("array<double>").alias("features"))
-    left = _left_side(users, values, bu, bi, T.StringType(), T.StringType())
-    right = _right_side(items.select("item"), bu, bi, T.StringType(), T.StringType())
-    return left.groupBy("_ub", "_ib").cogroup(right.groupBy("_ub", "_ib")).applyInPandas(
-        _grid_cell(fill), "user string, item string, value double"
+    upos = _positions(users, "user", bu, "_ub", "_ui")
+    ipos = _positions(items, "item", bi, "_ib", "_ii")
+    cells = _replicate(upos.select("_ub", "_ui"), bi, "_ib").select(
+        "_ub", "_ib", F.lit(0).alias("_kind"), "_ui", F.lit(None).cast("int").alias("_ii"),
+        F.lit(None).cast("double").alias("value"),
+    )
+    filled = values.join(upos, "user").join(ipos, "item").select(
+        "_ub", "_ib", F.lit(1).alias("_kind"), "_ui", "_ii", F.col("value").cast("double")
+    )
+    left = cells.unionByName(filled)
+    right = _replicate(ipos.select("_ib", "_ii"), bu, "_ub").select("_ub", "_ib", "_ii")
+    grid = left.groupBy("_ub", "_ib").cogroup(right.groupBy("_ub", "_ib")).applyInPandas(
+        _grid_cell(fill), "_ub int, _ib int, _ui int, _ii int, value double"
     )
+    return grid.join(upos, ["_ub", "_ui"]).join(ipos, ["_ib", "_ii"]).select("user", "item", "value")
