@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from reviewlens.operators import blocks
 from reviewlens.operators.keys import assign_dense_ids
@@ -65,13 +64,21 @@ def usable_reviews(reviews: DataFrame, user_ids: DataFrame, business_ids: DataFr
     return joined.withColumn("drop_reason", reason)
 
 
+def first_per_pair(reviews: DataFrame, keys: list[str], value: str = "stars", alias: str = "first") -> DataFrame:
+    """Every row beside the ``value`` of its pair's earliest row (by date, then review_id).
+
+    A partial aggregate finds the earliest row per pair and a many-to-one join brings it
+    back, so a pair holding a large share of the rows is pre-aggregated map-side and its
+    join partition can be split by adaptive execution, instead of landing in one window task.
+    """
+    earliest = reviews.groupBy(*keys).agg(F.min_by(F.col(value), F.struct("date", "review_id")).alias(alias))
+    return reviews.join(earliest, keys)
+
+
 def ratings_from_reviews(usable: DataFrame) -> DataFrame:
     """(review_id, user, item, rating): every usable review, rating from the pair's earliest review."""
-    w = Window.partitionBy("user", "item").orderBy(F.col("date").asc(), F.col("review_id").asc())
-    ok = usable.filter(F.col("drop_reason").isNull())
-    return ok.select(
-        "review_id", "user", "item", F.first("stars").over(w).alias("rating")
-    )
+    ok = usable.filter(F.col("drop_reason").isNull()).select("review_id", "user", "item", "stars", "date")
+    return first_per_pair(ok, ["user", "item"], alias="rating").select("review_id", "user", "item", "rating")
 
 
 def prepare_ratings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -105,9 +112,8 @@ def first_rating_per_pair(spark: SparkSession, data_dir: str) -> DataFrame:
     reviews = common.current_reviews(spark, data_dir, common.REVIEW_KEYS).filter(
         F.col("user_id").isNotNull() & F.col("business_id").isNotNull()
     )
-    w = Window.partitionBy("user_id", "business_id").orderBy(F.col("date").asc(), F.col("review_id").asc())
-    return reviews.select(
-        "review_id", "user_id", "business_id", "stars", F.first("stars").over(w).alias("first_stars")
+    return first_per_pair(reviews, ["user_id", "business_id"], alias="first_stars").select(
+        "review_id", "user_id", "business_id", "stars", "first_stars"
     )
 
 
