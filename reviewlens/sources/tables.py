@@ -27,6 +27,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def is_directory(spark: SparkSession, path: str) -> bool:
+    """True for an existing folder on any Hadoop-compatible file system."""
+    fs, p = _fs(spark, path)
+    return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isDirectory())
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file (used to record that a step finished)."""
     fs, p = _fs(spark, path)

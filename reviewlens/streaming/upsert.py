@@ -14,13 +14,11 @@ stores; a single writer per target is assumed.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlens.operators.documents import latest_version
-from reviewlens.sources.tables import has_rows, overwrite_partitions
+from reviewlens.sources.tables import has_rows, is_directory, overwrite_partitions
 
 BUCKET = "bucket"
 
@@ -34,10 +32,11 @@ def stream_source(spark: SparkSession, table: str, schema, max_files_per_trigger
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if table.endswith(".parquet") and not os.path.isdir(table):
-        reader = reader.option("pathGlobFilter", os.path.basename(table))
-        return reader.parquet(os.path.dirname(table))
-    return reader.parquet(table)
+    if is_directory(spark, table):
+        return reader.parquet(table)
+    # A single file: watch its folder, restricted to that file name.
+    folder, name = table.rstrip("/").rsplit("/", 1)
+    return reader.option("pathGlobFilter", name).parquet(folder)
 
 
 class KeyedUpsert:
