@@ -125,55 +125,64 @@ def _type_ok(kind: Column, spark_type) -> Column:
     return absent | ok
 
 
-def parse_business_lines(lines: DataFrame) -> Parsed:
-    """Business documents from JSON lines, checked against the declared schema (no inference).
-
-    Returns rows ``(seq, <business columns>, extras)``.  Blank lines are skipped; malformed
-    JSON, non-objects, missing/empty business_id and wrongly typed declared fields go to the
-    quarantine with a reason.  Undeclared top-level fields become ``extras`` (JSON text,
-    strings unquoted), null when there are none.
+def parse_json_documents(
+    lines: DataFrame,
+    fields: list[tuple[str, T.DataType]],
+    key: str,
+    extras_col: str | None = "extras",
+) -> Parsed:
+    """Typed documents from JSON lines against declared ``fields`` (no schema inference).
+
+    Returns rows ``(seq, <fields>, <extras_col>)``.  Blank lines are skipped; malformed
+    JSON, non-objects, a missing or empty ``key`` and wrongly typed declared fields go to
+    the quarantine with a reason.  Undeclared top-level fields are kept in ``extras_col``
+    as a map of JSON text (strings unquoted), null when there are none.
     """
-    declared = [n for n, _ in schemas.BUSINESS_FIELDS]
+    declared = [n for n, _ in fields]
     doc = F.try_parse_json(F.col("line"))
     staged = lines.filter(F.col("line").isNotNull() & ~is_blank(F.col("line"))).select(
         "seq", "line", doc.alias("_doc")
     )
     d = F.col("_doc")
-    kinds = {n: F.schema_of_variant(F.variant_get(d, f"$.{n}", "variant")) for n, _ in schemas.BUSINESS_FIELDS}
-    bad_fields = F.array_compact(
-        F.array(*[F.when(~_type_ok(kinds[n], t), F.lit(n)) for n, t in schemas.BUSINESS_FIELDS])
-    )
+    kinds = {n: F.schema_of_variant(F.variant_get(d, f"$.{n}", "variant")) for n, _ in fields}
+    bad_fields = F.array_compact(F.array(*[F.when(~_type_ok(kinds[n], t), F.lit(n)) for n, t in fields]))
     arrays_ok = F.lit(True)
-    for n, t in schemas.BUSINESS_FIELDS:
+    for n, t in fields:
         if isinstance(t, T.ArrayType):
             # ARRAY<VARIANT> is accepted above only if every element is a string or null.
             elems = F.variant_get(d, f"$.{n}", "array<variant>")
             arrays_ok = arrays_ok & F.coalesce(
                 F.forall(elems, lambda e: e.isNull() | F.schema_of_variant(e).isin("STRING", "VOID")), F.lit(True)
             )
-    business_id = F.try_variant_get(d, "$.business_id", "string")
-    review_count = F.try_variant_get(d, "$.review_count", "int")
-    is_open = F.try_variant_get(d, "$.is_open", "int")
+    key_value = F.try_variant_get(d, f"$.{key}", "string")
     reason = (
         F.when(d.isNull(), F.lit("malformed JSON"))
         .when(~F.schema_of_variant(d).startswith("OBJECT"), F.lit("not a JSON object"))
         .when(F.size(bad_fields) > 0, F.concat(F.lit("wrong type: "), F.array_join(bad_fields, ",")))
         .when(~arrays_ok, F.lit("wrong type: array element is not a string"))
-        .when(business_id.isNull() | (business_id == F.lit("")), F.lit("missing business_id"))
-        .when(kinds["review_count"].isin(*_INTEGRAL) & review_count.isNull(), F.lit("review_count out of range"))
-        .when(kinds["is_open"].isin(*_INTEGRAL) & is_open.isNull(), F.lit("is_open out of range"))
+        .when(key_value.isNull() | (key_value == F.lit("")), F.lit(f"missing {key}"))
     )
+    for n, t in fields:
+        if isinstance(t, T.IntegerType):
+            # A whole number that does not fit in 32 bits.
+            reason = reason.when(
+                kinds[n].isin(*_INTEGRAL) & F.try_variant_get(d, f"$.{n}", "int").isNull(), F.lit(f"{n} out of range")
+            )
     checked = staged.withColumn("_reason", reason)
-    extras_all = F.from_json(F.col("line"), "map<string,string>")
-    extras = F.map_filter(extras_all, lambda k, v: ~k.isin(*declared))
-    typed = [F.try_variant_get(d, f"$.{n}", t.simpleString()).alias(n) for n, t in schemas.BUSINESS_FIELDS]
-    rows = checked.filter(F.col("_reason").isNull()).select(
-        "seq", *typed, F.when(F.size(extras) > 0, extras).alias("extras")
-    )
+    typed = [F.try_variant_get(d, f"$.{n}", t.simpleString()).alias(n) for n, t in fields]
+    if extras_col is not None:
+        extras = F.map_filter(F.from_json(F.col("line"), "map<string,string>"), lambda k, v: ~k.isin(*declared))
+        typed.append(F.when(F.size(extras) > 0, extras).alias(extras_col))
+    rows = checked.filter(F.col("_reason").isNull()).select("seq", *typed)
     quarantine = checked.filter(F.col("_reason").isNotNull()).select("seq", "line", F.col("_reason").alias("reason"))
     return Parsed(rows, quarantine)
 
 
+def parse_business_lines(lines: DataFrame) -> Parsed:
+    """Business documents from JSON lines, checked against the declared business fields."""
+    return parse_json_documents(lines, schemas.BUSINESS_FIELDS, "business_id", "extras")
+
+
 def line_counts(lines: DataFrame, parsed: Parsed) -> DataFrame:
     """Rows (outcome, n) for outcomes 'valid', 'skipped' (blank lines) and 'quarantined'."""
     skipped = lines.filter(F.col("line").isNull() | is_blank(F.col("line"))).agg(F.count(F.lit(1)).alias("n"))

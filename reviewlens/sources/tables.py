@@ -92,6 +92,11 @@ def overwrite_safely(df: DataFrame, path: str, fmt: str = "parquet") -> DataFram
     return spark.read.format(fmt).load(path)
 
 
+def append_rows(df: DataFrame, path: str, fmt: str = "parquet") -> None:
+    """Plain append: running it twice stores the rows twice (see ``overwrite_partitions`` for reruns)."""
+    df.write.mode("append").format(fmt).save(path)
+
+
 def overwrite_partitions(df: DataFrame, path: str, partition_cols: list[str], fmt: str = "parquet") -> None:
     """Replace only the partitions present in ``df``; others stay.  Rerunning is idempotent."""
     (
