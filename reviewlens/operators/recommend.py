@@ -45,6 +45,7 @@ def top_k_per_user(
     k: int = 10,
     candidates: str = UNSEEN,
     exclude: DataFrame | None = None,
+    solo: DataFrame | None = None,
 ) -> DataFrame:
     """(user, rank, item, score): the k best candidates of every user of the ratings.
 
@@ -60,7 +61,7 @@ def top_k_per_user(
         seen = (exclude if exclude is not None else ratings).select("user", "item")
         return blocks.top_k_by_dot(u, i, k, exclude=seen)
     if candidates == RATED_BY_OTHERS:
-        i = items.join(items_with_solo_rater(ratings), "item")
+        i = items.join(solo if solo is not None else items_with_solo_rater(ratings), "item")
         return blocks.top_k_by_dot(u, i, k)
     raise ValueError(f"unknown candidate rule {candidates!r}")
 
@@ -71,11 +72,17 @@ def attach_labels(recs: DataFrame, labels: DataFrame) -> DataFrame:
     return recs.join(labels.select("item", "name"), "item").select(*recs.columns, "name")
 
 
-def user_error(ratings: DataFrame, users: DataFrame, items: DataFrame, candidates: str = UNSEEN) -> DataFrame:
+def user_error(
+    ratings: DataFrame,
+    users: DataFrame,
+    items: DataFrame,
+    candidates: str = UNSEEN,
+    solo: DataFrame | None = None,
+) -> DataFrame:
     """(user, n, mse) over each user's rated pairs; in rated-by-others mode only pairs that are candidates."""
     pairs = ratings.select("user", "item", "rating")
     if candidates == RATED_BY_OTHERS:
-        solo = items_with_solo_rater(ratings)
+        solo = solo if solo is not None else items_with_solo_rater(ratings)
         pairs = pairs.join(solo, "item").filter(
             F.col("solo_user").isNull() | (F.col("solo_user") != F.col("user"))
         ).drop("solo_user")
@@ -96,9 +103,10 @@ def recommend_all(
     One plan for all users: blocked scoring, a window cut at k, the label join after the
     cut, and a left join of the per-user error (null when a user has no scored pair).
     """
-    top = top_k_per_user(ratings, users, items, k, candidates, exclude)
+    solo = items_with_solo_rater(ratings) if candidates == RATED_BY_OTHERS else None
+    top = top_k_per_user(ratings, users, items, k, candidates, exclude, solo)
     named = attach_labels(top, labels)
-    err = user_error(ratings, users, items, candidates).select("user", "mse")
+    err = user_error(ratings, users, items, candidates, solo).select("user", "mse")
     return named.join(err, "user", "left").select("user", "rank", "item", "score", "name", "mse")
 
 
