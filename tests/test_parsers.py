@@ -129,3 +129,77 @@ def test_business_lines(spark):
     assert "stars" in bad[3] and bad[7] == "malformed JSON"
     counts = {r["outcome"]: r["n"] for r in lines.line_counts(df, parsed).collect()}
     assert counts == {"valid": 3, "skipped": 2, "quarantined": 8}
+
+
+def _random_lines(rng, n, alphabet, max_len):
+    return [(i, "".join(rng.choice(alphabet) for _ in range(rng.randint(0, max_len)))) for i in range(n)]
+
+
+def test_rating_lines_fuzz(spark):
+    import random
+
+    rng = random.Random(5)
+    # Random made-up lines over an alphabet that hits every rule: digits, separators, points, spaces.
+    data = _random_lines(rng, 3000, "0123456789,,,.. ;a", 12)
+    data += [(10_000 + i, f"{rng.randint(0, 3_000_000_000)},{rng.randint(0, 99)},{rng.randint(1, 5)}") for i in range(300)]
+    df = spark.createDataFrame(data, "seq long, line string")
+    got = sorted(tuple(r) for r in lines.parse_rating_lines(df).rows.collect())
+    assert got == brute_ratings(data)
+
+
+def test_label_lines_fuzz(spark):
+    import random
+
+    rng = random.Random(9)
+    # Random made-up label lines: ids, commas, quotes (single and doubled), spaces and letters.
+    pieces = ["1", "23", ",", ",", '"', '""', " ", "a", "é", "Bo"]
+    data = [(i, "".join(rng.choice(pieces) for _ in range(rng.randint(0, 8)))) for i in range(3000)]
+    df = spark.createDataFrame(data, "seq long, line string")
+    expected = []
+    for seq, line in data:
+        fields = _rfc_fields(line)
+        if fields is None or len(fields) < 2:
+            continue
+        if re.fullmatch(r"[0-9]+", fields[0]) and int(fields[0]) <= 2**31 - 1:
+            expected.append((seq, int(fields[0]), fields[1]))
+    got = sorted(tuple(r) for r in lines.parse_label_lines(df).rows.collect())
+    assert got == sorted(expected)
+
+
+def _rfc_fields(line):
+    """The first two fields of a CSV record by the quoting rules (a quote only opens a field).
+
+    Fields after the second are ignored, whatever they hold; None when the first two are malformed.
+    """
+    fields, i, n = [], 0, len(line)
+    while len(fields) < 2:
+        if i < n and line[i] == '"':
+            i += 1
+            value = []
+            while True:
+                if i >= n:
+                    return None
+                if line[i] == '"':
+                    if i + 1 < n and line[i + 1] == '"':
+                        value.append('"')
+                        i += 2
+                        continue
+                    i += 1
+                    break
+                value.append(line[i])
+                i += 1
+            fields.append("".join(value))
+            if i < n and line[i] != ",":
+                return None
+        else:
+            j = i
+            while j < n and line[j] != ",":
+                if line[j] == '"':
+                    return None
+                j += 1
+            fields.append(line[i:j])
+            i = j
+        if i >= n:
+            return fields
+        i += 1
+    return fields
