@@ -118,9 +118,15 @@ def first_rating_per_pair(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _sample(spark: SparkSession, data_dir: str):
-    sb = common.sample_businesses(spark, data_dir).select("business_id")
+    """Sample businesses, reviews and user ids, each materialised once in the checkpoint folder.
+
+    The grid job runs several actions (block sizing, block positions, the write); without
+    this each of them would redo the latest-version reduction of the whole review log.
+    """
+    sb = common.sample_businesses(spark, data_dir).select("business_id").checkpoint(eager=True)
     sr = common.current_reviews(spark, data_dir, common.REVIEW_KEYS).join(sb, "business_id", "left_semi")
-    su = common.sample_users(spark, data_dir, sr).select("user_id")
+    sr = sr.checkpoint(eager=True)
+    su = common.sample_users(spark, data_dir, sr).select("user_id").checkpoint(eager=True)
     return sb, sr, su
 
 

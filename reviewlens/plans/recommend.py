@@ -94,7 +94,10 @@ def recommend_businesses_from_reviews(spark: SparkSession, data_dir: str, out_di
     ).parquet(f"{out}/business_ids")
     user_ids = spark.read.parquet(f"{out}/user_ids")
     business_ids = spark.read.parquet(f"{out}/business_ids")
-    usable = usable_reviews(common.current_reviews(spark, data_dir, common.REVIEW_KEYS), user_ids, business_ids)
+    usable_reviews(common.current_reviews(spark, data_dir, common.REVIEW_KEYS), user_ids, business_ids).write.mode(
+        "overwrite"
+    ).parquet(f"{out}/classified_reviews")
+    usable = spark.read.parquet(f"{out}/classified_reviews")
     per_review = ratings_from_reviews(usable)
     ratings = per_review.groupBy("user", "item").agg(F.min_by("rating", "review_id").alias("rating"))
     ratings.write.mode("overwrite").parquet(f"{out}/ratings")
@@ -132,9 +135,10 @@ def reviews_to_report_end_to_end(spark: SparkSession, data_dir: str, out_dir: st
     merged.write.mode("overwrite").parquet(f"{out}/businesses")
     businesses = spark.read.parquet(f"{out}/businesses")
     sample_biz = businesses.filter(common.in_sample_city())
-    sample_reviews = common.current_reviews(spark, data_dir, common.REVIEW_KEYS).join(
+    common.current_reviews(spark, data_dir, common.REVIEW_KEYS).join(
         sample_biz.select("business_id"), "business_id", "left_semi"
-    )
+    ).write.mode("overwrite").parquet(f"{out}/sample_reviews")
+    sample_reviews = spark.read.parquet(f"{out}/sample_reviews")
     sample_users = common.users(spark, data_dir).join(
         sample_reviews.select("user_id").filter(F.col("user_id").isNotNull()), "user_id", "left_semi"
     )
@@ -144,7 +148,8 @@ def reviews_to_report_end_to_end(spark: SparkSession, data_dir: str, out_dir: st
     )
     user_ids = spark.read.parquet(f"{out}/user_ids")
     business_ids = spark.read.parquet(f"{out}/business_ids")
-    usable = usable_reviews(sample_reviews, user_ids, business_ids)
+    usable_reviews(sample_reviews, user_ids, business_ids).write.mode("overwrite").parquet(f"{out}/classified_reviews")
+    usable = spark.read.parquet(f"{out}/classified_reviews")
     per_review = ratings_from_reviews(usable)
     ratings = per_review.groupBy("user", "item").agg(F.min_by("rating", "review_id").alias("rating"))
     ratings.write.mode("overwrite").parquet(f"{out}/ratings")
