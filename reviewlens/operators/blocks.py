@@ -103,6 +103,25 @@ def _cell_mask(users: pd.DataFrame, pairs: pd.DataFrame, items: pd.DataFrame) ->
     return mask
 
 
+def _select_top_k(scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Row and column indices of each row's k best columns, best first, ties by lower column.
+
+    Linear per row: ``argpartition`` finds each row's k-th best value; every column above it
+    is taken, and columns equal to it fill the remaining places from the left.  Only the
+    chosen k entries per row are sorted.
+    """
+    n_rows, n_cols = scores.shape
+    kk = min(k, n_cols)
+    kth = -np.partition(-scores, kk - 1, axis=1)[:, kk - 1]
+    above = scores > kth[:, None]
+    tied = scores == kth[:, None]
+    room = kk - above.sum(axis=1)
+    chosen = above | (tied & (np.cumsum(tied, axis=1) <= room[:, None]))
+    rows, cols = np.nonzero(chosen)
+    order = np.lexsort((cols, -scores[rows, cols], rows))
+    return rows[order], cols[order]
+
+
 def _top_k_cell(k: int):
     def run(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
         users, pairs, items = _cell_frames(left, right)
@@ -111,17 +130,14 @@ def _top_k_cell(k: int):
         U = np.stack(users["features"].to_numpy()).astype(np.float64)
         V = np.stack(items["features"].to_numpy()).astype(np.float64)
         scores = U @ V.T
-        mask = _cell_mask(users, pairs, items)
-        scores[mask] = -np.inf
-        kk = min(k, scores.shape[1])
-        # Columns are in ascending item order; a stable sort on -score breaks ties by item.
-        order = np.argsort(-scores, axis=1, kind="stable")[:, :kk]
-        top = np.take_along_axis(scores, order, axis=1)
+        scores[_cell_mask(users, pairs, items)] = -np.inf
+        # Columns are in ascending item order, so "lower column" means "lower item id".
+        rows, cols = _select_top_k(scores, k)
+        top = scores[rows, cols]
         keep = np.isfinite(top)
-        rows = np.repeat(np.arange(len(users)), kk).reshape(len(users), kk)
         return pd.DataFrame({
             "user": users["user"].to_numpy()[rows[keep]],
-            "item": items["item"].to_numpy()[order[keep]],
+            "item": items["item"].to_numpy()[cols[keep]],
             "score": top[keep],
         })
 

@@ -87,3 +87,17 @@ def test_user_without_ratings_gets_nothing(spark):
     r, u, i, _, _, _ = make_case(spark, 10, 10)
     got = recommend.top_k_for_user(999, r, u, i, 10)
     assert got.count() == 0
+
+
+def test_select_top_k_against_sorting():
+    from reviewlens.operators.blocks import _select_top_k
+
+    rng = np.random.default_rng(1)
+    for _ in range(300):
+        n, m, k = rng.integers(1, 20), rng.integers(1, 30), rng.integers(1, 12)
+        scores = rng.integers(-3, 4, size=(n, m)).astype(float)  # many exact ties
+        scores[rng.random((n, m)) < 0.2] = -np.inf  # excluded pairs
+        rows, cols = _select_top_k(scores, k)
+        for r in range(n):
+            expected = sorted(range(m), key=lambda c: (-scores[r, c], c))[: min(k, m)]
+            assert list(cols[rows == r]) == expected
