@@ -74,3 +74,26 @@ def test_empty_ratings_raise(spark):
     empty = spark.createDataFrame([], "user int, item int, rating double")
     with pytest.raises(Exception):
         als.train_explicit(empty)
+
+
+def test_blocked_top_k_agrees_with_spark_recommender(spark, sf001):
+    from reviewlens.operators import blocks
+
+    ratings = common.ratings(spark, sf001)
+    fitted = als.train_implicit(ratings)
+    users, items = als.user_factors(fitted), als.item_factors(fitted)
+    ours = {}
+    for r in blocks.top_k_by_dot(users, items, 10).collect():
+        ours.setdefault(r["user"], {})[r["item"]] = r["score"]
+    theirs = {
+        r["user"]: {e["item"]: e["rating"] for e in r["recommendations"]}
+        for r in fitted.recommendForAllUsers(10).collect()
+    }
+    assert set(ours) == set(theirs)
+    for user, mine in ours.items():
+        other = theirs[user]
+        cut = min(mine.values())
+        for item in set(mine) ^ set(other):
+            # Only near-ties at the cut may differ (single against double precision dot products).
+            score = mine.get(item, other.get(item))
+            assert abs(score - cut) < 1e-4
