@@ -43,6 +43,30 @@ def messages_to_address(spark: SparkSession, data_dir: str, address: str | None
     return addressed_to(messages, address)
 
 
+def sent_from(messages: DataFrame, address: str) -> DataFrame:
+    """Distinct (message_id, to_addr, body) of messages whose sender address is ``address`` (case ignored)."""
+    flat = flatten_fields(messages, HEADER_FIELDS, keep=["body"])
+    hit = F.lower(mailbox_address(F.col("from_addr"))) == F.lit(address.lower())
+    return flat.filter(F.coalesce(hit, F.lit(False))).select("message_id", "to_addr", "body").distinct()
+
+
+def messages_from_address(spark: SparkSession, data_dir: str, address: str | None = None) -> DataFrame:
+    """Distinct messages sent from ``address``; 'Name <addr>' senders match on addr, case ignored.
+
+    Without an address, the most frequent sender of the collection is used.
+    """
+    common.start(spark)
+    messages = read_table(spark, data_dir, "messages")
+    if address is None:
+        senders = messages.select(F.lower(mailbox_address(F.col("headers").getField("From"))).alias("addr"))
+        top = (
+            senders.filter(F.col("addr").isNotNull() & (F.col("addr") != ""))
+            .groupBy("addr").count().orderBy(F.col("count").desc(), F.col("addr")).first()
+        )
+        address = top["addr"] if top else ""
+    return sent_from(messages, address)
+
+
 def unwound_pairs(pair_docs: DataFrame) -> DataFrame:
     """(doc_id, user_id, business_id): the product of both arrays of each pair document."""
     rows = unwind(pair_docs.select("doc_id", "users", "businesses"), "users", "businesses")

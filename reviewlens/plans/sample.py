@@ -60,6 +60,13 @@ def filter_city_exact(spark: SparkSession, data_dir: str, city: str = "Montreal"
     return df.filter(F.col("city") == F.lit(city)).select("business_id", "name", "city", "state")
 
 
+def businesses_in_state(spark: SparkSession, data_dir: str, state: str = "QC") -> DataFrame:
+    """Business rows whose state equals ``state`` exactly (repeats kept, null never matches)."""
+    common.start(spark)
+    df = read_table(spark, data_dir, "business_docs")
+    return df.filter(F.col("state") == F.lit(state)).select("business_id", "name", "city", "state")
+
+
 def users_with_many_fans(spark: SparkSession, data_dir: str, bound: int = 200) -> DataFrame:
     """User rows with strictly more than ``bound`` fans; null fans never qualify."""
     common.start(spark)
@@ -154,6 +161,8 @@ WHERE lower(strip_accents(regexp_replace(city, '^\\s+|\\s+$', '', 'g'))) = 'mont
 
 CITY_EXACT_SQL = "SELECT business_id, name, city, state FROM business_docs WHERE city = 'Montreal'"
 
+STATE_EXACT_SQL = "SELECT business_id, name, city, state FROM business_docs WHERE state = 'QC'"
+
 MANY_FANS_SQL = "SELECT user_id, name, fans FROM user_docs WHERE fans > 200"
 
 CROSS_PAIR_COUNT_SQL = """

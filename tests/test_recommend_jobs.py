@@ -193,3 +193,29 @@ def test_lookup_brute_force(spark, sf001):
     for r in got[:500]:
         expected = sorted(biz.get(r["business_id"], []), key=lambda t: tuple((x is not None, x) for x in t))
         assert [tuple(e) for e in r["businesses"]] == expected
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_messages_from_address_brute_force(spark, data_root, folder):
+    d = f"{data_root}/{folder}"
+    messages = read_table(spark, d, "messages").collect()
+
+    def address(text):
+        p = (text or "").strip()
+        if "<" in p and p.endswith(">"):
+            p = p[p.rindex("<") + 1:-1]
+        return p.lower()
+
+    counts = {}
+    for m in messages:
+        a = address(m["headers"]["From"] if m["headers"] else None)
+        if a:
+            counts[a] = counts.get(a, 0) + 1
+    target = sorted(counts.items(), key=lambda kv: (-kv[1], kv[0]))[0][0]
+    expected = {
+        (m["headers"]["Message-ID"], m["headers"]["To"], m["body"])
+        for m in messages
+        if m["headers"] and m["headers"]["From"] is not None and address(m["headers"]["From"]) == target
+    }
+    assert {tuple(r) for r in nested.messages_from_address(spark, d).collect()} == expected
+    assert {tuple(r) for r in nested.messages_from_address(spark, d, address=target.upper()).collect()} == expected
