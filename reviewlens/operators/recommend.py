@@ -110,20 +110,23 @@ def recommend_all(
     return named.join(err, "user", "left").select("user", "rank", "item", "score", "name", "mse")
 
 
-def top_k_for_user(
-    user: int,
+def top_k_for_users(
+    chosen: DataFrame,
     ratings: DataFrame,
     users: DataFrame,
     items: DataFrame,
     k: int = 10,
     candidates: str = UNSEEN,
 ) -> DataFrame:
-    """(user, rank, item, score) for one user; no rows when the user has no ratings.
+    """(user, rank, item, score) for the users listed in ``chosen`` (a ``user`` column).
 
-    Only the user's own ratings are excluded, so the work is one user block against all items.
+    Only the chosen users' blocks are scored: their ratings and factors are semi-joined
+    to the list first, while candidates still range over every rated item.
     """
-    mine = ratings.filter(F.col("user") == F.lit(user))
-    u = users.filter(F.col("user") == F.lit(user)).join(mine.select("user").distinct(), "user", "left_semi")
+    require_columns(chosen, "user")
+    wanted = chosen.select("user").distinct()
+    mine = ratings.join(wanted, "user", "left_semi")
+    u = users.join(mine.select("user").distinct(), "user", "left_semi")
     if candidates == UNSEEN:
         i = items.join(ratings.select("item").distinct(), "item", "left_semi")
         return blocks.top_k_by_dot(u, i, k, exclude=mine.select("user", "item"))
@@ -133,6 +136,19 @@ def top_k_for_user(
     raise ValueError(f"unknown candidate rule {candidates!r}")
 
 
+def top_k_for_user(
+    user: int,
+    ratings: DataFrame,
+    users: DataFrame,
+    items: DataFrame,
+    k: int = 10,
+    candidates: str = UNSEEN,
+) -> DataFrame:
+    """(user, rank, item, score) for one user; no rows when the user has no ratings."""
+    chosen = ratings.sparkSession.createDataFrame([(int(user),)], "user int")
+    return top_k_for_users(chosen, ratings, users, items, k, candidates)
+
+
 def recommend_for_user(
     user: int,
     ratings: DataFrame,

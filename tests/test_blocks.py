@@ -101,3 +101,12 @@ def test_select_top_k_against_sorting():
         for r in range(n):
             expected = sorted(range(m), key=lambda c: (-scores[r, c], c))[: min(k, m)]
             assert list(cols[rows == r]) == expected
+
+
+def test_subset_equals_all_users_rows(spark):
+    r, u, i, _, _, _ = make_case(spark, 40, 25, seed=13)
+    everyone = ranked(recommend.top_k_per_user(r, u, i, 5))
+    chosen = spark.createDataFrame([(1,), (7,), (40,), (999,)], "user int")
+    subset = ranked(recommend.top_k_for_users(chosen, r, u, i, 5))
+    assert subset == {x: everyone[x] for x in (1, 7, 40) if x in everyone}
+    assert ranked(recommend.top_k_for_user(7, r, u, i, 5)) == {7: everyone[7]}
