@@ -82,9 +82,18 @@ def cross_pair_count(spark: SparkSession, data_dir: str, state: str = "QC", boun
     common.start(spark)
     b = read_table(spark, data_dir, "business_docs").filter(F.col("state") == F.lit(state))
     u = read_table(spark, data_dir, "user_docs").filter(F.col("fans") > F.lit(bound))
-    nb = b.agg(F.count(F.lit(1)).alias("n")).first()["n"]
-    nu = u.agg(F.count(F.lit(1)).alias("n")).first()["n"]
-    return spark.createDataFrame([(nb * nu, nb, nu)], "pairs bigint, n_businesses bigint, n_users bigint")
+    counts = b.agg(F.count(F.lit(1)).alias("n")).select(F.lit("b").alias("side"), "n").unionByName(
+        u.agg(F.count(F.lit(1)).alias("n")).select(F.lit("u").alias("side"), "n")
+    )
+    # Two one-row aggregates folded into one row; no pair is materialised.
+    folded = counts.groupBy().agg(
+        F.sum(F.when(F.col("side") == "b", F.col("n"))).alias("n_businesses"),
+        F.sum(F.when(F.col("side") == "u", F.col("n"))).alias("n_users"),
+    )
+    return folded.select(
+        (F.col("n_businesses") * F.col("n_users")).cast("bigint").alias("pairs"),
+        F.col("n_businesses").cast("bigint"), F.col("n_users").cast("bigint"),
+    )
 
 
 def delete_closed_businesses(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
