@@ -64,3 +64,23 @@ def test_latest_version_and_copies(spark):
     docs = spark.createDataFrame([("b1", {"k": "v"}), ("b1", {"k": "v"}), ("b2", None)], "business_id string, extras map<string,string>")
     assert collapse_copies(docs, "business_id").count() == 2
     assert latest_version(df, "review_id", "t").filter(F.col("text").isNull()).count() == 1
+
+
+def test_latest_version_random_against_brute_force(spark):
+    import random
+
+    rng = random.Random(21)
+    rows = []
+    for _ in range(2000):
+        key = f"r{rng.randint(0, 150)}"
+        version = rng.randint(0, 40)
+        # Rows equal in (key, version) are identical copies, as in the review log.
+        rows.append((key, version, f"{key}-{version}", None if version % 7 == 0 else float(version % 5)))
+    rows += rows[:300]  # re-deliveries
+    df = spark.createDataFrame(rows, "review_id string, t int, text string, stars double")
+    expected = {}
+    for key, version, text, stars in rows:
+        if key not in expected or version > expected[key][0]:
+            expected[key] = (version, text, stars)
+    got = {r["review_id"]: (r["t"], r["text"], r["stars"]) for r in latest_version(df, "review_id", "t").collect()}
+    assert got == expected
