@@ -84,3 +84,15 @@ def test_latest_version_random_against_brute_force(spark):
             expected[key] = (version, text, stars)
     got = {r["review_id"]: (r["t"], r["text"], r["stars"]) for r in latest_version(df, "review_id", "t").collect()}
     assert got == expected
+
+
+def test_seed_array_empty_input_gives_no_row(spark, tmp_dir):
+    import os
+
+    from reviewlens.plans.nested import seed_pairs_array
+
+    folder = os.path.join(tmp_dir, "data")
+    spark.createDataFrame([("d1", [], [{"business_id": "b1"}])], schemas.PAIR_DOC).write.parquet(
+        os.path.join(folder, "pair_docs.parquet")
+    )
+    assert seed_pairs_array(spark, folder).count() == 0
