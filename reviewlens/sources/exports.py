@@ -20,6 +20,10 @@ CSV_OPTIONS = {
 }
 
 
+# JSON text keeps timestamps to the microsecond (Spark's default format stops at milliseconds).
+JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+
+
 def export_json_arrays(df: DataFrame, path: str, dense_id: str, max_per_file: int = 10000) -> None:
     """Write ``df`` as text files, each one JSON array of at most ``max_per_file`` objects.
 
@@ -30,14 +34,15 @@ def export_json_arrays(df: DataFrame, path: str, dense_id: str, max_per_file: in
     obj = F.struct(*[F.col(c) for c in df.columns])
     arrays = df.groupBy(shard.alias("shard")).agg(
         F.array_sort(F.collect_list(F.struct(F.col(dense_id).alias("_k"), obj.alias("_o")))).alias("_items")
-    ).select("shard", F.to_json(F.transform(F.col("_items"), lambda e: e["_o"])).alias("value"))
+    ).select("shard", F.to_json(F.transform(F.col("_items"), lambda e: e["_o"]), JSON_OPTIONS).alias("value"))
     arrays.write.mode("overwrite").partitionBy("shard").text(path)
 
 
 def read_json_arrays(spark, path: str, schema) -> DataFrame:
     """Read back files written by ``export_json_arrays`` (one JSON array per file)."""
     text = spark.read.text(path)
-    return text.select(F.explode(F.from_json(F.col("value"), f"array<{schema.simpleString()}>")).alias("o")).select("o.*")
+    parsed = F.from_json(F.col("value"), f"array<{schema.simpleString()}>", JSON_OPTIONS)
+    return text.select(F.explode(parsed).alias("o")).select("o.*")
 
 
 def export_csv(df: DataFrame, path: str, header: bool = True, columns: Sequence[str] | None = None) -> None:

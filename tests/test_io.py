@@ -5,6 +5,9 @@ import json
 import os
 
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from reviewlens import schemas
 
 from reviewlens.plans.exports import export_business_labels_csv, export_ratings_csv_sorted, export_users_json_array
 from reviewlens.plans.ingest import append_review_batch, load_businesses_if_empty
@@ -88,6 +91,11 @@ def test_json_arrays_bounded_and_complete(spark, sf001, tmp_dir):
             for line in text.splitlines():
                 sizes.append(len(json.loads(line)))
     assert sum(sizes) == users.count() and max(sizes) <= 100
+    # Every object read back equals its row, timestamps to the microsecond.
+    schema = T.StructType(schemas.USER.fields + [T.StructField("user_int_id", T.IntegerType())])
+    full = exports.read_json_arrays(spark, os.path.join(tmp_dir, "json"), schema)
+    stored = spark.read.parquet(os.path.join(tmp_dir, "dictionary", "user_ids")).select(*full.columns)
+    assert full.exceptAll(stored).count() == 0 and stored.exceptAll(full).count() == 0
 
 
 def test_sorted_ratings_export(spark, sf001, tmp_dir):
