@@ -62,7 +62,8 @@ def read_csv(spark, path: str, schema: str, header: bool = True) -> DataFrame:
     """Read CSV written by the exports: an unquoted empty field is null, a quoted one ("") is ''.
 
     The reader's nullValue is set to a control character that never occurs in the data,
-    so that only truly empty fields become null.
+    so that only truly empty fields become null.  Quoted values may span lines, so each
+    part file is read whole (the writer keeps part files bounded).
     """
-    options = {**CSV_OPTIONS, "nullValue": "\u0000"}
+    options = {**CSV_OPTIONS, "nullValue": "\u0000", "multiLine": "true"}
     return spark.read.options(**options).option("header", str(header).lower()).schema(schema).csv(path)

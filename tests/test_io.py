@@ -62,7 +62,8 @@ def test_append_review_batch_idempotent(spark, sf001, tmp_dir):
 
 def test_csv_round_trip_with_quotes(spark, tmp_dir):
     # Made-up names for the test: commas, quotes, edge spaces, digits only, null, empty.
-    data = [(1, "Smith, DDS"), (2, 'Le "Petit"'), (3, "  edge  "), (4, "1234"), (5, None), (6, ""), (7, "Café")]
+    data = [(1, "Smith, DDS"), (2, 'Le "Petit"'), (3, "  edge  "), (4, "1234"), (5, None), (6, ""), (7, "Café"),
+            (8, "two\nlines")]
     df = spark.createDataFrame(data, "businessIntId int, name string")
     path = os.path.join(tmp_dir, "labels")
     exports.export_csv(df, path)
