@@ -66,10 +66,18 @@ def recommend_all_rated_by_others(spark: SparkSession, data_dir: str, out_dir: s
     return _recommend_from_lines(spark, data_dir, rec.RATED_BY_OTHERS, "recommend_all_rated_by_others", out_dir)
 
 
-def recommend_for_user(spark: SparkSession, data_dir: str, user: int | None = None) -> DataFrame:
-    """(rank, item, score, name) for one user (default: the smallest user id of R)."""
+def recommend_for_user(
+    spark: SparkSession, data_dir: str, user: int | None = None, out_dir: str | None = None
+) -> DataFrame:
+    """(rank, item, score, name) for one user (default: the smallest user id of R).
+
+    The model is trained on all of R exactly as for every user, so the rows equal that
+    user's rows of recommend_all; only the user's own blocks are scored.
+    """
     common.start(spark)
-    ratings = common.ratings(spark, data_dir)
+    out = common.output_dir(spark, "recommend_for_user", out_dir)
+    common.ratings(spark, data_dir).write.mode("overwrite").parquet(f"{out}/ratings")
+    ratings = spark.read.parquet(f"{out}/ratings")
     if user is None:
         first = ratings.agg(F.min("user").alias("u")).first()
         user = first["u"] if first and first["u"] is not None else 0
