@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reviewlens.llm import bpe, packing
+from reviewlens.llm import bpe, exact_dedup, packing, simhash
 from reviewlens.sources.tables import read_table
 
 
@@ -20,3 +20,13 @@ def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def encode_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's number of tokens, with digests of its ids and of the text they decode to."""
     return bpe.encode_and_decode(documents(spark, data_dir)).drop("ids")
+
+
+def find_exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with the one that stays of its group of equal texts."""
+    return exact_dedup.duplicate_groups(documents(spark, data_dir))
+
+
+def find_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its SimHash fingerprint and its group of near duplicates."""
+    return simhash.near_duplicate_groups(documents(spark, data_dir)).drop("text_hash")
