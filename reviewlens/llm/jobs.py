@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from reviewlens.llm import bpe, exact_dedup, packing, simhash
+from reviewlens.llm import bpe, exact_dedup, packing, sharding, simhash, substring_dedup
 from reviewlens.sources.tables import read_table
 
+SHARDS = 40
+
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents")
@@ -30,3 +33,14 @@ def find_exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def find_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its SimHash fingerprint and its group of near duplicates."""
     return simhash.near_duplicate_groups(documents(spark, data_dir)).drop("text_hash")
+
+
+def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's id and text without the passages that an earlier document has, and where they were."""
+    return substring_dedup.remove_repeats(documents(spark, data_dir).select("doc_id", "text"))
+
+
+def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's shard and slot; the shards' numbers of documents differ by one at most."""
+    found = sharding.assign_shards(documents(spark, data_dir), SHARDS)
+    return found.withColumns({"law": F.lit("rows"), "grown_shard": F.lit(None).cast("int")})
