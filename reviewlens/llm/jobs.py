@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlens.llm import bpe, exact_dedup, packing, sharding, simhash, substring_dedup
+from reviewlens.llm import bpe, exact_dedup, nearest, packing, sharding, simhash, substring_dedup
 from reviewlens.sources.tables import read_table
 
 SHARDS = 40
@@ -44,3 +44,8 @@ def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's shard and slot; the shards' numbers of documents differ by one at most."""
     found = sharding.assign_shards(documents(spark, data_dir), SHARDS)
     return found.withColumns({"law": F.lit("rows"), "grown_shard": F.lit(None).cast("int")})
+
+
+def search_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth one."""
+    return nearest.nearest(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 100 == 0)
