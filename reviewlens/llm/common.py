@@ -1,9 +1,10 @@
-"""Helpers shared by the corpus operators: Arrow batches, stored intermediate tables, free column names."""
+"""Helpers shared by the corpus operators: Arrow batches, stored intermediate tables, column names, hashes."""
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
@@ -35,3 +36,10 @@ def free_name(df: DataFrame, name: str) -> str:
     while name.lower() in taken:
         name = "_" + name
     return name
+
+
+def mix(x: np.ndarray) -> np.ndarray:
+    """Spread the bits of unsigned 64-bit numbers (the finaliser of SplitMix64)."""
+    x = (x ^ x >> np.uint64(30)) * np.uint64(0xBF58476D1CE4E5B9)
+    x = (x ^ x >> np.uint64(27)) * np.uint64(0x94D049BB133111EB)
+    return x ^ x >> np.uint64(31)

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlens.llm import bpe, exact_dedup, nearest, packing, sharding, simhash, substring_dedup
+from reviewlens.config import work_dir
+from reviewlens.llm import bpe, exact_dedup, nearest, packing, sharding, simhash, substring_dedup, token_shards
 from reviewlens.sources.tables import read_table
 
 SHARDS = 40
@@ -49,3 +50,8 @@ def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def search_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten nearest vectors of every hundredth one."""
     return nearest.nearest(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def write_token_shards(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every document's tokens in shuffled binary shards, one row per sequence."""
+    return token_shards.write_shards(documents(spark, data_dir), out_dir or work_dir(spark, "llm", "token-shards"))

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reviewlens.config import ship_package
-from reviewlens.llm.common import free_name, portions, stored, text_bytes
+from reviewlens.llm.common import free_name, mix, portions, stored, text_bytes
 
 RADIUS = 4
 MAX_WORDS = 16
@@ -35,13 +35,6 @@ MIN_WORDS = 16
 REMOVED = "array<struct<start:int,end:int,keep_id:{id},keep_byte:int>>"
 
 
-def mix(x: np.ndarray) -> np.ndarray:
-    """Spread the bits of unsigned 64-bit numbers (the finaliser of SplitMix64)."""
-    x = (x ^ x >> np.uint64(30)) * np.uint64(0xBF58476D1CE4E5B9)
-    x = (x ^ x >> np.uint64(27)) * np.uint64(0x94D049BB133111EB)
-    return x ^ x >> np.uint64(31)
-
-
 def units(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Digest, first byte and end of each unit; a unit reaches to the next one's first word."""
     words = text.lower().split()
