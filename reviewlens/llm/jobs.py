@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlens.config import work_dir
-from reviewlens.llm import bpe, exact_dedup, nearest, packing, sharding, simhash, substring_dedup, token_shards
+from reviewlens.llm import bpe, exact_dedup, nearest, packing, quality, sharding, simhash, substring_dedup, token_shards, toxicity
 from reviewlens.sources.tables import read_table
 
 SHARDS = 40
+GOOD_SCORE = 0.3
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,3 +56,24 @@ def search_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_token_shards(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Every document's tokens in shuffled binary shards, one row per sequence."""
     return token_shards.write_shards(documents(spark, data_dir), out_dir or work_dir(spark, "llm", "token-shards"))
+
+
+def score_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's quality score; a fifth of the ids is held out of the training."""
+    docs = documents(spark, data_dir)
+    held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 5 == 0
+    found = quality.score_quality(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    return found.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= GOOD_SCORE).cast("int").alias("predicted"))
+
+
+def toxicity_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labelled judgements of a document, as the chain of classifiers takes them: poor text, then toxic text."""
+    return read_table(spark, data_dir, "labels").select("doc_id", (1 - F.col("quality")).alias("poor"), "toxic")
+
+
+def judge_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's probabilities of being poor and toxic, and whether it counts as toxic."""
+    docs = documents(spark, data_dir).select("doc_id", "text")
+    found = toxicity.judge(docs, toxicity_labels(spark, data_dir), ["poor", "toxic"])
+    scores = F.col("toxic_scores")
+    return found.select("doc_id", "toxic", F.get(scores, 1).alias("toxic_score"), F.get(scores, 0).alias("poor_score"))
