@@ -118,7 +118,8 @@ def duplicate_groups(docs: DataFrame) -> DataFrame:
     )
     others = rows.where("repeated")
     first = F.min(F.struct(-F.col("points"), F.col("doc_id").isNull(), "doc_id", "row"))
-    groups = others.groupBy("text_sha256").agg(first.alias("first"), F.count(F.lit(1)).alias("group_size"))
+    # Stored, so that both sides of the join are plain shuffles and a very large group can be split.
+    groups = stored(others.groupBy("text_sha256").agg(first.alias("first"), F.count(F.lit(1)).alias("group_size")), "groups")
     return single.unionByName(
         others.join(groups, "text_sha256").select(
             "doc_id", F.col("first.doc_id").alias("keep_id"), "group_size", (F.col("row") == F.col("first.row")).alias("kept"), "text_sha256"

@@ -59,14 +59,20 @@ def units(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def passages(repeats: list[dict], text: bytes, min_words: int) -> list[tuple]:
-    """Neighbouring repeated units joined: (first byte, end, id and first byte of the unit that stays)."""
-    found: list[list] = []
+    """Neighbouring repeated units joined: first byte, end, and where the longest of them stays (id and first byte)."""
+    runs: list[list[dict]] = []
     for unit in sorted(repeats, key=lambda u: u["start"]):
-        if found and found[-1][1] == unit["start"]:
-            found[-1][1] = unit["end"]
+        if runs and runs[-1][-1]["end"] == unit["start"]:
+            runs[-1].append(unit)
         else:
-            found.append([unit["start"], unit["end"], unit["keep_id"], unit["keep_byte"]])
-    return [tuple(p) for p in found if len(text[p[0] : p[1]].split()) >= min_words]
+            runs.append([unit])
+    found = []
+    for run in runs:
+        start, end = run[0]["start"], run[-1]["end"]
+        if len(text[start:end].split()) >= min_words:
+            longest = max(run, key=lambda u: u["end"] - u["start"])
+            found.append((start, end, longest["keep_id"], longest["keep_byte"]))
+    return found
 
 
 def repeated_units(docs: DataFrame) -> DataFrame:
@@ -87,7 +93,9 @@ def repeated_units(docs: DataFrame) -> DataFrame:
     found = stored(rows.mapInArrow(cut, schema), "units")
     place = F.struct(F.col("doc_id").isNull().alias("without_id"), "doc_id", "text_hash", "start")
     groups = found.groupBy("digest").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first != last")
-    return found.join(groups.select("digest", "first"), "digest").where(place != F.col("first")).select(
+    # Stored, so that both sides of the join are plain shuffles and a unit that very many documents have can be split.
+    groups = stored(groups.select("digest", "first"), "repeated-units")
+    return found.join(groups, "digest").where(place != F.col("first")).select(
         "doc_id", "text_hash", "start", "end", F.col("first.doc_id").alias("keep_id"), F.col("first.start").alias("keep_byte")
     )
 
@@ -95,8 +103,8 @@ def repeated_units(docs: DataFrame) -> DataFrame:
 def remove_repeats(docs: DataFrame, min_words: int = MIN_WORDS, removed: str = "removed") -> DataFrame:
     """``docs`` with repeated passages cut out of ``text``, all columns kept, and the column ``removed``.
 
-    That column lists the passages: start and end in code points of the original text, the id of
-    the document in which the passage stays, and the byte of that text at which it begins.
+    That column lists the passages: start and end in code points of the original text, and the
+    id of the document, and the byte of its text, where the longest unit of the passage stays.
     """
     ship_package(docs.sparkSession)
     id_type = docs.schema["doc_id"].dataType.simpleString()
