@@ -42,11 +42,13 @@ def is_blank(c: Column) -> Column:
 
 
 def fold_city(c: Column) -> Column:
-    """City key for matching spelling variants: trimmed, lower case, accents removed.
+    """City key for matching spelling variants: trimmed, lower case, accents removed
+    (within a letter or as marks of their own).
 
     'Montréal ', 'MONTREAL' and 'montreal' all fold to 'montreal'.
     """
-    return F.lower(F.translate(strip_whitespace(c), ACCENTED, UNACCENTED))
+    letters = F.translate(strip_whitespace(c), ACCENTED, UNACCENTED)
+    return F.lower(F.regexp_replace(letters, r"\p{M}+", ""))
 
 
 def mailbox_address(part: Column) -> Column:

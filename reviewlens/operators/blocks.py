@@ -26,8 +26,13 @@ from pyspark.sql.window import Window
 
 from reviewlens.config import default_parallelism, ship_package
 
+# A cell that returns every pair is small.  One that returns only the best k of each user may be large, which saves
+# copies of users and items; it is scored in slices of SLICE_SCORES.
 BLOCK_USERS = 2048
 BLOCK_ITEMS = 4096
+RANKED_USERS = 131_072
+RANKED_ITEMS = 262_144
+SLICE_SCORES = 8_000_000
 
 
 def block_of(key: Column, n_blocks: int) -> Column:
@@ -35,10 +40,12 @@ def block_of(key: Column, n_blocks: int) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(n_blocks)).cast("int")
 
 
-def choose_blocks(spark, n_users: int, n_items: int) -> tuple[int, int]:
-    """Block counts that bound a cell to BLOCK_USERS x BLOCK_ITEMS and keep all cores busy."""
-    bu = max(1, math.ceil(n_users / BLOCK_USERS))
-    bi = max(1, math.ceil(n_items / BLOCK_ITEMS))
+def choose_blocks(
+    spark, n_users: int, n_items: int, block_users: int = BLOCK_USERS, block_items: int = BLOCK_ITEMS
+) -> tuple[int, int]:
+    """Block counts that bound a cell to block_users x block_items and keep all cores busy."""
+    bu = max(1, math.ceil(n_users / block_users))
+    bi = max(1, math.ceil(n_items / block_items))
     want = 2 * default_parallelism(spark)
     if bu * bi < want:
         bu = max(bu, min(math.ceil(want / bi), max(1, n_users // 64)))
@@ -129,17 +136,23 @@ def _top_k_cell(k: int):
             return pd.DataFrame({"user": [], "item": [], "score": []})
         U = np.stack(users["features"].to_numpy()).astype(np.float64)
         V = np.stack(items["features"].to_numpy()).astype(np.float64)
-        scores = U @ V.T
-        scores[_cell_mask(users, pairs, items)] = -np.inf
-        # Columns are in ascending item order, so "lower column" means "lower item id".
-        rows, cols = _select_top_k(scores, k)
-        top = scores[rows, cols]
-        keep = np.isfinite(top)
-        return pd.DataFrame({
-            "user": users["user"].to_numpy()[rows[keep]],
-            "item": items["item"].to_numpy()[cols[keep]],
-            "score": top[keep],
-        })
+        pairs = pairs.sort_values("user", kind="stable")
+        step, found = max(1, SLICE_SCORES // len(items)), []
+        for begin in range(0, len(users), step):
+            part = users.iloc[begin : begin + step]
+            own = slice(*np.searchsorted(pairs["user"], [part["user"].iloc[0], part["user"].iloc[-1] + 1]))
+            scores = U[begin : begin + step] @ V.T
+            scores[_cell_mask(part, pairs.iloc[own], items)] = -np.inf
+            # Columns are in ascending item order, so "lower column" means "lower item id".
+            rows, cols = _select_top_k(scores, k)
+            top = scores[rows, cols]
+            keep = np.isfinite(top)
+            found.append(pd.DataFrame({
+                "user": part["user"].to_numpy()[rows[keep]],
+                "item": items["item"].to_numpy()[cols[keep]],
+                "score": top[keep],
+            }))
+        return pd.concat(found)
 
     return run
 
@@ -208,7 +221,7 @@ def top_k_by_dot(
     """
     spark = users.sparkSession
     ship_package(spark)
-    bu, bi = blocks or choose_blocks(spark, *_counts(spark, users, items))
+    bu, bi = blocks or choose_blocks(spark, *_counts(spark, users, items), RANKED_USERS, RANKED_ITEMS)
     left = _left_side(users, exclude, bu, bi, T.IntegerType(), T.IntegerType())
     right = _right_side(items, bu, bi, T.IntegerType(), T.IntegerType())
     partial = left.groupBy("_ub", "_ib").cogroup(right.groupBy("_ub", "_ib")).applyInPandas(

@@ -2,19 +2,20 @@
 
 Every ALS setting is passed explicitly: the library defaults of ``pyspark.ml`` differ
 from the classic three-argument training calls (regularisation 0.01, alpha 1.0).
-Block counts are fixed too, because factors depend on them even with a fixed seed.
+Block counts are a setting and never follow the cluster's size, because factors depend on
+them even with a fixed seed; raise them for models of many millions of users.
 """
 
 from __future__ import annotations
 
 import json
-from dataclasses import asdict, dataclass, replace
+from dataclasses import asdict, dataclass
 
 from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reviewlens.config import checkpoint_root, default_parallelism
+from reviewlens.config import checkpoint_root
 from reviewlens.operators.documents import require_columns
 
 
@@ -26,22 +27,13 @@ class AlsSettings:
     alpha: float = 1.0
     implicit: bool = False
     seed: int = 42
-    user_blocks: int | None = None
-    item_blocks: int | None = None
+    user_blocks: int = 10
+    item_blocks: int = 10
     checkpoint_interval: int = 10
 
     def to_json(self) -> str:
         return json.dumps(asdict(self), sort_keys=True)
 
-    def resolved(self, parallelism: int) -> "AlsSettings":
-        """Fix unset block counts to max(10, cluster parallelism); factors depend on them, so they are stored."""
-        blocks = max(10, parallelism)
-        return replace(
-            self,
-            user_blocks=self.user_blocks or blocks,
-            item_blocks=self.item_blocks or blocks,
-        )
-
 
 EXPLICIT = AlsSettings()
 IMPLICIT = AlsSettings(implicit=True)
@@ -51,7 +43,6 @@ def train(ratings: DataFrame, settings: AlsSettings) -> ALSModel:
     """Fit ALS on (user INT, item INT, rating DOUBLE).  Empty input raises an error."""
     require_columns(ratings, "user", "item", "rating")
     checkpoint_root(ratings.sparkSession)  # long lineages are cut in the shared folder
-    settings = settings.resolved(default_parallelism(ratings.sparkSession))
     als = ALS(
         rank=settings.rank,
         maxIter=settings.iterations,
@@ -97,11 +88,10 @@ def item_factors(model: ALSModel) -> DataFrame:
 
 
 def save_model(model: ALSModel, path: str, settings: AlsSettings | None = None) -> None:
-    """Store factors and metadata; the settings (block counts resolved) go beside them as JSON text."""
+    """Store factors and metadata; the settings go beside them as JSON text."""
     model.write().overwrite().save(path)
     if settings is not None:
         spark = model.userFactors.sparkSession
-        settings = settings.resolved(default_parallelism(spark))
         spark.createDataFrame([(settings.to_json(),)], "settings string").coalesce(1).write.mode(
             "overwrite"
         ).text(path.rstrip("/") + "_settings")

@@ -55,5 +55,5 @@ def export_ratings_csv_sorted(spark: SparkSession, data_dir: str, out_dir: str |
         columns=["userIntId", "busninessIntId", "stars"],
     )
     back = exports.read_csv(spark, f"{out}/ratings", "userIntId int, busninessIntId int, stars double")
-    numbered = assign_dense_ids(back, ["userIntId", "busninessIntId", "stars"], "pos")
-    return numbered.select(F.col("pos").cast("bigint"), "userIntId", "busninessIntId", "stars")
+    numbered = assign_dense_ids(back, ["userIntId", "busninessIntId", "stars"], "pos", id_type="bigint")
+    return numbered.select("pos", "userIntId", "busninessIntId", "stars")

@@ -100,20 +100,18 @@ def append_review_batch(
 
     Each ingest day is one partition of the target, written with dynamic partition
     overwrite, so a rerun (after a failure or not) replaces that day's partition with
-    the same rows.  A ledger of appended days is kept beside the table.  ``day=None``
-    appends every day of the log in one job.  Returns the target table.
+    the same rows.  ``day=None`` appends every day of the log in one job.  Returns the target table.
     """
     common.start(spark)
     target = target or common.output_dir(spark, "append_review_batch", None) + "/reviews"
     log = read_table(spark, data_dir, "review_docs")
-    batch = log.withColumn("ingest_day", F.to_date(F.col("ingested_at")))
+    batch = log.withColumn("ingest_day", F.date_from_unix_date(F.floor(F.unix_micros("ingested_at") / 86_400_000_000).cast("int")))
     if day is not None:
-        batch = batch.filter(F.col("ingest_day") == F.lit(str(day)).cast("date"))
+        start = dt.datetime.fromisoformat(str(day)[:10]).replace(tzinfo=dt.timezone.utc)
+        batch = batch.filter((F.col("ingested_at") >= F.lit(start)) & (F.col("ingested_at") < F.lit(start + dt.timedelta(days=1))))
     batch = collapse_copies_pair(batch.select(*APPEND_COLUMNS, "ingest_day"))
     overwrite_partitions(cluster_by_day(batch, rows_per_file), target, ["ingest_day"])
-    days = batch.select("ingest_day").distinct().withColumn("appended_at", F.current_timestamp())
-    days.write.mode("append").parquet(target.rstrip("/") + "_ledger")
-    return spark.read.parquet(target).select(*APPEND_COLUMNS)
+    return spark.read.schema(batch.schema).parquet(target).select(*APPEND_COLUMNS)
 
 
 def cluster_by_day(batch: DataFrame, rows_per_file: int) -> DataFrame:

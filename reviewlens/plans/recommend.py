@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from reviewlens.operators import model as als
 from reviewlens.operators import recommend as rec
+from reviewlens.operators import scoring
 from reviewlens.operators.keys import assign_dense_ids
 from reviewlens.plans import common
 from reviewlens.plans import reference_sql as sql
@@ -19,16 +20,23 @@ from reviewlens.sources.tables import load_if_empty
 TOP_K = 10
 
 
+def _stored_ratings(spark: SparkSession, data_dir: str, job: str, out_dir: str | None = None) -> DataFrame:
+    """R, parsed once and written for the steps that read it."""
+    path = f"{common.output_dir(spark, job, out_dir)}/ratings"
+    common.ratings(spark, data_dir).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def candidates_unseen(spark: SparkSession, data_dir: str) -> DataFrame:
     """(user, item): every item of R the user has not rated."""
     common.start(spark)
-    return rec.candidates_unseen(common.ratings(spark, data_dir))
+    return rec.candidates_unseen(_stored_ratings(spark, data_dir, "candidates_unseen"))
 
 
 def candidates_rated_by_others(spark: SparkSession, data_dir: str) -> DataFrame:
     """(user, item): every item of R rated by some other user, rated or not by the user."""
     common.start(spark)
-    return rec.candidates_rated_by_others(common.ratings(spark, data_dir))
+    return rec.candidates_rated_by_others(_stored_ratings(spark, data_dir, "candidates_rated_by_others"))
 
 
 def _implicit_factors(ratings: DataFrame):
@@ -85,6 +93,41 @@ def recommend_for_user(
     return rec.recommend_for_user(int(user), ratings, users, items, common.labels(spark, data_dir), TOP_K)
 
 
+def recommend_for_users(
+    spark: SparkSession, data_dir: str, users: list[int] | None = None, out_dir: str | None = None
+) -> DataFrame:
+    """(user, rank, item, score, name) for a list of users (default: all who rated the most-rated item).
+
+    The model is trained on all of R, so the rows equal these users' rows of recommend_all.
+    """
+    common.start(spark)
+    ratings = _stored_ratings(spark, data_dir, "recommend_for_users", out_dir)
+    if users is None:
+        most_rated = ratings.groupBy("item").count().orderBy(F.desc("count"), "item").limit(1)
+        chosen = ratings.join(F.broadcast(most_rated), "item", "left_semi").select("user")
+    else:
+        chosen = spark.createDataFrame([(int(u),) for u in users], "user int")
+    user_factors, item_factors = _implicit_factors(ratings)
+    top = rec.top_k_for_users(chosen, ratings, user_factors, item_factors, TOP_K)
+    return rec.attach_labels(top, common.labels(spark, data_dir)).select("user", "rank", "item", "score", "name")
+
+
+def recommend_all_explicit(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """(user, rank, item, score, name, mse): ten named unseen items per user with the highest predicted stars.
+
+    ``mse`` is the model's error over all ratings, the same in every row.  The model is saved.
+    """
+    common.start(spark)
+    out = common.output_dir(spark, "recommend_all_explicit", out_dir)
+    ratings = _stored_ratings(spark, data_dir, "recommend_all_explicit", out)
+    fitted = als.train_explicit(ratings)
+    als.save_model(fitted, f"{out}/model", als.EXPLICIT)
+    users, items = als.user_factors(fitted), als.item_factors(fitted)
+    top = rec.attach_labels(rec.top_k_per_user(ratings, users, items, TOP_K), common.labels(spark, data_dir))
+    error = scoring.mse(scoring.score_pairs(users, items, ratings)).first()["mse"]
+    return top.select("user", "rank", "item", "score", "name", F.lit(error).alias("mse"))
+
+
 def recommend_businesses_from_reviews(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """(user_id, rank, business_id, score, name): ten unreviewed businesses per reviewing user.
 
@@ -113,7 +156,7 @@ def recommend_businesses_from_reviews(spark: SparkSession, data_dir: str, out_di
     fitted = als.train_implicit(ratings)
     als.save_model(fitted, f"{out}/model", als.IMPLICIT)
     # A review without stars is no rating, but its business is still not recommended to its author.
-    reviewed = usable.filter(F.col("user").isNotNull() & F.col("item").isNotNull()).select("user", "item")
+    reviewed = usable.filter(F.col("user").isNotNull() & F.col("item").isNotNull()).select("user", "item").distinct()
     top = rec.top_k_per_user(ratings, als.user_factors(fitted), als.item_factors(fitted), TOP_K, exclude=reviewed)
     named = (
         top.join(user_ids.select(F.col("user_int_id").alias("user"), "user_id"), "user")
@@ -164,7 +207,7 @@ def reviews_to_report_end_to_end(spark: SparkSession, data_dir: str, out_dir: st
     ratings = spark.read.parquet(f"{out}/ratings")
     users, items = _implicit_factors(ratings)
     labels = business_ids.select(F.col("business_int_id").alias("item"), "name")
-    reviewed = usable.filter(F.col("user").isNotNull() & F.col("item").isNotNull()).select("user", "item")
+    reviewed = usable.filter(F.col("user").isNotNull() & F.col("item").isNotNull()).select("user", "item").distinct()
     recs = rec.recommend_all(ratings, users, items, labels, TOP_K, exclude=reviewed)
     recs.write.mode("overwrite").parquet(f"{out}/recommendations")
     stored = spark.read.parquet(f"{out}/recommendations")

@@ -103,15 +103,15 @@ def distinct_review_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return reviews.groupBy("user_id", "business_id").agg(F.count(F.lit(1)).alias("n_reviews"))
 
 
-def approx_distinct_reviewers_per_business(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
-    """(business_id, approx_users): HyperLogLog++ estimate of distinct reviewers per business.
+def approx_distinct_reviewers_per_business(spark: SparkSession, data_dir: str, log2_registers: int = 14) -> DataFrame:
+    """(business_id, approx_users): HyperLogLog estimate of distinct reviewers per business.
 
-    The sketch is a fixed-size partial aggregate, so the hot business costs no more
-    shuffle than any other.
+    The sketch is a partial aggregate that grows with its business's reviewers up to a
+    fixed size, so neither the hot business nor the many quiet ones cost much shuffle.
     """
     common.start(spark)
     df = read_table(spark, data_dir, "review_docs").filter(F.col("business_id").isNotNull())
-    return df.groupBy("business_id").agg(F.approx_count_distinct("user_id", rsd).alias("approx_users"))
+    return df.groupBy("business_id").agg(F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("user_id", log2_registers)), F.lit(0)).alias("approx_users"))
 
 
 def approx_distinct_users(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:

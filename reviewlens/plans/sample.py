@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlens.operators.documents import delete_where, not_in
+from reviewlens.functions.text import fold_city
+from reviewlens.operators.documents import delete_where, latest_version, not_in
 from reviewlens.plans import common
 from reviewlens.plans import reference_sql as sql
 from reviewlens.plans.reference_sql import with_
@@ -34,6 +35,32 @@ def sample_related(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return sample.select("review_id", "user_id", "business_id", "stars")
 
 
+def sample_for_city(spark: SparkSession, data_dir: str, city: str = "Toronto", out_dir: str | None = None) -> DataFrame:
+    """(kind, id, user_id, business_id, stars): a city's businesses, their current reviews and these reviews' authors.
+
+    The whole documents are written as three tables under ``out_dir``.
+    """
+    common.start(spark)
+    out = common.output_dir(spark, "sample_for_city", out_dir)
+
+    def written(df: DataFrame, name: str) -> DataFrame:
+        df.write.mode("overwrite").parquet(f"{out}/{name}")
+        return spark.read.parquet(f"{out}/{name}")
+
+    businesses = written(common.businesses(spark, data_dir).filter(fold_city(F.col("city")) == fold_city(F.lit(city))), "businesses")
+    # Only reviews that named one of these businesses in some version are compared in full.
+    log, keys = read_table(spark, data_dir, "review_docs"), businesses.select("business_id")
+    ever = log.join(log.join(keys, "business_id", "left_semi").select("review_id"), "review_id", "left_semi")
+    reviews = written(latest_version(ever, "review_id", "ingested_at").join(keys, "business_id", "left_semi"), "reviews")
+    users = written(common.sample_users(spark, data_dir, reviews), "users")
+    none = [F.lit(None).cast(kind).alias(name) for name, kind in (("user_id", "string"), ("business_id", "string"), ("stars", "double"))]
+    return (
+        businesses.select(F.lit("business").alias("kind"), F.col("business_id").alias("id"), *none)
+        .unionByName(reviews.select(F.lit("review").alias("kind"), F.col("review_id").alias("id"), "user_id", "business_id", "stars"))
+        .unionByName(users.select(F.lit("user").alias("kind"), F.col("user_id").alias("id"), *none))
+    )
+
+
 def sample_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """(user_id, name, fans, n_sample_reviews) for the authors of sample reviews."""
     common.start(spark)
@@ -131,7 +158,10 @@ def review_of_user_for_business(
             return reviews.select("review_id", "user_id", "business_id", "stars", "date").limit(0)
         user_id, business_id = pick["user_id"], pick["business_id"]
     cond = (F.col("user_id") == F.lit(user_id)) & (F.col("business_id") == F.lit(business_id))
-    return reviews.filter(cond).select("review_id", "user_id", "business_id", "stars", "date")
+    # Only reviews that had the pair in some version can have it in their latest one.
+    log = read_table(spark, data_dir, "review_docs").select(*common.REVIEW_KEYS)
+    ever = log.join(log.filter(cond).select("review_id"), "review_id", "left_semi")
+    return latest_version(ever, "review_id", "ingested_at").filter(cond).select("review_id", "user_id", "business_id", "stars", "date")
 
 
 def reviews_excluding_businesses(

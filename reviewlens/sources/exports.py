@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # CSV dialect used for every export and read-back: double quotes, a doubled quote inside
@@ -45,10 +45,24 @@ def read_json_arrays(spark, path: str, schema) -> DataFrame:
     return text.select(F.explode(parsed).alias("o")).select("o.*")
 
 
-def export_csv(df: DataFrame, path: str, header: bool = True, columns: Sequence[str] | None = None) -> None:
-    """Write CSV with a header line per file; quotes only where a value needs them."""
-    out = df.select(*columns) if columns else df
-    out.write.mode("overwrite").options(**CSV_OPTIONS).option("header", str(header).lower()).csv(path)
+def csv_field(value: Column) -> Column:
+    """A value as a CSV field: quoted if it is empty, holds a comma, a quote or a line break,
+    or begins or ends with white space.  A null is an empty field."""
+    text = value.cast("string")
+    quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+    return F.when(text.rlike(r'[,"\r\n]|\A\s|\s\z|\A\z'), quoted).otherwise(F.coalesce(text, F.lit("")))
+
+
+def export_csv(df: DataFrame, path: str) -> None:
+    """Write CSV with a header line per file.
+
+    The lines are made here because Spark's CSV writer leaves edge spaces unquoted.  The header
+    goes in front of the first row that a task writes.
+    """
+    header = ",".join(df.columns) + "\n"
+    first_in_task = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)) == 0
+    line = F.concat_ws(",", *[csv_field(F.col(c)) for c in df.columns])
+    df.select(F.concat(F.when(first_in_task, F.lit(header)).otherwise(""), line).alias("value")).write.mode("overwrite").text(path)
 
 
 def export_csv_sorted(df: DataFrame, path: str, by: Sequence[str], columns: Sequence[str] | None = None) -> None:

@@ -20,11 +20,12 @@ from reviewlens.functions.text import is_blank
 INT_MAX = 2147483647
 
 # "user,item,rating[,anything]": digits, digits, decimal number; no spaces anywhere in the three fields.
-RATING_LINE = r"^([0-9]+),([0-9]+),([0-9]+(?:\.[0-9]+)?)(?:,.*)?$"
+RATING_LINE = r"\A([0-9]+),([0-9]+),([0-9]+(?:\.[0-9]+)?)(?:,(?s:.*))?\z"
 
 # "item,name[,anything]" as one CSV record: the first field is digits (optionally quoted),
 # the second either a quoted field with "" for a quote, or an unquoted field without quotes or commas.
-LABEL_LINE = r'^(?:([0-9]+)|"([0-9]+)"),(?:"((?:[^"]|"")*)"|([^,"]*))(?:,.*)?$'
+# Possessive repeats need no stack, however long the name.
+LABEL_LINE = r'\A(?:([0-9]+)|"([0-9]+)"),(?:"([^"]*+(?:""[^"]*+)*+)"|([^,"]*+))(?:,(?s:.*))?\z'
 
 
 @dataclass
@@ -139,7 +140,12 @@ def parse_json_documents(
     as a map of JSON text (strings unquoted), null when there are none.
     """
     declared = [n for n, _ in fields]
-    doc = F.try_parse_json(F.col("line"))
+    # The parser stops behind the first value; within brackets and within braces, text behind it is an error.
+    line = F.col("line")
+    alone = F.try_parse_json(F.concat(F.lit("["), line, F.lit("]"))).isNotNull() & F.try_parse_json(
+        F.concat(F.lit('{"line":'), line, F.lit("}"))
+    ).isNotNull()
+    doc = F.when(alone, F.try_parse_json(line))
     staged = lines.filter(F.col("line").isNotNull() & ~is_blank(F.col("line"))).select(
         "seq", "line", doc.alias("_doc")
     )

@@ -39,14 +39,17 @@ def touch(spark: SparkSession, path: str) -> None:
     fs.create(p, True).close()
 
 
-def has_rows(spark: SparkSession, path: str, fmt: str = "parquet") -> bool:
+def has_rows(spark: SparkSession, path: str, fmt: str = "parquet", schema=None) -> bool:
     """True when the table at ``path`` exists and holds at least one row.
 
+    With a ``schema``, a folder without part files reads as an empty table.
+
     An existing empty table counts as empty: existence alone says nothing about rows.
     """
     if not path_exists(spark, path):
         return False
-    return not spark.read.format(fmt).load(path).isEmpty()
+    reader = spark.read.format(fmt)
+    return not (reader.schema(schema) if schema else reader).load(path).isEmpty()
 
 
 def load_if_empty(df: DataFrame, path: str, fmt: str = "parquet") -> tuple[bool, int]:
@@ -57,10 +60,10 @@ def load_if_empty(df: DataFrame, path: str, fmt: str = "parquet") -> tuple[bool,
     """
     spark = df.sparkSession
     loaded = False
-    if not has_rows(spark, path, fmt):
+    if not has_rows(spark, path, fmt, df.schema):
         df.write.mode("overwrite").format(fmt).save(path)
         loaded = True
-    count = spark.read.format(fmt).load(path).count()
+    count = spark.read.format(fmt).schema(df.schema).load(path).count()
     return loaded, count
 
 

@@ -4,40 +4,43 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from reviewlens import schemas
 from reviewlens.plans import common
 from reviewlens.sources import lines
-from reviewlens.sources.tables import has_rows, overwrite_partitions, table_path
-from reviewlens.streaming.upsert import BUCKET, KeyedUpsert, bucket_of, stream_source
+from reviewlens.sources.tables import path_exists, table_path
+from reviewlens.streaming.upsert import BATCH, BatchLog, stream_source
 
 SEQ = "feed_seq"  # seq of the line a stored document came from; stored documents start below any line
 
 
+def business_log(target: str) -> BatchLog:
+    return BatchLog(target, "business_id", SEQ, T.StructType([*schemas.BUSINESS.fields, T.StructField(SEQ, T.LongType())]))
+
+
 class FeedSink:
-    """foreachBatch handler: quarantine bad lines, upsert valid documents by business_id.
+    """foreachBatch handler: quarantine bad lines, log valid documents by business_id.
 
     A line never overrides a line with a higher seq, whatever order batches arrive in.
-    Quarantine rows of a batch go to their own partition, rewritten on replay.
+    Quarantine rows of a batch go to their own folder, rewritten on replay.
     """
 
-    def __init__(self, target: str, quarantine: str, buckets: int = 16):
-        self.businesses = KeyedUpsert(target, "business_id", SEQ, buckets)
+    def __init__(self, target: str, quarantine: str):
+        self.businesses = business_log(target)
         self.quarantine = quarantine
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         parsed = lines.parse_business_lines(batch)
-        overwrite_partitions(parsed.quarantine.withColumn("batch_id", F.lit(batch_id)), self.quarantine, ["batch_id"])
-        docs = parsed.rows.withColumnRenamed("seq", SEQ).select(*schemas.BUSINESS_COLUMNS, SEQ)
-        self.businesses.apply(docs)
+        parsed.quarantine.write.mode("overwrite").parquet(f"{self.quarantine}/{BATCH}={batch_id}")
+        self.businesses.write(parsed.rows.withColumnRenamed("seq", SEQ), batch_id)
 
 
-def seed_business_table(spark: SparkSession, data_dir: str, target: str, buckets: int = 16) -> None:
-    """Write the stored business documents (repeats collapsed) as the stream's starting table, once."""
-    if has_rows(spark, target):
-        return
-    stored = common.businesses(spark, data_dir).select(*schemas.BUSINESS_COLUMNS).withColumn(SEQ, F.lit(-1).cast("bigint"))
-    overwrite_partitions(stored.withColumn(BUCKET, bucket_of("business_id", buckets)), target, [BUCKET])
+def seed_business_table(spark: SparkSession, data_dir: str, target: str) -> None:
+    """Write the stored business documents (repeats collapsed) as the log's first batch, once."""
+    if not path_exists(spark, f"{target}/{BATCH}=-1/_SUCCESS"):
+        stored = common.businesses(spark, data_dir).select(*schemas.BUSINESS_COLUMNS)
+        business_log(target).write(stored.withColumn(SEQ, F.lit(-1).cast("bigint")), -1)
 
 
 def run_feed_stream(
@@ -68,4 +71,4 @@ def stream_merge_business_feed(spark: SparkSession, data_dir: str, out_dir: str
         spark, data_dir, table_path(data_dir, "business_feed"), f"{out}/businesses", f"{out}/quarantine",
         f"{out}/progress",
     ).awaitTermination()
-    return spark.read.parquet(f"{out}/businesses").select(*schemas.BUSINESS_COLUMNS)
+    return business_log(f"{out}/businesses").read(spark).select(*schemas.BUSINESS_COLUMNS)

@@ -9,96 +9,26 @@ from reviewlens import schemas
 from reviewlens.plans import common
 from reviewlens.plans import reference_sql as sql
 from reviewlens.plans.reference_sql import with_
-from reviewlens.sources.tables import overwrite_partitions, path_exists, table_path, touch
-from reviewlens.streaming.upsert import KeyedUpsert, stream_source
+from reviewlens.sources.tables import table_path
+from reviewlens.streaming.upsert import BatchLog, stream_source
 
-STATS_COLUMNS = ["business_id", "n_reviews", "n_rated", "avg_stars"]
 
+def review_log(target: str) -> BatchLog:
+    return BatchLog(target, "review_id", "ingested_at", schemas.REVIEW)
 
-class ReviewSink:
-    """foreachBatch handler: upsert reviews by review_id and log per-business figure changes.
 
-    For every review a batch changes, the figures of its old version's business lose one
-    review (and its stars) and the new version's business gains one.  These deltas are
-    computed against the table as it was before the batch, written to the batch's own
-    partition of a delta log and marked done *before* the reviews are upserted.  A replay
-    of the batch finds the marker and does not recompute them (against the already
-    upserted table they would be empty), then repeats the idempotent upsert.  Work per
-    batch is proportional to the batch, never to the whole table.
-    """
-
-    def __init__(self, target: str, stats_target: str | None = None, buckets: int = 16):
-        self.reviews = KeyedUpsert(target, "review_id", "ingested_at", buckets)
-        self.stats_target = stats_target
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        merged, before, newest = self.reviews.merge(batch)
-        if self.stats_target is not None:
-            marker = f"{self.stats_target}/_done/batch={batch_id}"
-            if not path_exists(spark, marker):
-                deltas = figure_deltas(newest, before).withColumn("batch_id", F.lit(batch_id))
-                overwrite_partitions(deltas, f"{self.stats_target}/deltas", ["batch_id"])
-                touch(spark, marker)
-        self.reviews.write(merged)
-
-
-def figure_deltas(newest: DataFrame, before: DataFrame | None) -> DataFrame:
-    """(business_id, d_reviews, d_rated, d_stars): changes to the figures caused by one batch."""
-    new = newest.select(
-        "review_id", F.col("business_id").alias("new_b"), F.col("stars").alias("new_s"),
-        F.col("ingested_at").alias("new_t"),
-    )
-    if before is None:
-        joined = new.select("*", F.lit(None).cast("string").alias("old_b"), F.lit(None).cast("double").alias("old_s"),
-                            F.lit(None).cast("timestamp").alias("old_t"))
-    else:
-        old = before.select(
-            "review_id", F.col("business_id").alias("old_b"), F.col("stars").alias("old_s"),
-            F.col("ingested_at").alias("old_t"),
-        )
-        joined = new.join(old, "review_id", "left")
-    changed = joined.filter(F.col("old_t").isNull() | (F.col("new_t") > F.col("old_t")))
-    added = changed.select(
-        F.col("new_b").alias("business_id"), F.lit(1).alias("d_reviews"),
-        F.col("new_s").isNotNull().cast("int").alias("d_rated"), F.coalesce(F.col("new_s"), F.lit(0.0)).alias("d_stars"),
-    )
-    removed = changed.filter(F.col("old_t").isNotNull()).select(
-        F.col("old_b").alias("business_id"), F.lit(-1).alias("d_reviews"),
-        (-F.col("old_s").isNotNull().cast("int")).alias("d_rated"), (-F.coalesce(F.col("old_s"), F.lit(0.0))).alias("d_stars"),
-    )
-    return (
-        added.unionByName(removed)
-        .filter(F.col("business_id").isNotNull())
-        .groupBy("business_id")
-        .agg(F.sum("d_reviews").alias("d_reviews"), F.sum("d_rated").alias("d_rated"), F.sum("d_stars").alias("d_stars"))
-    )
-
-
-def read_figures(spark: SparkSession, stats_target: str) -> DataFrame:
-    """(business_id, n_reviews, n_rated, avg_stars) from the delta log; businesses left with no review drop out."""
-    log = spark.read.parquet(f"{stats_target}/deltas")
-    totals = log.groupBy("business_id").agg(
-        F.sum("d_reviews").alias("n_reviews"), F.sum("d_rated").alias("n_rated"), F.sum("d_stars").alias("_stars")
-    )
-    return totals.filter(F.col("n_reviews") > 0).select(
-        "business_id", "n_reviews", "n_rated",
-        F.when(F.col("n_rated") > 0, F.col("_stars") / F.col("n_rated")).alias("avg_stars"),
+def business_figures(reviews: DataFrame) -> DataFrame:
+    """(business_id, n_reviews, n_rated, avg_stars) over current reviews."""
+    return reviews.filter(F.col("business_id").isNotNull()).groupBy("business_id").agg(
+        F.count(F.lit(1)).alias("n_reviews"), F.count("stars").alias("n_rated"), F.avg("stars").alias("avg_stars")
     )
 
 
-def compact_figures(spark: SparkSession, stats_target: str, out: str) -> DataFrame:
-    """Write the current figures as one table (for readers that should not fold the log themselves)."""
-    read_figures(spark, stats_target).write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
-
-
 def run_review_stream(
     spark: SparkSession,
     source: str,
     target: str,
     progress: str,
-    stats_target: str | None = None,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ):
@@ -109,7 +39,7 @@ def run_review_stream(
     """
     common.start(spark)
     stream = stream_source(spark, source, schemas.REVIEW, max_files_per_trigger)
-    writer = stream.writeStream.foreachBatch(ReviewSink(target, stats_target)).option("checkpointLocation", progress)
+    writer = stream.writeStream.foreachBatch(review_log(target).write).option("checkpointLocation", progress)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
 
@@ -118,16 +48,15 @@ def stream_ingest_reviews(spark: SparkSession, data_dir: str, out_dir: str | Non
     """Review table keyed by review_id after streaming the whole review log (latest version wins)."""
     out = common.output_dir(spark, "stream_ingest_reviews", out_dir)
     run_review_stream(spark, table_path(data_dir, "review_docs"), f"{out}/reviews", f"{out}/progress").awaitTermination()
-    return spark.read.parquet(f"{out}/reviews").select(*schemas.REVIEW_COLUMNS)
+    return review_log(f"{out}/reviews").read(spark).select(*schemas.REVIEW_COLUMNS)
 
 
 def stream_business_review_stats(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """(business_id, n_reviews, n_rated, avg_stars) over current reviews, maintained by the stream."""
     out = common.output_dir(spark, "stream_business_review_stats", out_dir)
-    run_review_stream(
-        spark, table_path(data_dir, "review_docs"), f"{out}/reviews", f"{out}/progress", stats_target=f"{out}/stats"
-    ).awaitTermination()
-    return compact_figures(spark, f"{out}/stats", f"{out}/figures").select(*STATS_COLUMNS)
+    run_review_stream(spark, table_path(data_dir, "review_docs"), f"{out}/reviews", f"{out}/progress").awaitTermination()
+    business_figures(review_log(f"{out}/reviews").read(spark)).write.mode("overwrite").parquet(f"{out}/figures")
+    return spark.read.parquet(f"{out}/figures")
 
 
 # Reference query (DuckDB) for the figures the stream maintains.

@@ -1,30 +1,21 @@
-"""Keyed upserts into a bucketed Parquet table from micro-batches.
+"""Keyed upserts from micro-batches as a log of batches.
 
-The target is partitioned into ``buckets`` by a hash of the key.  A micro-batch touches
-only the buckets of its keys: those buckets are read, merged with the batch (the row
-with the greatest version wins, ties keep the stored row's content, which is identical)
-and written back with dynamic partition overwrite.  Applying the same batch twice gives
-the same table, so a micro-batch that is replayed after a failure changes nothing twice.
-The merged rows are checkpointed to the shared folder before the write, so the write
-never reads the partitions it replaces.
-
-Without a transactional table format the partition swap is not atomic on object
-stores; a single writer per target is assumed.
+Each micro-batch writes its newest row per key to a folder of its own and touches nothing else,
+so its work follows its own size.  Readers take the row with the greatest version per key.  A
+batch that is replayed after a failure replaces its own folder with the same rows; a stop at any
+point of a write loses only rows that the replay brings back.  ``compact`` writes the current
+rows to a new folder when the log has grown long.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from reviewlens.operators.documents import latest_version
-from reviewlens.sources.tables import has_rows, is_directory, overwrite_partitions
-
-BUCKET = "bucket"
-
+from reviewlens.sources.tables import is_directory, path_exists
 
-def bucket_of(key: str, buckets: int):
-    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
+BATCH = "batch_id"
 
 
 def stream_source(spark: SparkSession, table: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -39,40 +30,27 @@ def stream_source(spark: SparkSession, table: str, schema, max_files_per_trigger
     return reader.option("pathGlobFilter", name).parquet(folder)
 
 
-class KeyedUpsert:
-    """Merge batches into ``target`` by ``key``, keeping the row with the greatest ``version``."""
+class BatchLog:
+    """A table kept as batches under ``target``: per ``key`` the row with the greatest ``version`` counts."""
 
-    def __init__(self, target: str, key: str, version: str, buckets: int = 16):
-        self.target = target
+    def __init__(self, target: str, key: str, version: str, schema: T.StructType):
+        self.target = target.rstrip("/")
         self.key = key
         self.version = version
-        self.buckets = buckets
-
-    def existing(self, spark: SparkSession, bucket_ids: list[int]) -> DataFrame | None:
-        if not has_rows(spark, self.target):
-            return None
-        return spark.read.parquet(self.target).filter(F.col(BUCKET).isin(bucket_ids))
-
-    def merge(self, batch: DataFrame) -> tuple[DataFrame, DataFrame | None, DataFrame]:
-        """Return (merged rows of the touched buckets, their stored rows before the merge, the batch's newest rows)."""
-        spark = batch.sparkSession
-        newest = latest_version(batch, self.key, self.version).withColumn(BUCKET, bucket_of(self.key, self.buckets))
-        newest = newest.checkpoint(eager=True)
-        touched = [r[BUCKET] for r in newest.select(BUCKET).distinct().collect()]
-        before = self.existing(spark, touched)
-        if before is None:
-            return newest, None, newest
-        before = before.checkpoint(eager=True)
-        merged = latest_version(before.unionByName(newest.select(*before.columns)), self.key, self.version)
-        return merged.checkpoint(eager=True), before, newest
-
-    def write(self, merged: DataFrame) -> None:
-        overwrite_partitions(merged, self.target, [BUCKET])
+        self.schema = schema
 
-    def apply(self, batch: DataFrame) -> DataFrame | None:
-        merged, before, _ = self.merge(batch)
-        self.write(merged)
-        return before
+    def write(self, batch: DataFrame, batch_id: int) -> None:
+        newest = latest_version(batch.select(*self.schema.names), self.key, self.version)
+        newest.write.mode("overwrite").parquet(f"{self.target}/{BATCH}={batch_id}")
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(self.target).drop(BUCKET)
+        if not path_exists(spark, self.target):
+            return spark.createDataFrame([], self.schema)
+        log = spark.read.schema(self.schema).option("basePath", self.target).parquet(self.target)
+        return latest_version(log.select(*self.schema.names), self.key, self.version)
+
+    def compact(self, spark: SparkSession, target: str) -> "BatchLog":
+        """The current rows as the first batch of a new log at ``target``."""
+        log = BatchLog(target, self.key, self.version, self.schema)
+        self.read(spark).write.parquet(f"{log.target}/{BATCH}=-1")
+        return log

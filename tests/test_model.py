@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from reviewlens.operators import model as als
 from reviewlens.operators import recommend, scoring
 from reviewlens.plans import common
-from reviewlens.plans.training import als_holdout_evaluation, train_and_evaluate
+from reviewlens.plans.training import als_holdout_evaluation, train_and_evaluate, train_explicit, train_implicit
 
 
 @pytest.fixture(scope="module")
@@ -97,3 +97,13 @@ def test_blocked_top_k_agrees_with_spark_recommender(spark, sf001):
             # Only near-ties at the cut may differ (single against double precision dot products).
             score = mine.get(item, other.get(item))
             assert abs(score - cut) < 1e-4
+
+
+def test_block_counts_do_not_follow_the_cluster():
+    assert (als.IMPLICIT.user_blocks, als.IMPLICIT.item_blocks) == (10, 10)
+
+
+def test_stored_models_are_the_operators_models(spark, sf001):
+    ratings = common.ratings(spark, sf001)
+    for job, train in ((train_explicit, als.train_explicit), (train_implicit, als.train_implicit)):
+        assert job(spark, sf001).count() == als.factor_rows(train(ratings)).count()

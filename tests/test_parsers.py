@@ -203,3 +203,31 @@ def _rfc_fields(line):
             return fields
         i += 1
     return fields
+
+
+def test_text_behind_a_json_object_is_malformed(spark):
+    # Made-up lines for the test.
+    good = '{"business_id": "a", "name": "}] x"}'
+    bad = [good + tail for tail in (" trailing", "}", "]", "{}", ",{}", ', "b": 1', "]}")]
+    frame = spark.createDataFrame([(0, good), (1, good + "  ")] + [(i + 2, b) for i, b in enumerate(bad)], "seq long, line string")
+    parsed = lines.parse_business_lines(frame)
+    assert {r["seq"] for r in parsed.rows.collect()} == {0, 1}
+    assert {r["reason"] for r in parsed.quarantine.collect()} == {"malformed JSON"}
+
+
+def test_long_names_and_line_ends(spark):
+    # Made-up lines for the test.
+    name = 'long ""quoted"", ' * 60_000
+    labels = spark.createDataFrame([(1, f'7,"{name}"')], "seq long, line string")
+    assert lines.parse_label_lines(labels).rows.first()["name"] == name.replace('""', '"')
+    ratings = spark.createDataFrame([(1, "1,2,3"), (2, "1,2,3\r"), (3, "1,2,3\n"), (4, "1,2,3,x\ny")], "seq long, line string")
+    assert {r["seq"] for r in lines.parse_rating_lines(ratings).rows.collect()} == {1, 4}
+
+
+def test_city_key_ignores_separate_accent_marks(spark):
+    from pyspark.sql import functions as F
+
+    from reviewlens.functions.text import fold_city
+
+    frame = spark.createDataFrame([("Montre\u0301al ",), ("MONTR\u00c9AL",)], "city string")
+    assert {r[0] for r in frame.select(fold_city(F.col("city"))).collect()} == {"montreal"}

@@ -219,3 +219,19 @@ def test_messages_from_address_brute_force(spark, data_root, folder):
     }
     assert {tuple(r) for r in nested.messages_from_address(spark, d).collect()} == expected
     assert {tuple(r) for r in nested.messages_from_address(spark, d, address=target.upper()).collect()} == expected
+
+
+def test_listed_users_get_their_rows_of_all_recommendations(spark, sf001):
+    every = {(r["user"], r["rank"], r["item"]) for r in recommend.recommend_all(spark, sf001).collect()}
+    users = sorted({u for u, *_ in every})[:3]
+    listed = recommend.recommend_for_users(spark, sf001, [*users, users[0], -5]).collect()
+    assert {(r["user"], r["rank"], r["item"]) for r in listed} == {x for x in every if x[0] in users}
+
+
+def test_sample_for_any_city(spark, sf001):
+    from reviewlens.plans import sample
+
+    rows = sample.sample_for_city(spark, sf001, " montr\u00c9al").collect()
+    reviews = {r["review_id"] for r in sample.sample_related(spark, sf001).collect()}
+    assert {r["id"] for r in rows if r["kind"] == "review"} == reviews
+    assert len({(r["kind"], r["id"]) for r in rows}) == len(rows)

@@ -1,5 +1,7 @@
 """Streaming jobs: restart from saved progress gives the batch result, with nothing applied twice."""
 
+import datetime as dt
+import glob
 import os
 
 from pyspark.sql import functions as F
@@ -7,10 +9,10 @@ from pyspark.sql.window import Window
 
 from reviewlens import schemas
 from reviewlens.plans import common
-from reviewlens.plans.ingest import merge_business_feed
+from reviewlens.plans.ingest import append_review_batch, merge_business_feed
 from reviewlens.sources.tables import read_table
-from reviewlens.streaming.businesses import run_feed_stream
-from reviewlens.streaming.reviews import read_figures, run_review_stream
+from reviewlens.streaming.businesses import business_log, run_feed_stream, stream_merge_business_feed
+from reviewlens.streaming.reviews import business_figures, review_log, run_review_stream, stream_ingest_reviews
 from tests.helpers import rows
 
 
@@ -36,20 +38,20 @@ def test_review_stream_restart(spark, sf001, tmp_dir):
     staged = split_into_files(log, "ingested_at", os.path.join(tmp_dir, "staged"), 4)
     source = os.path.join(tmp_dir, "source")
     os.makedirs(source)
-    target, progress, stats = (os.path.join(tmp_dir, x) for x in ("reviews", "progress", "stats"))
+    target, progress = (os.path.join(tmp_dir, x) for x in ("reviews", "progress"))
     # First run sees half of the files, one file per micro-batch; then the stream stops.
     for n, path in enumerate(staged[:2]):
         arrive(path, source, n)
-    run_review_stream(spark, source, target, progress, stats, max_files_per_trigger=1).awaitTermination()
+    run_review_stream(spark, source, target, progress, max_files_per_trigger=1).awaitTermination()
     # The rest arrives; a restart from the same progress continues, and a replay changes nothing.
     for n, path in enumerate(staged[2:], start=2):
         arrive(path, source, n)
-    run_review_stream(spark, source, target, progress, stats, max_files_per_trigger=1).awaitTermination()
-    run_review_stream(spark, source, target, progress, stats).awaitTermination()
-    got = spark.read.parquet(target).select(*schemas.REVIEW_COLUMNS)
+    run_review_stream(spark, source, target, progress, max_files_per_trigger=1).awaitTermination()
+    run_review_stream(spark, source, target, progress).awaitTermination()
+    got = review_log(target).read(spark).select(*schemas.REVIEW_COLUMNS)
     expected = common.current_reviews(spark, sf001)
     assert rows(got.collect()) == rows(expected.collect())
-    figures = read_figures(spark, stats)
+    figures = business_figures(got)
     want = expected.filter(F.col("business_id").isNotNull()).groupBy("business_id").agg(
         F.count(F.lit(1)).alias("n_reviews"), F.count("stars").alias("n_rated"), F.avg("stars").alias("avg_stars")
     )
@@ -68,38 +70,41 @@ def test_feed_stream_equals_batch_merge(spark, sf001, tmp_dir):
     run_feed_stream(spark, sf001, source, target, quarantine, progress, max_files_per_trigger=1).awaitTermination()
     arrive(staged[1], source, 2)
     run_feed_stream(spark, sf001, source, target, quarantine, progress, max_files_per_trigger=1).awaitTermination()
-    got = spark.read.parquet(target).select(*schemas.BUSINESS_COLUMNS)
+    got = business_log(target).read(spark).select(*schemas.BUSINESS_COLUMNS)
     batch = merge_business_feed(spark, sf001, out_dir=os.path.join(tmp_dir, "batch"))
     assert rows(got.collect()) == rows(batch.collect())
 
 
-def test_review_sink_replays(spark, tmp_dir):
-    import datetime as dt
-
-    from reviewlens.streaming.reviews import ReviewSink, figure_deltas
-    from reviewlens.sources.tables import overwrite_partitions, touch
-
+def made_up_reviews(spark, rows):
+    """Made-up reviews for the tests: (review_id, business_id, stars, hour received)."""
     t0 = dt.datetime(2019, 1, 1)
-
-    def batch(rows):
-        full = [
-            (rid, "u", b, s, t0, "", 0, 0, 0, "review", t0 + dt.timedelta(hours=h)) for rid, b, s, h in rows
-        ]
-        return spark.createDataFrame(full, schemas.REVIEW)
-
-    # Made-up reviews for the test: a revision that moves a review to another business,
-    # a re-delivery, a review without stars and a review without business.
-    first = batch([("r1", "b1", 4.0, 1), ("r2", "b1", 2.0, 1), ("r3", "b2", None, 1), ("r4", None, 5.0, 1)])
-    second = batch([("r1", "b2", 5.0, 2), ("r2", "b1", 2.0, 1), ("r5", "b1", 3.0, 2)])
-    target, stats = os.path.join(tmp_dir, "reviews"), os.path.join(tmp_dir, "stats")
-    sink = ReviewSink(target, stats, buckets=4)
-    sink(first, 0)
-    sink(first, 0)  # a replay of a finished batch changes nothing
-    # A crash after batch 1 logged its deltas but before the upsert: the replay must not log them again.
-    merged, before, newest = sink.reviews.merge(second)
-    overwrite_partitions(figure_deltas(newest, before).withColumn("batch_id", F.lit(1)), f"{stats}/deltas", ["batch_id"])
-    touch(spark, f"{stats}/_done/batch=1")
-    sink(second, 1)
-    got = {r["business_id"]: (r["n_reviews"], r["n_rated"], r["avg_stars"]) for r in read_figures(spark, stats).collect()}
-    assert got == {"b1": (2, 2, 2.5), "b2": (2, 1, 5.0)}
-    assert spark.read.parquet(target).count() == 5
+    full = [(rid, "u", b, s, t0, "", 0, 0, 0, "review", t0 + dt.timedelta(hours=h)) for rid, b, s, h in rows]
+    return spark.createDataFrame(full, schemas.REVIEW)
+
+
+def test_a_batch_writes_only_its_own_rows_and_replays(spark, tmp_dir):
+    # A revision that moves a review to another business, a re-delivery, and reviews without stars or business.
+    first = made_up_reviews(spark, [("r1", "b1", 4.0, 1), ("r2", "b1", 2.0, 1), ("r3", "b2", None, 1), ("r4", None, 5.0, 1)])
+    second = made_up_reviews(spark, [("r1", "b2", 5.0, 2), ("r2", "b1", 2.0, 1), ("r5", "b1", 3.0, 2)])
+    log = review_log(os.path.join(tmp_dir, "reviews"))
+    log.write(first, 0)
+    before = {f: os.stat(f).st_mtime_ns for f in glob.glob(f"{log.target}/batch_id=0/*")}
+    # A stop in the middle of the second batch's write leaves no whole batch; the replay brings all of it.
+    os.makedirs(f"{log.target}/batch_id=1/_temporary")
+    assert log.read(spark).count() == 4
+    log.write(second, 1)
+    log.write(second, 1)
+    assert before == {f: os.stat(f).st_mtime_ns for f in glob.glob(f"{log.target}/batch_id=0/*")}
+    for state in (log, log.compact(spark, os.path.join(tmp_dir, "compacted"))):
+        got = {r["business_id"]: (r["n_reviews"], r["n_rated"], r["avg_stars"]) for r in business_figures(state.read(spark)).collect()}
+        assert got == {"b1": (2, 2, 2.5), "b2": (2, 1, 5.0)}
+        assert state.read(spark).count() == 5
+
+
+def test_streams_start_from_empty_tables(spark, sf001, tmp_dir):
+    for name in ("business_docs", "review_docs"):
+        read_table(spark, sf001, name).limit(0).coalesce(1).write.parquet(f"{tmp_dir}/{name}.parquet")
+    read_table(spark, sf001, "business_feed").write.parquet(f"{tmp_dir}/business_feed.parquet")
+    assert stream_merge_business_feed(spark, tmp_dir).count() == merge_business_feed(spark, tmp_dir).count() > 0
+    assert stream_ingest_reviews(spark, tmp_dir).count() == 0
+    assert append_review_batch(spark, tmp_dir).count() == 0
