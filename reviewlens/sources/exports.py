@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reviewlens.sources.tables import rename_parts
+
 # CSV dialect used for every export and read-back: double quotes, a doubled quote inside
 # quotes, no trimming of edge spaces, null as an empty field.
 CSV_OPTIONS = {
@@ -57,12 +59,13 @@ def export_csv(df: DataFrame, path: str) -> None:
     """Write CSV with a header line per file.
 
     The lines are made here because Spark's CSV writer leaves edge spaces unquoted.  The header
-    goes in front of the first row that a task writes.
+    goes in front of the first row that a task writes; an empty table has none.
     """
     header = ",".join(df.columns) + "\n"
     first_in_task = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)) == 0
     line = F.concat_ws(",", *[csv_field(F.col(c)) for c in df.columns])
     df.select(F.concat(F.when(first_in_task, F.lit(header)).otherwise(""), line).alias("value")).write.mode("overwrite").text(path)
+    rename_parts(df.sparkSession, path, ".txt", ".csv")
 
 
 def export_csv_sorted(df: DataFrame, path: str, by: Sequence[str], columns: Sequence[str] | None = None) -> None:

@@ -39,6 +39,15 @@ def touch(spark: SparkSession, path: str) -> None:
     fs.create(p, True).close()
 
 
+def rename_parts(spark: SparkSession, path: str, old: str, new: str) -> None:
+    """Give the part files of a table just written another ending."""
+    fs, folder = _fs(spark, path)
+    for status in fs.listStatus(folder):
+        name = status.getPath().getName()
+        if name.startswith("part-") and name.endswith(old):
+            fs.rename(status.getPath(), folder.suffix(f"/{name.removesuffix(old)}{new}"))
+
+
 def has_rows(spark: SparkSession, path: str, fmt: str = "parquet", schema=None) -> bool:
     """True when the table at ``path`` exists and holds at least one row.
 

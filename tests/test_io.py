@@ -67,8 +67,10 @@ def test_csv_round_trip_with_quotes(spark, tmp_dir):
     df = spark.createDataFrame(data, "businessIntId int, name string")
     path = os.path.join(tmp_dir, "labels")
     exports.export_csv(df, path)
-    text = "".join(r["value"] for r in spark.read.text(path, wholetext=True).collect())
-    assert '3,"  edge  "\n' in text and "4,1234\n" in text and "5,\n" in text and text.startswith("businessIntId,name\n")
+    files = [r["value"] for r in spark.read.text(path, wholetext=True).collect() if r["value"]]
+    text = "".join(files)
+    assert all(f.startswith("businessIntId,name\n") for f in files)
+    assert '3,"  edge  "\n' in text and "4,1234\n" in text and "5,\n" in text
     back = exports.read_csv(spark, path, "businessIntId int, name string")
     assert sorted(tuple(r) for r in back.collect()) == sorted(data, key=lambda r: r[0])
     text = "".join(open(f, encoding="utf-8").read() for f in sorted(glob.glob(os.path.join(path, "*.csv"))))
