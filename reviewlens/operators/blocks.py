@@ -19,6 +19,8 @@ import math
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -30,6 +32,7 @@ from reviewlens.config import default_parallelism, ship_package
 # copies of users and items; it is scored in slices of SLICE_SCORES.
 BLOCK_USERS = 2048
 BLOCK_ITEMS = 4096
+GRID_KEYS = 1024  # users, and items, of a cell that returns the keys of every pair
 RANKED_USERS = 131_072
 RANKED_ITEMS = 262_144
 SLICE_SCORES = 8_000_000
@@ -166,38 +169,22 @@ def _pairs_cell(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
 
 
 def _grid_cell(fill: float):
-    """Fill one cell of the grid by block positions: every (user, item) gets ``fill`` or its value."""
-
-    def run(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
-        users = left.loc[left["_kind"] == 0, "_ui"].to_numpy(dtype=np.int64)
-        items = right["_ii"].to_numpy(dtype=np.int64)
-        if len(users) == 0 or len(items) == 0:
-            return pd.DataFrame({"_ub": [], "_ib": [], "_ui": [], "_ii": [], "value": []})
-        grid = np.full((users.max() + 1, items.max() + 1), np.nan)
-        grid[np.ix_(users, items)] = fill
-        pairs = left[left["_kind"] == 1]
-        grid[pairs["_ui"].to_numpy(dtype=np.int64), pairs["_ii"].to_numpy(dtype=np.int64)] = pairs["value"].to_numpy(
-            dtype=np.float64
-        )
-        rows, cols = np.nonzero(~np.isnan(grid))
-        return pd.DataFrame({
-            "_ub": np.full(len(rows), left["_ub"].iloc[0], dtype=np.int32),
-            "_ib": np.full(len(rows), left["_ib"].iloc[0], dtype=np.int32),
-            "_ui": rows.astype(np.int32),
-            "_ii": cols.astype(np.int32),
-            "value": grid[rows, cols],
-        })
+    """Every (user, item) of one cell with ``fill`` or its value."""
+
+    def run(left: pa.Table, right: pa.Table) -> pa.Table:
+        is_user = pc.equal(left["_kind"], 0)
+        users, items = left.filter(is_user)["user"].combine_chunks(), right["item"].combine_chunks()
+        pairs = left.filter(pc.invert(is_user))
+        rows, cols = (pc.fill_null(pc.index_in(pairs[k], value_set=keys), -1).to_numpy() for k, keys in (("user", users), ("item", items)))
+        known = (rows >= 0) & (cols >= 0)
+        grid = np.full((len(users), len(items)), fill)
+        grid[rows[known], cols[known]] = pairs["value"].to_numpy()[known]
+        row, col = np.indices(grid.shape).reshape(2, -1)
+        return pa.table({"user": users.take(pa.array(row)), "item": items.take(pa.array(col)), "value": grid.ravel()})
 
     return run
 
 
-def _positions(keys: DataFrame, key: str, n_blocks: int, block: str, pos: str) -> DataFrame:
-    """(key, block, position of the key within its block): a window over one bounded block at a time."""
-    w = Window.partitionBy(block).orderBy(key)
-    with_block = keys.select(key).withColumn(block, block_of(F.col(key), n_blocks))
-    return with_block.withColumn(pos, (F.row_number().over(w) - 1).cast("int")).checkpoint(eager=True)
-
-
 def _counts(spark, users: DataFrame, items: DataFrame) -> tuple[int, int]:
     n_users = users.agg(F.count(F.lit(1))).first()[0]
     n_items = items.agg(F.count(F.lit(1))).first()[0]
@@ -264,24 +251,20 @@ def dense_grid(
     """One row per (user, item) of two key sets with ``values`` filled in, ``fill`` elsewhere.
 
     ``users``: (user); ``items``: (item); ``values``: (user, item, value) with at most one
-    row per pair.  Cells work on integer positions within their blocks, so only small
-    fixed-width columns cross into the pandas tasks; the keys are joined back afterwards.
+    row per pair.  A cell returns whole rows, keys included, so nothing is joined to the grid.
     """
     spark = users.sparkSession
     ship_package(spark)
-    bu, bi = blocks or choose_blocks(spark, *_counts(spark, users, items))
-    upos = _positions(users, "user", bu, "_ub", "_ui")
-    ipos = _positions(items, "item", bi, "_ib", "_ii")
-    cells = _replicate(upos.select("_ub", "_ui"), bi, "_ib").select(
-        "_ub", "_ib", F.lit(0).alias("_kind"), "_ui", F.lit(None).cast("int").alias("_ii"),
-        F.lit(None).cast("double").alias("value"),
+    bu, bi = blocks or choose_blocks(spark, *_counts(spark, users, items), GRID_KEYS, GRID_KEYS)
+    user_t, item_t = users.schema["user"].dataType, items.schema["item"].dataType
+    cells = _replicate(users.select(block_of(F.col("user"), bu).alias("_ub"), "user"), bi, "_ib").select(
+        "_ub", "_ib", F.lit(0).alias("_kind"), "user", F.lit(None).cast(item_t).alias("item"), F.lit(None).cast("double").alias("value")
     )
-    filled = values.join(upos, "user").join(ipos, "item").select(
-        "_ub", "_ib", F.lit(1).alias("_kind"), "_ui", "_ii", F.col("value").cast("double")
+    filled = values.select(
+        block_of(F.col("user"), bu).alias("_ub"), block_of(F.col("item"), bi).alias("_ib"),
+        F.lit(1).alias("_kind"), F.col("user").cast(user_t), F.col("item").cast(item_t), F.col("value").cast("double"),
     )
     left = cells.unionByName(filled)
-    right = _replicate(ipos.select("_ib", "_ii"), bu, "_ub").select("_ub", "_ib", "_ii")
-    grid = left.groupBy("_ub", "_ib").cogroup(right.groupBy("_ub", "_ib")).applyInPandas(
-        _grid_cell(fill), "_ub int, _ib int, _ui int, _ii int, value double"
-    )
-    return grid.join(upos, ["_ub", "_ui"]).join(ipos, ["_ib", "_ii"]).select("user", "item", "value")
+    right = _replicate(items.select(block_of(F.col("item"), bi).alias("_ib"), "item"), bu, "_ub")
+    schema = T.StructType([T.StructField("user", user_t), T.StructField("item", item_t), T.StructField("value", T.DoubleType())])
+    return left.groupBy("_ub", "_ib").cogroup(right.groupBy("_ub", "_ib")).applyInArrow(_grid_cell(fill), schema)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlens.functions.text import mailbox_address
@@ -67,6 +67,28 @@ def messages_from_address(spark: SparkSession, data_dir: str, address: str | Non
     return sent_from(messages, address)
 
 
+def message_pattern(body: Column) -> Column:
+    """A message's kind: the words of its first line, with '#' for every run of words that are not all a-z."""
+    words = F.filter(F.split(F.substring_index(body, "\n", 1), " "), lambda w: w != "")
+    plain = F.transform(words, lambda w: F.when(w.rlike(r"\A[a-z]+\z"), w).otherwise(F.lit("#")))
+    return F.regexp_replace(F.array_join(plain, " "), "#( #)+", "#")
+
+
+def message_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(host, pattern, n_messages, n_senders): how often each kind of message was sent from each host.
+
+    A message that was delivered twice counts once.  Its long body is compared by a digest.
+    """
+    common.start(spark)
+    messages = read_table(spark, data_dir, "messages")
+    sender = F.lower(mailbox_address(F.col("headers").getField("From")))
+    distinct = messages.select("headers", F.sha2("body", 256).alias("digest"), sender.alias("sender"), message_pattern(F.col("body")).alias("pattern")).distinct()
+    host = F.when(F.contains("sender", F.lit("@")), F.substring_index("sender", "@", -1))
+    return distinct.groupBy(host.alias("host"), "pattern").agg(
+        F.count(F.lit(1)).alias("n_messages"), F.count_distinct("sender").alias("n_senders")
+    )
+
+
 def unwound_pairs(pair_docs: DataFrame) -> DataFrame:
     """(doc_id, user_id, business_id): the product of both arrays of each pair document."""
     rows = unwind(pair_docs.select("doc_id", "users", "businesses"), "users", "businesses")
@@ -96,8 +118,8 @@ def seed_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def seed_pairs_grouped(seeds: DataFrame, n_groups: int) -> DataFrame:
-    """The grouped form for large inputs: (group, result) arrays, each sorted, by hash of user_id."""
-    group = F.pmod(F.xxhash64("user_id"), F.lit(n_groups))
+    """The grouped form for large inputs: (group, result) arrays, each sorted, by hash of the pair."""
+    group = F.pmod(F.xxhash64("user_id", "name"), F.lit(n_groups))
     record = F.struct("user_id", "name", "stars")
     return seeds.groupBy(group.alias("group")).agg(F.array_sort(F.collect_list(record)).alias("result"))
 
@@ -138,3 +160,19 @@ SEED_PAIRS_SQL = """
 SELECT DISTINCT u.e.user_id AS user_id, b.e.business_id AS name, '0' AS stars
 FROM pair_docs p, unnest(p.users) AS u(e), unnest(p.businesses) AS b(e)
 """
+
+MESSAGE_PATTERNS_SQL = """
+WITH sent AS (
+  SELECT DISTINCT headers, body, regexp_replace(headers['From'], '^\\s+|\\s+$', '', 'g') AS mailbox FROM messages
+)
+, parts AS (
+  SELECT lower(CASE WHEN regexp_matches(mailbox, '<[^<>]*>$') THEN regexp_extract(mailbox, '<([^<>]*)>$', 1) ELSE mailbox END) AS sender,
+         string_split(split_part(body, chr(10), 1), ' ') AS words
+  FROM sent
+)
+SELECT CASE WHEN contains(sender, '@') THEN string_split(sender, '@')[-1] END AS host,
+       regexp_replace(array_to_string([CASE WHEN regexp_full_match(w, '[a-z]+') THEN w ELSE '#' END FOR w IN words IF w <> ''], ' '),
+                      '#( #)+', '#', 'g') AS pattern,
+       count(*) AS n_messages, count(DISTINCT sender) AS n_senders
+FROM parts GROUP BY ALL
+"""

@@ -45,10 +45,6 @@ def business_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return numbered_businesses(spark, data_dir).select(F.col("business_int_id").alias("item"), "name")
 
 
-def _earliest(order_cols=("date", "review_id")):
-    return F.struct(*[F.col(c) for c in order_cols])
-
-
 def usable_reviews(reviews: DataFrame, user_ids: DataFrame, business_ids: DataFrame) -> DataFrame:
     """Current reviews with a reason column: null when usable, else why the review is dropped."""
     u = user_ids.select("user_id", F.col("user_int_id").alias("user"))

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reviewlens.operators import model as als
@@ -13,7 +15,7 @@ from reviewlens.plans import common
 from reviewlens.plans import reference_sql as sql
 from reviewlens.plans.reference_sql import with_
 from reviewlens.plans.ingest import merged_businesses, parse_feed
-from reviewlens.plans.prepare import ratings_from_reviews, usable_reviews
+from reviewlens.plans.prepare import usable_reviews
 from reviewlens.sources import report
 from reviewlens.sources.tables import load_if_empty
 
@@ -128,43 +130,120 @@ def recommend_all_explicit(spark: SparkSession, data_dir: str, out_dir: str | No
     return top.select("user", "rank", "item", "score", "name", F.lit(error).alias("mse"))
 
 
+class ReviewRatings(NamedTuple):
+    """Ratings made of reviews, with the tables that lead back to the string ids; all stored."""
+
+    user_ids: DataFrame
+    business_ids: DataFrame
+    reviewed: DataFrame  # (user, item) of every review, with stars or not
+    ratings: DataFrame  # (user, item, rating, date) of each pair's earliest review with stars
+
+
+def _ratings_of_reviews(users: DataFrame, businesses: DataFrame, reviews: DataFrame, out: str) -> ReviewRatings:
+    user_ids = common.written(assign_dense_ids(users, ["user_id"], "user_int_id"), f"{out}/user_ids")
+    business_ids = common.written(assign_dense_ids(businesses, ["business_id"], "business_int_id"), f"{out}/business_ids")
+    classified = common.written(usable_reviews(reviews, user_ids, business_ids), f"{out}/classified_reviews")
+    earliest = F.min_by(F.struct(F.col("stars").alias("rating"), "date"), F.struct("date", "review_id"))
+    pairs = classified.filter(F.col("drop_reason").isNull()).groupBy("user", "item").agg(earliest.alias("first"))
+    ratings = common.written(pairs.select("user", "item", "first.rating", "first.date"), f"{out}/ratings")
+    reviewed = classified.filter(F.col("user").isNotNull() & F.col("item").isNotNull()).select("user", "item").distinct()
+    return ReviewRatings(user_ids, business_ids, reviewed, ratings)
+
+
+def _all_ratings_of_reviews(spark: SparkSession, data_dir: str, out: str) -> ReviewRatings:
+    reviews = common.current_reviews(spark, data_dir, common.REVIEW_KEYS)
+    return _ratings_of_reviews(common.users(spark, data_dir), common.businesses(spark, data_dir), reviews, out)
+
+
+def _recommend_unreviewed(made: ReviewRatings, out: str) -> DataFrame:
+    """(user, rank, item, score): ten unreviewed businesses per user with a rating; the implicit model is saved."""
+    fitted = als.train_implicit(made.ratings)
+    als.save_model(fitted, f"{out}/model", als.IMPLICIT)
+    # A review without stars is no rating, but its business is still not recommended to its author.
+    return rec.top_k_per_user(made.ratings, als.user_factors(fitted), als.item_factors(fitted), TOP_K, exclude=made.reviewed)
+
+
 def recommend_businesses_from_reviews(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """(user_id, rank, business_id, score, name): ten unreviewed businesses per reviewing user.
 
     Ratings come from the current reviews through the id dictionaries, one per pair
-    (the rating of its lowest review_id).  The dictionaries are stored beside the model
+    (that of its earliest review).  The dictionaries are stored beside the model
     and the recommendations table is written under ``out_dir``.
     """
     common.start(spark)
     out = common.output_dir(spark, "recommend_businesses_from_reviews", out_dir)
-    assign_dense_ids(common.users(spark, data_dir), ["user_id"], "user_int_id").write.mode("overwrite").parquet(
-        f"{out}/user_ids"
-    )
-    assign_dense_ids(common.businesses(spark, data_dir), ["business_id"], "business_int_id").write.mode(
-        "overwrite"
-    ).parquet(f"{out}/business_ids")
-    user_ids = spark.read.parquet(f"{out}/user_ids")
-    business_ids = spark.read.parquet(f"{out}/business_ids")
-    usable_reviews(common.current_reviews(spark, data_dir, common.REVIEW_KEYS), user_ids, business_ids).write.mode(
-        "overwrite"
-    ).parquet(f"{out}/classified_reviews")
-    usable = spark.read.parquet(f"{out}/classified_reviews")
-    per_review = ratings_from_reviews(usable)
-    ratings = per_review.groupBy("user", "item").agg(F.min_by("rating", "review_id").alias("rating"))
-    ratings.write.mode("overwrite").parquet(f"{out}/ratings")
-    ratings = spark.read.parquet(f"{out}/ratings")
-    fitted = als.train_implicit(ratings)
-    als.save_model(fitted, f"{out}/model", als.IMPLICIT)
-    # A review without stars is no rating, but its business is still not recommended to its author.
-    reviewed = usable.filter(F.col("user").isNotNull() & F.col("item").isNotNull()).select("user", "item").distinct()
-    top = rec.top_k_per_user(ratings, als.user_factors(fitted), als.item_factors(fitted), TOP_K, exclude=reviewed)
+    made = _all_ratings_of_reviews(spark, data_dir, out)
     named = (
-        top.join(user_ids.select(F.col("user_int_id").alias("user"), "user_id"), "user")
-        .join(business_ids.select(F.col("business_int_id").alias("item"), "business_id", "name"), "item")
+        _recommend_unreviewed(made, out)
+        .join(made.user_ids.select(F.col("user_int_id").alias("user"), "user_id"), "user")
+        .join(made.business_ids.select(F.col("business_int_id").alias("item"), "business_id", "name"), "item")
         .select("user_id", "rank", "business_id", "score", "name")
     )
-    named.write.mode("overwrite").parquet(f"{out}/recommendations")
-    return spark.read.parquet(f"{out}/recommendations")
+    return common.written(named, f"{out}/recommendations")
+
+
+def _by_popularity(ratings: DataFrame, out: str) -> DataFrame:
+    """(item, raters, place): every rated item with its number of users, and its place from 1 by that number, then item."""
+    raters = ratings.groupBy("item").agg(F.count(F.lit(1)).alias("raters")).withColumn("fewer", -F.col("raters"))
+    return common.written(assign_dense_ids(raters, ["fewer", "item"], "place").drop("fewer"), f"{out}/popularity")
+
+
+def _popular_for(users: DataFrame, reviewed: DataFrame, popular: DataFrame, k: int) -> DataFrame:
+    """(user, rank, item, score): the k most popular items that each of ``users`` (user) has not reviewed.
+
+    Of the first k + n places, a user who reviewed n items has at least k left, so no user meets more places than that.
+    """
+    own = reviewed.join(users, "user", "left_semi").join(popular, "item").select("user", "place")
+    counted = users.join(own.groupBy("user").agg(F.count(F.lit(1)).alias("n")), "user", "left")
+    places = counted.select("user", F.explode(F.sequence(F.lit(1), (k + F.coalesce("n", F.lit(0))).cast("int"))).alias("place"))
+    rank = F.row_number().over(Window.partitionBy("user").orderBy("place"))
+    free = places.join(own, ["user", "place"], "left_anti").withColumn("rank", rank).filter(F.col("rank") <= k)
+    return free.join(popular, "place").select("user", "rank", "item", F.col("raters").cast("double").alias("score"))
+
+
+def recommend_to_every_user(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """(user_id, user_name, rank, business_id, business_name, score, source): ten unreviewed businesses per registered user.
+
+    Users with a rating get the model's choice (source 'model'), the others the businesses that most users
+    rated (source 'popular', the score being their number).  The table is written under ``out_dir``.
+    """
+    common.start(spark)
+    out = common.output_dir(spark, "recommend_to_every_user", out_dir)
+    made = _all_ratings_of_reviews(spark, data_dir, out)
+    chosen = _recommend_unreviewed(made, out).withColumn("source", F.lit("model"))
+    others = made.user_ids.select(F.col("user_int_id").alias("user")).join(made.ratings, "user", "left_anti")
+    popular = _popular_for(others, made.reviewed, _by_popularity(made.ratings, out), TOP_K).withColumn("source", F.lit("popular"))
+    named = (
+        chosen.unionByName(popular)
+        .join(made.user_ids.select(F.col("user_int_id").alias("user"), "user_id", F.col("name").alias("user_name")), "user")
+        .join(made.business_ids.select(F.col("business_int_id").alias("item"), "business_id", F.col("name").alias("business_name")), "item")
+        .select("user_id", "user_name", "rank", "business_id", "business_name", "score", "source")
+    )
+    return common.written(named, f"{out}/recommendations")
+
+
+def evaluate_top_ten(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """One row (n_users, model_hits, popular_hits): how often a top ten holds the business a user rated last.
+
+    That business is held out for every user with two or more.  The implicit model, trained on the remaining
+    pairs, is compared with the list of the businesses that most users rated.
+    """
+    common.start(spark)
+    out = common.output_dir(spark, "evaluate_top_ten", out_dir)
+    ratings = _all_ratings_of_reviews(spark, data_dir, out).ratings
+    last = ratings.groupBy("user").agg(F.max(F.struct("date", "item")).alias("last"), F.count(F.lit(1)).alias("n"))
+    held = common.written(last.filter("n > 1").select("user", "last.item"), f"{out}/held_out")
+    rest = common.written(ratings.join(held, ["user", "item"], "left_anti"), f"{out}/remaining")
+    users, items = _implicit_factors(rest)
+    chosen = rec.top_k_for_users(held, rest, users, items, TOP_K).select("user", "item", F.lit(1).alias("chosen"))
+    # The popular list holds the business if fewer than ten places before it are not the user's own.
+    popular = _by_popularity(rest, out).select("item", "place")
+    placed = held.join(popular, "item")
+    own = rest.join(popular, "item").select("user", F.col("place").alias("own_place")).join(placed, "user").filter("own_place < place")
+    before = own.groupBy("user").agg(F.count(F.lit(1)).alias("own_before"))
+    listed = placed.join(before, "user", "left").filter(F.col("place") - F.coalesce("own_before", F.lit(0)) <= TOP_K)
+    hits = held.join(chosen, ["user", "item"], "left").join(listed.select("user", F.lit(1).alias("listed")), "user", "left")
+    return hits.agg(F.count(F.lit(1)).alias("n_users"), F.count("chosen").alias("model_hits"), F.count("listed").alias("popular_hits"))
 
 
 def reviews_to_report_end_to_end(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -193,28 +272,16 @@ def reviews_to_report_end_to_end(spark: SparkSession, data_dir: str, out_dir: st
     sample_users = common.users(spark, data_dir).join(
         sample_reviews.select("user_id").filter(F.col("user_id").isNotNull()), "user_id", "left_semi"
     )
-    assign_dense_ids(sample_users, ["user_id"], "user_int_id").write.mode("overwrite").parquet(f"{out}/user_ids")
-    assign_dense_ids(sample_biz, ["business_id"], "business_int_id").write.mode("overwrite").parquet(
-        f"{out}/business_ids"
-    )
-    user_ids = spark.read.parquet(f"{out}/user_ids")
-    business_ids = spark.read.parquet(f"{out}/business_ids")
-    usable_reviews(sample_reviews, user_ids, business_ids).write.mode("overwrite").parquet(f"{out}/classified_reviews")
-    usable = spark.read.parquet(f"{out}/classified_reviews")
-    per_review = ratings_from_reviews(usable)
-    ratings = per_review.groupBy("user", "item").agg(F.min_by("rating", "review_id").alias("rating"))
-    ratings.write.mode("overwrite").parquet(f"{out}/ratings")
-    ratings = spark.read.parquet(f"{out}/ratings")
-    users, items = _implicit_factors(ratings)
-    labels = business_ids.select(F.col("business_int_id").alias("item"), "name")
-    reviewed = usable.filter(F.col("user").isNotNull() & F.col("item").isNotNull()).select("user", "item").distinct()
-    recs = rec.recommend_all(ratings, users, items, labels, TOP_K, exclude=reviewed)
+    made = _ratings_of_reviews(sample_users, sample_biz, sample_reviews, out)
+    users, items = _implicit_factors(made.ratings)
+    labels = made.business_ids.select(F.col("business_int_id").alias("item"), "name")
+    recs = rec.recommend_all(made.ratings, users, items, labels, TOP_K, exclude=made.reviewed)
     recs.write.mode("overwrite").parquet(f"{out}/recommendations")
     stored = spark.read.parquet(f"{out}/recommendations")
     report.write_report(report.format_report(stored), f"{out}/report")
     return (
-        stored.join(user_ids.select(F.col("user_int_id").alias("user"), "user_id"), "user")
-        .join(business_ids.select(F.col("business_int_id").alias("item"), "business_id"), "item")
+        stored.join(made.user_ids.select(F.col("user_int_id").alias("user"), "user_id"), "user")
+        .join(made.business_ids.select(F.col("business_int_id").alias("item"), "business_id"), "item")
         .select("user_id", "rank", "business_id", "score", "name", "mse")
     )
 

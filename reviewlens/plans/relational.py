@@ -80,6 +80,7 @@ def union_review_selections(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     common.start(spark)
     reviews = common.current_reviews(spark, data_dir, common.REVIEW_KEYS).select("review_id", "user_id", "business_id", "stars")
+    reviews = common.written(reviews, common.output_dir(spark, "union_review_selections", None))
     sb = common.sample_businesses(spark, data_dir).select("business_id")
     first = reviews.join(sb, "business_id", "left_semi")
     top = (

@@ -43,16 +43,13 @@ def sample_for_city(spark: SparkSession, data_dir: str, city: str = "Toronto", o
     common.start(spark)
     out = common.output_dir(spark, "sample_for_city", out_dir)
 
-    def written(df: DataFrame, name: str) -> DataFrame:
-        df.write.mode("overwrite").parquet(f"{out}/{name}")
-        return spark.read.parquet(f"{out}/{name}")
-
-    businesses = written(common.businesses(spark, data_dir).filter(fold_city(F.col("city")) == fold_city(F.lit(city))), "businesses")
+    matching = fold_city(F.col("city")) == fold_city(F.lit(city))
+    businesses = common.written(common.businesses(spark, data_dir).filter(matching), f"{out}/businesses")
     # Only reviews that named one of these businesses in some version are compared in full.
     log, keys = read_table(spark, data_dir, "review_docs"), businesses.select("business_id")
     ever = log.join(log.join(keys, "business_id", "left_semi").select("review_id"), "review_id", "left_semi")
-    reviews = written(latest_version(ever, "review_id", "ingested_at").join(keys, "business_id", "left_semi"), "reviews")
-    users = written(common.sample_users(spark, data_dir, reviews), "users")
+    reviews = common.written(latest_version(ever, "review_id", "ingested_at").join(keys, "business_id", "left_semi"), f"{out}/reviews")
+    users = common.written(common.sample_users(spark, data_dir, reviews), f"{out}/users")
     none = [F.lit(None).cast(kind).alias(name) for name, kind in (("user_id", "string"), ("business_id", "string"), ("stars", "double"))]
     return (
         businesses.select(F.lit("business").alias("kind"), F.col("business_id").alias("id"), *none)

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+from dataclasses import replace
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlens.operators import model as als
@@ -58,6 +61,39 @@ def train_and_evaluate(spark: SparkSession, data_dir: str, out_dir: str | None =
     )
 
 
+def _fold(folds: int) -> Column:
+    """A fold of each rating, from 0, that needs no random seed."""
+    return F.pmod(F.col("user").cast("bigint") * 31 + F.col("item"), F.lit(folds))
+
+
+def select_regularization(
+    spark: SparkSession, data_dir: str, candidates: Sequence[float] = (0.01, 0.1, 0.3), folds: int = 5, out_dir: str | None = None
+) -> DataFrame:
+    """(regularization, n_scored, rmse, chosen): cross-validated error of explicit ALS for each regularization.
+
+    The model with the lowest error (of equal ones, the largest regularization) is trained on all of R and
+    saved.  Pairs whose user or item the other folds lack are not scored.
+    """
+    common.start(spark)
+    out = common.output_dir(spark, "select_regularization", out_dir)
+    ratings = common.written(common.ratings(spark, data_dir).withColumn("fold", _fold(folds)), f"{out}/ratings")
+    squared = (F.col("rating") - F.col("score")) ** 2
+    found = []
+    for reg in candidates:
+        settings = replace(als.EXPLICIT, reg=reg)
+        scored, error = 0, 0.0
+        for fold in range(folds):
+            fitted = als.train_explicit(ratings.filter(F.col("fold") != fold), settings)
+            part = _predictions(fitted, ratings.filter(F.col("fold") == fold)).agg(F.count(F.lit(1)), F.sum(squared)).first()
+            scored, error = scored + part[0], error + (part[1] or 0.0)
+        found.append((float(reg), scored, (error / scored) ** 0.5 if scored else None))
+    best = min(found, key=lambda row: (row[2] is None, row[2], -row[0]))[0]
+    settings = replace(als.EXPLICIT, reg=best)
+    _store(spark, "select_regularization", out, als.train_explicit(ratings, settings), settings)
+    rows = [(*row, row[0] == best) for row in found]
+    return spark.createDataFrame(rows, "regularization double, n_scored bigint, rmse double, chosen boolean")
+
+
 def als_holdout_evaluation(spark: SparkSession, data_dir: str, folds: int = 5) -> DataFrame:
     """One row (n_train, n_test, rmse): explicit ALS error on held-out pairs.
 
@@ -66,7 +102,7 @@ def als_holdout_evaluation(spark: SparkSession, data_dir: str, folds: int = 5) -
     """
     common.start(spark)
     ratings = common.ratings(spark, data_dir)
-    held = F.pmod(F.col("user").cast("bigint") * 31 + F.col("item"), F.lit(folds)) == 0
+    held = _fold(folds) == 0
     out = common.output_dir(spark, "als_holdout_evaluation", None)
     ratings.withColumn("_test", held).write.mode("overwrite").parquet(f"{out}/split")
     tagged = spark.read.parquet(f"{out}/split")

@@ -1,5 +1,6 @@
 """Training invariants: ids, finite factors, error below variance, repeatability, save and load."""
 
+import json
 import math
 import random
 
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from reviewlens.operators import model as als
 from reviewlens.operators import recommend, scoring
-from reviewlens.plans import common
+from reviewlens.plans import common, training
 from reviewlens.plans.training import als_holdout_evaluation, train_and_evaluate, train_explicit, train_implicit
 
 
@@ -66,8 +67,12 @@ def test_save_and_load_round_trip(spark, sf001, tmp_dir):
 
 def test_holdout_error_is_bounded(spark, sf001):
     row = als_holdout_evaluation(spark, sf001).first()
-    assert row["n_train"] > 0 and row["n_test"] > 0
-    assert math.isfinite(row["rmse"])
+    ratings = common.ratings(spark, sf001).collect()
+    train = [r for r in ratings if (r["user"] * 31 + r["item"]) % 5]
+    users, items = {r["user"] for r in train}, {r["item"] for r in train}
+    scored = [r["rating"] for r in ratings if (r["user"] * 31 + r["item"]) % 5 == 0 and r["user"] in users and r["item"] in items]
+    assert (row["n_train"], row["n_test"]) == (len(train), len(scored))
+    assert row["rmse"] < math.sqrt(sum(x * x for x in scored) / len(scored)), "better than predicting 0 everywhere"
 
 
 def test_empty_ratings_raise(spark):
@@ -107,3 +112,15 @@ def test_stored_models_are_the_operators_models(spark, sf001):
     ratings = common.ratings(spark, sf001)
     for job, train in ((train_explicit, als.train_explicit), (train_implicit, als.train_implicit)):
         assert job(spark, sf001).count() == als.factor_rows(train(ratings)).count()
+
+
+def test_regularization_with_the_lowest_error_is_chosen(spark, sf001, tmp_dir):
+    rows = training.select_regularization(spark, sf001, candidates=(0.01, 0.3), out_dir=tmp_dir).collect()
+    (ratings,) = common.ratings(spark, sf001).selectExpr("sqrt(avg(rating * rating)) AS size").collect()
+    assert [r["regularization"] for r in rows] == [0.01, 0.3] and all(r["rmse"] < ratings["size"] for r in rows)
+    (best,) = [r for r in rows if r["chosen"]]
+    assert best["rmse"] == min(r["rmse"] for r in rows)
+    settings = spark.read.text(f"{tmp_dir}/model_settings").first()[0]
+    assert json.loads(settings)["reg"] == best["regularization"] and als.load_model(f"{tmp_dir}/model").rank == 10
+    held_out = training.als_holdout_evaluation(spark, sf001).first()
+    assert held_out["n_test"] < rows[0]["n_scored"]

@@ -2,12 +2,16 @@
 
 import json
 import os
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from reviewlens.plans import common, ingest, nested, recommend, relational
+from reviewlens.plans import reference_sql as sql
+from reviewlens.plans.reference_sql import with_
 from reviewlens.sources.tables import read_table
+from tests.helpers import duck
 
 
 def check_ranked_lists(rows, key):
@@ -235,3 +239,45 @@ def test_sample_for_any_city(spark, sf001):
     reviews = {r["review_id"] for r in sample.sample_related(spark, sf001).collect()}
     assert {r["id"] for r in rows if r["kind"] == "review"} == reviews
     assert len({(r["kind"], r["id"]) for r in rows}) == len(rows)
+
+
+def rated_pairs(data_dir):
+    """(user_id, business_id) -> date of the earliest review with stars, from SQL."""
+    query = with_(sql.CURRENT_REVIEWS) + """
+    SELECT user_id, business_id, min(date) FROM current_reviews
+    WHERE stars IS NOT NULL AND user_id IN (SELECT user_id FROM user_docs)
+      AND business_id IN (SELECT business_id FROM business_docs) GROUP BY user_id, business_id
+    """
+    return {(u, b): date for u, b, date in duck(data_dir).execute(query).fetchall()}
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_every_user_gets_unreviewed_businesses(spark, data_root, folder):
+    data_dir = f"{data_root}/{folder}"
+    by_user = check_ranked_lists(recommend.recommend_to_every_user(spark, data_dir).collect(), "user_id")
+    pairs, con = rated_pairs(data_dir), duck(data_dir)
+    names = dict(con.execute("SELECT user_id, name FROM user_docs").fetchall())
+    reviewed = set(con.execute(with_(sql.CURRENT_REVIEWS) + "SELECT user_id, business_id FROM current_reviews").fetchall())
+    popular = sorted(Counter(b for _, b in pairs).items(), key=lambda x: (-x[1], x[0]))
+    raters = {u for u, _ in pairs}
+    assert set(by_user) == set(names)
+    for user, rows in by_user.items():
+        assert {(r["source"], r["user_name"]) for r in rows} == {("model" if user in raters else "popular", names[user])}
+        assert not reviewed & {(user, r["business_id"]) for r in rows}
+        if user not in raters:
+            expected = [x for x in popular if (user, x[0]) not in reviewed][:10]
+            assert [(r["business_id"], r["score"]) for r in rows] == expected
+
+
+def test_evaluation_of_the_top_ten(spark, sf001):
+    (found,) = recommend.evaluate_top_ten(spark, sf001).collect()
+    pairs, last = rated_pairs(sf001), {}
+    own = Counter(u for u, _ in pairs)
+    for (user, business), date in pairs.items():
+        if own[user] > 1:
+            last[user] = max(last.get(user, (date, business)), (date, business))
+    rest = {(u, b) for u, b in pairs if u not in last or last[u][1] != b}
+    popular = [b for b, _ in sorted(Counter(b for _, b in rest).items(), key=lambda x: (-x[1], x[0]))]
+    hits = sum(b in [p for p in popular if (u, p) not in rest][:10] for u, (_, b) in last.items())
+    assert (found["n_users"], found["popular_hits"]) == (len(last), hits)
+    assert found["model_hits"] > len(last) * 10 / len(popular)
