@@ -30,6 +30,11 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def plain_names(df: DataFrame) -> DataFrame:
+    """The table with its columns named by position, since ``mapInArrow`` can't read names with dots."""
+    return df.toDF(*[f"column{i}" for i in range(len(df.columns))])
+
+
 def free_name(df: DataFrame, name: str) -> str:
     """The name, with underscores in front until no column of the table has it (case ignored)."""
     taken = {c.lower() for c in df.columns}

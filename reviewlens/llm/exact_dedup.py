@@ -138,4 +138,4 @@ def drop_duplicates(docs: DataFrame) -> DataFrame:
         .withColumn(place, F.row_number().over(Window.partitionBy(digest).orderBy(*order)))
         .where(F.col(place) == 1)
     )
-    return marked.where(~repeated).select(docs.columns).unionByName(first.select(docs.columns))
+    return marked.where(~repeated).drop(digest).unionByName(first.drop(digest, place))

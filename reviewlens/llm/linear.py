@@ -67,7 +67,8 @@ def fit_on_sample(docs: DataFrame, labels: DataFrame, names: list[str], size: in
     """What ``fit`` makes of at most ``size`` labelled documents, chosen and ordered by a hash of their id.
 
     ``labels`` has doc_id and the columns ``names``; rows with a null in them are left out.  The sample is
-    bounded, so it is sent to the documents, and one task can hold it.  Without any, the list is empty.
+    bounded, so it is sent to the documents, and one task can hold it: of rows with the same id, only one is
+    learnt from.  Without any, the list is empty.
     """
     chosen = labels.select("doc_id", F.array(*[F.col(n).cast("double") for n in names]).alias("labels")).dropna().where(~F.exists("labels", F.isnull))
     chosen = chosen.orderBy(F.xxhash64("doc_id"), "doc_id", "labels").limit(size)
@@ -77,7 +78,7 @@ def fit_on_sample(docs: DataFrame, labels: DataFrame, names: list[str], size: in
         for batch in portions(batches):
             rows = [extract(text) for text in text_bytes(batch.column(2))]
             columns = [pa.array([x[i].tobytes() for x in rows], pa.binary()) for i in (0, 1)]
-            yield pa.RecordBatch.from_arrays([pa.array(batch.column(0).to_pylist(), pa.int64()), batch.column(1), *columns], names=["doc_id", "labels", "slots", "values"])
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], *columns], names=["doc_id", "labels", "slots", "values"])
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, known = [], []
@@ -88,6 +89,7 @@ def fit_on_sample(docs: DataFrame, labels: DataFrame, names: list[str], size: in
         if rows:
             yield pa.RecordBatch.from_arrays([pa.array([w.tobytes() for w in fit(rows, np.array(known))], pa.binary())], names=["weights"])
 
-    rows = texts.mapInArrow(featurise, "doc_id long, labels array<double>, slots binary, values binary")
-    ordered = rows.repartition(1).sortWithinPartitions(F.xxhash64("doc_id"), "doc_id", "labels", "slots")
+    rows = texts.mapInArrow(featurise, f"doc_id {texts.schema['doc_id'].dataType.simpleString()}, labels array<double>, slots binary, values binary")
+    one = rows.groupBy("doc_id").agg(F.min(F.struct("labels", "slots", "values")).alias("row")).select("doc_id", "row.*")
+    ordered = one.repartition(1).sortWithinPartitions(F.xxhash64("doc_id"), "doc_id")
     return [np.frombuffer(r["weights"], np.float32) for r in ordered.mapInArrow(learn, "weights binary").collect()]

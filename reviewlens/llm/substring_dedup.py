@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reviewlens.config import ship_package
-from reviewlens.llm.common import free_name, mix, portions, stored, text_bytes
+from reviewlens.llm.common import free_name, mix, plain_names, portions, stored, text_bytes
 
 RADIUS = 4
 MAX_WORDS = 16
@@ -103,7 +103,7 @@ def repeated_units(docs: DataFrame) -> DataFrame:
 def remove_repeats(docs: DataFrame, min_words: int = MIN_WORDS, removed: str = "removed") -> DataFrame:
     """``docs`` with repeated passages cut out of ``text``, all columns kept, and the column ``removed``.
 
-    That column lists the passages: start and end in code points of the original text, and the
+    That column, whose name must be free in ``docs``, lists the passages: start and end in code points of the original text, and the
     id of the document, and the byte of its text, where the longest unit of the passage stays.
     """
     ship_package(docs.sparkSession)
@@ -132,4 +132,10 @@ def remove_repeats(docs: DataFrame, min_words: int = MIN_WORDS, removed: str = "
             columns[text_at] = pa.array(texts, pa.binary()).cast(pa.string())
             yield pa.RecordBatch.from_arrays([*columns, pa.array(spans, pa.list_(kept))], names=[f.name for f in schema])
 
-    return joined.mapInArrow(cut, schema)
+    return plain_names(joined).mapInArrow(cut, schema)
+
+
+def drop_repeats(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
+    """``docs`` with repeated passages cut out of ``text``, and no column more."""
+    removed = free_name(docs, "removed")
+    return remove_repeats(docs, min_words, removed).drop(removed)

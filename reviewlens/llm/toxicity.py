@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reviewlens.config import ship_package
-from reviewlens.llm.common import free_name, portions, text_bytes
+from reviewlens.llm.common import free_name, plain_names, portions, text_bytes
 from reviewlens.llm.linear import SLOTS, Features, features, fit_on_sample, score, train
 
 SAMPLE = 8192
@@ -68,16 +68,19 @@ def best_threshold(scores: np.ndarray, labels: np.ndarray) -> float:
     return float((scores[cut] + scores[cut + 1]) / 2)
 
 
-def judge(docs: DataFrame, labels: DataFrame, categories: list[str], sample: int = SAMPLE, verdict: str = "toxic") -> DataFrame:
-    """``docs`` (with text) and, for each category, its probability in the array ``<verdict>_scores``; ``verdict`` tells if the last holds.
+def judge(
+    docs: DataFrame, labels: DataFrame, categories: list[str], sample: int = SAMPLE, verdict: str = "toxic", scores: str = "toxic_scores"
+) -> DataFrame:
+    """``docs`` (with text) and, for each category, its probability in the array ``scores``; ``verdict`` tells if the last holds.
 
     ``labels`` has doc_id and a column of 0 and 1 for each category, in the order of the chain.
+    The names ``verdict`` and ``scores`` must be free in ``docs``.
     """
     spark = docs.sparkSession
     ship_package(spark)
     model = fit_on_sample(docs, labels, categories, sample, word_features, train_chain)
     shared = spark.sparkContext.broadcast(model)
-    schema = T.StructType([*docs.schema.fields, T.StructField(f"{verdict}_scores", T.ArrayType(T.DoubleType())), T.StructField(verdict, T.BooleanType())])
+    schema = T.StructType([*docs.schema.fields, T.StructField(scores, T.ArrayType(T.DoubleType())), T.StructField(verdict, T.BooleanType())])
     text_at = docs.columns.index("text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -85,17 +88,17 @@ def judge(docs: DataFrame, labels: DataFrame, categories: list[str], sample: int
         for batch in portions(batches):
             found = []
             for text in text_bytes(batch.column(text_at)):
-                row, scores = word_features(text), []
+                row, given = word_features(text), []
                 for weights in chain:
-                    scores.append(score(weights, extended(row, scores)))
-                found.append(scores)
-            toxic = [bool(scores) and scores[-1] >= threshold[0] for scores in found]
+                    given.append(score(weights, extended(row, given)))
+                found.append(given)
+            toxic = [bool(given) and given[-1] >= threshold[0] for given in found]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, pa.list_(pa.float64())), pa.array(toxic, pa.bool_())], names=[f.name for f in schema])
 
-    return docs.mapInArrow(run, schema)
+    return plain_names(docs).mapInArrow(run, schema)
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame, categories: list[str], sample: int = SAMPLE) -> DataFrame:
     """The rows of ``docs`` that are not toxic; all columns are kept."""
-    verdict = free_name(docs, "toxic")
-    return judge(docs, labels, categories, sample, verdict).where(~F.col(verdict)).select(docs.columns)
+    verdict, scores = free_name(docs, "toxic"), free_name(docs, "toxic_scores")
+    return judge(docs, labels, categories, sample, verdict, scores).where(~F.col(verdict)).drop(verdict, scores)
