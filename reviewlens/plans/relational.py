@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from reviewlens.operators.documents import lookup_nested, sql_query, union_by_key
+from reviewlens.operators.keys import assign_dense_ids
+from reviewlens.operators.overlap import similar_items
 from reviewlens.plans import common
 from reviewlens.plans import reference_sql as sql
 from reviewlens.plans.reference_sql import with_
@@ -104,6 +106,26 @@ def distinct_review_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return reviews.groupBy("user_id", "business_id").agg(F.count(F.lit(1)).alias("n_reviews"))
 
 
+def similar_businesses(spark: SparkSession, data_dir: str, k: int = 10, out_dir: str | None = None) -> DataFrame:
+    """For every reviewed business the ``k`` others that share most of its reviewers, with their names.
+
+    Similarity is the number of shared reviewers divided by the number of reviewers of either business.
+    """
+    common.start(spark)
+    out = common.output_dir(spark, "similar_businesses", out_dir)
+    reviews = common.current_reviews(spark, data_dir, ["user_id", "business_id"])
+    pairs = reviews.select("user_id", "business_id").dropna().distinct()
+    pairs = common.written(pairs, f"{out}/pairs")
+    reviewed = pairs.groupBy("business_id").agg(F.count(F.lit(1)).alias("n_users"))
+    # Numbers follow the ids' order, so ties between numbers are ties between ids.
+    numbers = common.written(assign_dense_ids(reviewed, ["business_id"], "item"), f"{out}/business_numbers")
+    found = similar_items(pairs.join(numbers, "business_id").select(F.col("user_id").alias("user"), "item", "n_users"), k)
+    names = common.businesses(spark, data_dir).select("business_id", "name")
+    others = numbers.join(names, "business_id", "left").select(F.col("item").alias("other"), F.col("business_id").alias("similar_id"), "name")
+    named = found.join(numbers.select("item", "business_id"), "item").join(others, "other")
+    return named.select("business_id", "rank", "similar_id", "name", "shared", "similarity")
+
+
 def approx_distinct_reviewers_per_business(spark: SparkSession, data_dir: str, log2_registers: int = 14) -> DataFrame:
     """(business_id, approx_users): HyperLogLog estimate of distinct reviewers per business.
 
@@ -183,6 +205,26 @@ SELECT user_id, business_id, count(*) AS n_reviews FROM current_reviews
 WHERE user_id IS NOT NULL AND business_id IS NOT NULL GROUP BY user_id, business_id
 """
 
+SIMILAR_BUSINESSES_SQL = with_(sql.CURRENT_REVIEWS, sql.BUSINESSES) + """
+, pairs AS (
+  SELECT DISTINCT user_id, business_id FROM current_reviews WHERE user_id IS NOT NULL AND business_id IS NOT NULL
+)
+, sizes AS (SELECT business_id, count(*) AS n FROM pairs GROUP BY business_id)
+, meetings AS (
+  SELECT p.business_id, q.business_id AS similar_id, count(*) AS shared
+  FROM pairs p JOIN pairs q ON p.user_id = q.user_id AND p.business_id <> q.business_id
+  GROUP BY p.business_id, q.business_id
+)
+, ranked AS (
+  SELECT o.*, o.shared / (s.n + t.n - o.shared) AS similarity,
+         row_number() OVER (PARTITION BY o.business_id ORDER BY o.shared / (s.n + t.n - o.shared) DESC, similar_id) AS rank
+  FROM meetings o JOIN sizes s ON s.business_id = o.business_id JOIN sizes t ON t.business_id = o.similar_id
+)
+SELECT r.business_id, CAST(rank AS INTEGER) AS rank, similar_id, b.name, shared, similarity
+FROM ranked r LEFT JOIN businesses b ON b.business_id = r.similar_id
+WHERE rank <= 10
+"""
+
 CITY_SUMMARY_REFERENCE_SQL = with_(sql.CURRENT_REVIEWS, sql.BUSINESSES) + """
 SELECT b.state, b.city, count(DISTINCT b.business_id) AS n_businesses, count(r.review_id) AS n_reviews
 FROM businesses b LEFT JOIN current_reviews r ON r.business_id = b.business_id
