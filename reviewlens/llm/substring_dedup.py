@@ -108,7 +108,8 @@ def remove_repeats(docs: DataFrame, min_words: int = MIN_WORDS, removed: str = "
     """
     ship_package(docs.sparkSession)
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    repeats = repeated_units(docs).groupBy("doc_id", "text_hash").agg(F.collect_list(F.struct("start", "end", "keep_id", "keep_byte")).alias("repeats"))
+    # A set, since rows equal in id and text have the same units: these shrink to one of each before the shuffle.
+    repeats = repeated_units(docs).groupBy("doc_id", "text_hash").agg(F.collect_set(F.struct("start", "end", "keep_id", "keep_byte")).alias("repeats"))
     names = [free_name(docs, n) for n in ("repeat_id", "repeat_hash", "repeats")]
     repeats = repeats.toDF(*names)
     same = docs["doc_id"].eqNullSafe(repeats[names[0]]) & (F.xxhash64(docs["text"]) == repeats[names[1]])

@@ -206,6 +206,16 @@ def test_shared_passages_are_removed_once(spark, empty):
     assert substring_dedup.remove_repeats(empty).count() == 0
 
 
+def test_equal_rows_lose_a_shared_passage_alike(spark):
+    passage = sentence(77, 60)
+    texts = {1: f"{sentence(101, 50)} {passage}", 2: f"{sentence(102, 50)} {passage} {sentence(202, 50)}", None: f"{sentence(103, 50)} {passage} {sentence(203, 50)}"}
+    once = [(i, t) for i, t in texts.items()]
+    expected = {r["doc_id"]: r for r in substring_dedup.remove_repeats(spark.createDataFrame(once, "doc_id long, text string")).collect()}
+    assert all(len(expected[i]["removed"]) == 1 for i in (2, None))
+    rows = substring_dedup.remove_repeats(spark.createDataFrame(once + 3 * once[1:], "doc_id long, text string")).collect()
+    assert len(rows) == 9 and all(r == expected[r["doc_id"]] for r in rows)
+
+
 def test_shards_differ_by_one_row_at_most(docs, empty):
     rows = sharding.assign_shards(docs, 5).collect()
     slots = defaultdict(list)
