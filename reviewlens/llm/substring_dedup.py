@@ -1,10 +1,15 @@
-"""Removal of passages that documents share, by hashing their paragraphs in units.
+"""Removal of lines and passages that documents share, by hashing lines and units of them.
 
 Every line is cut into units of a few words, each unit gets a digest of its words (A-Z in lower
 case, white space ignored), and digests are grouped over all documents.  The occurrence in the
 document with the smallest id, at the smallest offset, stays; neighbouring repeats are joined to
 passages, and those of at least ``min_words`` words are removed.
 
+A whole line is hashed too, and removed where an earlier line has the same words, from
+``min_line_words`` words on: notices, menus and other boilerplate are short but stand alone.
+Shorter lines (a heading, an answer, a bracket) are often equal by chance; they only go as part
+of a longer passage.
+
 A shared passage often stands in the middle of other text, so lines are cut where their content
 says: at a word pair whose hash is the smallest among its RADIUS neighbours on either side, and
 MAX_WORDS after that where none is (in text that repeats one word).
@@ -32,14 +37,16 @@ from reviewlens.llm.common import free_name, mix, plain_names, portions, stored,
 RADIUS = 4
 MAX_WORDS = 16
 MIN_WORDS = 16
+MIN_LINE_WORDS = 3
+LINE = np.uint64(1 << 63)  # keeps the digests of lines apart from those of units
 REMOVED = "array<struct<start:int,end:int,keep_id:{id},keep_byte:int>>"
 
 
-def units(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Digest, first byte and end of each unit; a unit reaches to the next one's first word."""
+def units(text: bytes, min_line_words: int = MIN_LINE_WORDS) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Digest, first byte and end of each unit and whole line, and if it is a line; each reaches to the next one's first word."""
     words = text.lower().split()
     if not words:
-        return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, bool)
     raw = np.frombuffer(text, np.uint8)
     space = (raw == 32) | (raw >= 9) & (raw <= 13)
     starts = np.flatnonzero(~space & np.r_[True, space[:-1]])
@@ -49,45 +56,67 @@ def units(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     pairs[RADIUS + 1 : RADIUS + len(words)] = mix(hashes[:-1] << np.uint64(32) | hashes[1:])
     around = np.lib.stride_tricks.sliding_window_view(pairs, 2 * RADIUS + 1)
     least = (around[:, RADIUS] == around.min(1)) & (around[:, RADIUS] != around[:, RADIUS - 1])
-    first = np.flatnonzero(least | np.r_[True, lines[1:] != lines[:-1]])
-    first = first if first[0] == 0 else np.r_[0, first]
+    line = np.flatnonzero(np.r_[True, lines[1:] != lines[:-1]])
+    line_words = np.diff(np.r_[line, len(words)])
+    place = (np.arange(len(words)) - np.repeat(line, line_words)).astype(np.uint64)
+    line_digests = np.add.reduceat(mix(hashes | place << np.uint64(32) | LINE), line)
+    line_ends = np.r_[starts[line[1:]], len(text)]
+    whole = line_words >= min_line_words
+    least[line] = True
+    first = np.flatnonzero(least)
     place = np.arange(len(words)) - np.repeat(first, np.diff(np.r_[first, len(words)]))
     first, place = np.flatnonzero(place % MAX_WORDS == 0), place % MAX_WORDS
     digests = np.add.reduceat(mix(hashes | place.astype(np.uint64) << np.uint64(32)), first)
     begins = starts[first]
-    return digests, begins, np.r_[begins[1:], len(text)]
+    return (
+        np.r_[digests, line_digests[whole]], np.r_[begins, starts[line[whole]]], np.r_[begins[1:], len(text), line_ends[whole]],
+        np.repeat([False, True], [len(first), whole.sum()]),
+    )
 
 
-def passages(repeats: list[dict], text: bytes, min_words: int) -> list[tuple]:
-    """Neighbouring repeated units joined: first byte, end, and where the longest of them stays (id and first byte)."""
+def joined(repeats: list[dict]) -> list[list[dict]]:
+    """Runs of repeats that touch or overlap, in order."""
     runs: list[list[dict]] = []
-    for unit in sorted(repeats, key=lambda u: u["start"]):
-        if runs and runs[-1][-1]["end"] == unit["start"]:
-            runs[-1].append(unit)
+    end = -1
+    for repeat in sorted(repeats, key=lambda u: u["start"]):
+        if repeat["start"] <= end:
+            runs[-1].append(repeat)
         else:
-            runs.append([unit])
+            runs.append([repeat])
+        end = max(end, repeat["end"])
+    return runs
+
+
+def passages(repeats: list[dict], text: bytes, min_words: int) -> list[tuple]:
+    """Neighbouring repeats joined: first byte, end, and where the longest of them stays (id and first byte).
+
+    Of a run with too few words, its whole lines are left.
+    """
     found = []
-    for run in runs:
-        start, end = run[0]["start"], run[-1]["end"]
-        if len(text[start:end].split()) >= min_words:
-            longest = max(run, key=lambda u: u["end"] - u["start"])
-            found.append((start, end, longest["keep_id"], longest["keep_byte"]))
+    for run in joined(repeats):
+        enough = len(text[run[0]["start"] : max(u["end"] for u in run)].split()) >= min_words
+        for part in [run] if enough else joined([u for u in run if u["line"]]):
+            longest = max(part, key=lambda u: (u["end"] - u["start"], u["line"]))
+            found.append((part[0]["start"], max(u["end"] for u in part), longest["keep_id"], longest["keep_byte"]))
     return found
 
 
-def repeated_units(docs: DataFrame) -> DataFrame:
-    """Units of ``docs`` (doc_id, text) that occur earlier: doc_id, text_hash, start, end, keep_id, keep_byte."""
+def repeated_units(docs: DataFrame, min_line_words: int = MIN_LINE_WORDS) -> DataFrame:
+    """Units and lines of ``docs`` (doc_id, text) that occur earlier: doc_id, text_hash, start, end, line, keep_id, keep_byte."""
     rows = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
-    schema = f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, text_hash long, digest long, start int, end int"
+    schema = f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, text_hash long, digest long, start int, end int, line boolean"
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in portions(batches):
-            found = [units(text) for text in text_bytes(batch.column(2))]
+            found = [units(text, min_line_words) for text in text_bytes(batch.column(2))]
             doc = pa.array(np.repeat(np.arange(len(found)), [len(u[0]) for u in found]))
-            digests, starts, ends = (np.concatenate(x) for x in zip(*found, strict=True))
+            digests, starts, ends, lines = (np.concatenate(x) for x in zip(*found, strict=True))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(doc), batch.column(1).take(doc), pa.array(digests.view(np.int64)), pa.array(starts, pa.int32()), pa.array(ends, pa.int32())],
-                names=["doc_id", "text_hash", "digest", "start", "end"],
+                [
+                    batch.column(0).take(doc), batch.column(1).take(doc), pa.array(digests.view(np.int64)), pa.array(starts, pa.int32()),
+                    pa.array(ends, pa.int32()), pa.array(lines),
+                ],
+                names=["doc_id", "text_hash", "digest", "start", "end", "line"],
             )
 
     found = stored(rows.mapInArrow(cut, schema), "units")
@@ -96,20 +125,20 @@ def repeated_units(docs: DataFrame) -> DataFrame:
     # Stored, so that both sides of the join are plain shuffles and a unit that very many documents have can be split.
     groups = stored(groups.select("digest", "first"), "repeated-units")
     return found.join(groups, "digest").where(place != F.col("first")).select(
-        "doc_id", "text_hash", "start", "end", F.col("first.doc_id").alias("keep_id"), F.col("first.start").alias("keep_byte")
+        "doc_id", "text_hash", "start", "end", "line", F.col("first.doc_id").alias("keep_id"), F.col("first.start").alias("keep_byte")
     )
 
 
-def remove_repeats(docs: DataFrame, min_words: int = MIN_WORDS, removed: str = "removed") -> DataFrame:
-    """``docs`` with repeated passages cut out of ``text``, all columns kept, and the column ``removed``.
+def remove_repeats(docs: DataFrame, min_words: int = MIN_WORDS, removed: str = "removed", min_line_words: int = MIN_LINE_WORDS) -> DataFrame:
+    """``docs`` with repeated lines and passages cut out of ``text``, all columns kept, and the column ``removed``.
 
     That column, whose name must be free in ``docs``, lists the passages: start and end in code points of the original text, and the
-    id of the document, and the byte of its text, where the longest unit of the passage stays.
+    id of the document, and the byte of its text, where the longest line or unit of the passage stays.
     """
     ship_package(docs.sparkSession)
     id_type = docs.schema["doc_id"].dataType.simpleString()
     # A set, since rows equal in id and text have the same units: these shrink to one of each before the shuffle.
-    repeats = repeated_units(docs).groupBy("doc_id", "text_hash").agg(F.collect_set(F.struct("start", "end", "keep_id", "keep_byte")).alias("repeats"))
+    repeats = repeated_units(docs, min_line_words).groupBy("doc_id", "text_hash").agg(F.collect_set(F.struct("start", "end", "line", "keep_id", "keep_byte")).alias("repeats"))
     names = [free_name(docs, n) for n in ("repeat_id", "repeat_hash", "repeats")]
     repeats = repeats.toDF(*names)
     same = docs["doc_id"].eqNullSafe(repeats[names[0]]) & (F.xxhash64(docs["text"]) == repeats[names[1]])
@@ -136,7 +165,7 @@ def remove_repeats(docs: DataFrame, min_words: int = MIN_WORDS, removed: str = "
     return plain_names(joined).mapInArrow(cut, schema)
 
 
-def drop_repeats(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """``docs`` with repeated passages cut out of ``text``, and no column more."""
+def drop_repeats(docs: DataFrame, min_words: int = MIN_WORDS, min_line_words: int = MIN_LINE_WORDS) -> DataFrame:
+    """``docs`` with repeated lines and passages cut out of ``text``, and no column more."""
     removed = free_name(docs, "removed")
-    return remove_repeats(docs, min_words, removed).drop(removed)
+    return remove_repeats(docs, min_words, removed, min_line_words).drop(removed)

@@ -206,6 +206,21 @@ def test_shared_passages_are_removed_once(spark, empty):
     assert substring_dedup.remove_repeats(empty).count() == 0
 
 
+def test_repeated_lines_are_removed_however_long_their_surroundings(spark):
+    notice, short = "All rights reserved by  the Old Mill", "Read more"
+    own = {i: [sentence(400 + 3 * i + j, 30) for j in range(3)] for i in range(1, 8)}
+    texts = {i: "\n".join([own[i][0], notice if i % 2 else notice.upper(), own[i][1], short, own[i][2]]) for i in range(1, 6)}
+    texts |= {6: "\n".join(own[6]), 7: f"{own[7][0]} {notice} {own[7][1]}\n{own[7][2]}", 8: f"{notice}\n{notice}"}
+    rows = {r["doc_id"]: r for r in substring_dedup.remove_repeats(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()}
+    for i in (1, 6, 7):
+        assert rows[i]["text"] == texts[i] and rows[i]["removed"] == []
+    for i in range(2, 6):
+        (removed,) = rows[i]["removed"]
+        assert (removed["keep_id"], removed["keep_byte"]) == (1, len(own[1][0]) + 1)
+        assert rows[i]["text"] == "\n".join([own[i][0], own[i][1], short, own[i][2]])
+    assert rows[8]["text"] == ""
+
+
 def test_equal_rows_lose_a_shared_passage_alike(spark):
     passage = sentence(77, 60)
     texts = {1: f"{sentence(101, 50)} {passage}", 2: f"{sentence(102, 50)} {passage} {sentence(202, 50)}", None: f"{sentence(103, 50)} {passage} {sentence(203, 50)}"}
