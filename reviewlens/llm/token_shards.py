@@ -7,7 +7,9 @@ the corpus goes through it again until it falls inside.)  A range of slots makes
 one task writes in order, so a reader finds any slot by arithmetic and reads on from there.
 
 A shard is first written under another name and then renamed, and one that exists is left alone:
-lost tasks and repeated runs change nothing.  The folder must be on a file system that
+lost tasks and repeated runs change nothing.  Shard names hold a digest of all sequences and of how
+they are laid out, so shards of another corpus, key or split in the same folder are never taken for
+these.  They stay there; ``layout.json`` names those of the last run that finished.  The folder must be on a file system that
 ``pyarrow.fs`` reaches (file, hdfs, s3, gs, abfs).  Between tasks, sequences travel compressed.
 
 Null and empty texts are their end mark alone.  A task's last sequence is filled up with end
@@ -16,6 +18,7 @@ marks.  An empty table gives no shards.  Repeated rows and ids are written as th
 
 from __future__ import annotations
 
+import hashlib
 import json
 import uuid
 import zlib
@@ -113,8 +116,10 @@ def write_shards(
     # A row for each task that read the documents.
     tasks = cut.groupBy("task").agg(F.count(F.lit(1)).alias("count"))
     tasks = tasks.select("task", (F.sum("count").over(Window.orderBy("task")) - F.col("count")).alias("before"))
-    total, stride = cut.count(), length * id_type.itemsize
-    shards = -(-total // shard_sequences)
+    total, content = cut.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("task", "place", "data"))).first()
+    stride, shards = length * id_type.itemsize, -(-total // shard_sequences)
+    layout = {"sequences": total, "length": length, "type": id_type.str, "shard_sequences": shard_sequences}
+    run = hashlib.sha256(json.dumps([layout, key, content]).encode()).hexdigest()[:16] + "-"
 
     @F.pandas_udf("long")
     def slot(numbers: pd.Series) -> pd.Series:
@@ -128,7 +133,7 @@ def write_shards(
                     if store:
                         store.close()
                     shard = at // shard_sequences
-                    store = ShardWriter(folder, shard)
+                    store = ShardWriter(folder, shard_name(shard, run))
                 data = unpacker.decompress(data)
                 store.write(data)
                 crcs.append(zlib.crc32(data))
@@ -146,10 +151,9 @@ def write_shards(
     ranges = placed.repartitionById(max(shards, 1), (F.col("slot") / shard_sequences).cast("int")).sortWithinPartitions("slot")
     schema = f"slot long, shard long, byte_offset long, tokens int, ids_crc32 long, doc_ids {cut.schema['doc_ids'].dataType.simpleString()}"
     written = stored(ranges.mapInArrow(write, schema), "written-sequences")
-    layout = {"sequences": total, "length": length, "type": id_type.str, "shard_sequences": shard_sequences}
     files, path = open_folder(folder)
     with files.open_output_stream(f"{path}/{LAYOUT}") as out:
-        out.write(json.dumps(layout).encode())
+        out.write(json.dumps(layout | {"run": run}).encode())
     return written
 
 
@@ -159,16 +163,16 @@ def open_folder(folder: str) -> tuple[fs.FileSystem, str]:
     return files, path
 
 
-def shard_name(shard: int) -> str:
-    return f"shard-{shard:08d}.bin"
+def shard_name(shard: int, run: str) -> str:
+    return f"shard-{run}{shard:08d}.bin"
 
 
 class ShardWriter:
     """Writes a shard under a name of its own, and gives it the shard's name when it is whole."""
 
-    def __init__(self, folder: str, shard: int):
+    def __init__(self, folder: str, name: str):
         self.files, path = open_folder(folder)
-        self.path = f"{path}/{shard_name(shard)}"
+        self.path = f"{path}/{name}"
         self.part = f"{self.path}.{uuid.uuid4().hex}"
         self.out = self.files.open_output_stream(self.part)
         self.write = self.out.write
@@ -187,9 +191,10 @@ def read_slots(folder: str, first: int = 0) -> Iterator[np.ndarray]:
     with files.open_input_stream(f"{path}/{LAYOUT}") as f:
         layout = json.loads(f.read())
     id_type, per_shard = np.dtype(layout["type"]), layout["shard_sequences"]
+    run = layout.get("run", "")  # older folders have plain numbers
     stride = layout["length"] * id_type.itemsize
     while first < layout["sequences"]:
-        with files.open_input_file(f"{path}/{shard_name(first // per_shard)}") as shard:
+        with files.open_input_file(f"{path}/{shard_name(first // per_shard, run)}") as shard:
             shard.seek(first % per_shard * stride)
             while data := shard.read(stride):
                 yield np.frombuffer(data, id_type)

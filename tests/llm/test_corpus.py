@@ -264,6 +264,17 @@ def test_token_shards_round_trip(docs, empty, library, tmp_dir):
     assert token_shards.write_shards(empty, f"{tmp_dir}/b").count() == 0 and list(token_shards.read_slots(f"{tmp_dir}/b")) == []
 
 
+def test_token_shards_of_several_runs_in_a_folder(docs, tmp_dir):
+    few = docs.where("doc_id > 7")
+    for frame, key in ((docs, 5), (docs, 6), (few, 6), (few, 6), (docs, 5)):
+        files = set(os.listdir(tmp_dir))
+        rows = token_shards.write_shards(frame, tmp_dir, key=key, length=64, shard_sequences=10).collect()
+        read = list(token_shards.read_slots(tmp_dir))
+        assert len(read) == len(rows) and all(zlib.crc32(read[r["slot"]].tobytes()) == r["ids_crc32"] for r in rows)
+        assert files <= set(os.listdir(tmp_dir))
+    assert files == set(os.listdir(tmp_dir))  # the last run repeats the first
+
+
 @pytest.mark.parametrize("total", [1, 2, 5, 64, 1000])
 def test_permutation_reaches_every_slot(total):
     assert sorted(token_shards.permuted(np.arange(total), total, 9)) == list(range(total))
