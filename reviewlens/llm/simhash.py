@@ -166,10 +166,11 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, d
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, distance: int = DISTANCE) -> DataFrame:
     """The rows of ``docs`` with one document of each group, that with the smallest id; all columns are kept.
 
-    Of a group without any id all documents stay, since none of them can be told apart.
+    Null ids rank last; among equal ids, the text with the smallest hash stays.
     """
-    groups = near_duplicate_groups(docs, shingle_words, distance)
+    place = F.struct(F.col("doc_id").isNull().alias("without_id"), "doc_id", F.xxhash64("text").alias("text_hash"))
+    groups = near_duplicate_groups(docs.select(place.alias("doc_id"), "text"), shingle_words, distance)
     text_hash, dropped_id = free_name(docs, "text_hash"), free_name(docs, "dropped_id")
-    dropped = groups.where(~F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias(dropped_id), F.col("text_hash").alias(text_hash)).distinct()
+    dropped = groups.where("doc_id != component_id").select(F.col("doc_id.doc_id").alias(dropped_id), F.col("text_hash").alias(text_hash)).distinct()
     same = docs["doc_id"].eqNullSafe(dropped[dropped_id]) & (F.xxhash64(docs["text"]) == dropped[text_hash])
     return docs.join(dropped, same, "left_anti")

@@ -160,6 +160,14 @@ def test_near_duplicates(docs, empty):
     assert simhash.near_duplicate_groups(empty).count() == simhash.drop_near_duplicates(empty).count() == 0
 
 
+def test_one_near_duplicate_stays_without_ids(spark):
+    near = {n: [sentence(n, 400) + end for end in ("", " more", " less")] for n in (501, 502, 503)}
+    rows = [(None, t) for n in (501, 502) for t in near[n]] + [(7, near[503][0]), (7, near[503][1]), (None, near[503][2])]
+    kept = simhash.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), distance=6).collect()
+    assert sorted(next(n for n in near if r["text"] in near[n]) for r in kept) == [501, 502, 503]
+    assert [r["doc_id"] for r in kept if r["text"] in near[503]] == [7]
+
+
 def test_links_connect_all_values_within_the_distance(spark):
     r = np.random.default_rng(3)
     centres = r.integers(0, 1 << 63, 30, dtype=np.uint64)
