@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlens.config import work_dir
-from reviewlens.llm import bpe, exact_dedup, nearest, packing, quality, sharding, simhash, substring_dedup, token_shards, toxicity
+from reviewlens.llm import bpe, exact_dedup, language_model, nearest, packing, quality, sharding, simhash, substring_dedup, token_shards, toxicity
 from reviewlens.sources.tables import read_table
 
 SHARDS = 40
@@ -77,3 +77,11 @@ def judge_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     found = toxicity.judge(docs, toxicity_labels(spark, data_dir), ["poor", "toxic"])
     scores = F.col("toxic_scores")
     return found.select("doc_id", "toxic", F.get(scores, 1).alias("toxic_score"), F.get(scores, 0).alias("poor_score"))
+
+
+def score_language(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's probability by a neural language model and by word counts; a fifth of the ids is held out of the training."""
+    docs = documents(spark, data_dir)
+    held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 5 == 1
+    found = language_model.score_texts(docs, ~held_out).withColumn("learnt", ~F.col("learnt"))
+    return found.withColumnRenamed("learnt", "held_out")
