@@ -242,7 +242,6 @@ def repair(rows: DataFrame) -> Repair:
     marked = messages.join(first, "key", "left").withColumn("duplicate", F.coalesce(F.col("id") > F.col("first_id"), F.lit(False)))
     found = stored(decided(piece_tables(marked)), "repaired-conversations")
     texts = rows.groupBy(message_key().alias("key")).agg(F.first(F.struct("role", "text")).alias("message"))
-    placed = found.where("place is not null").join(texts, "key", "left").select(
-        "conv_id", "place", F.coalesce("new_role", "message.role").alias("role"), F.coalesce("message.text", F.lit("")).alias("text")
-    )
-    return Repair(placed, found.where("place is null").drop("place", "key", "new_role"))
+    kept = found.where("key is not null").join(texts, "key").select("conv_id", "place", F.coalesce("new_role", "message.role").alias("role"), "message.text")
+    inserted = found.where("place is not null and key is null").select("conv_id", "place", F.col("new_role").alias("role"), F.lit("").alias("text"))
+    return Repair(kept.unionByName(inserted), found.where("place is null").drop("place", "key", "new_role"))
