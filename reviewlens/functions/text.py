@@ -12,17 +12,16 @@ from pyspark.sql import types as T
 
 
 def _accent_table() -> tuple[str, str]:
-    """Pairs (accented letter, base letter) for Latin-1 Supplement and Latin Extended-A.
+    """Pairs (accented letter, base letter) for every script.
 
-    Built by rule: a letter whose canonical decomposition is one ASCII letter followed
-    only by combining marks maps to that ASCII letter.
+    Built by rule: a character whose canonical decomposition is one character followed only by
+    marks maps to that first one.
     """
     src, dst = [], []
-    for cp in range(0x00C0, 0x0180):
+    for cp in range(0x00C0, 0x20000):
         ch = chr(cp)
-        decomposed = unicodedata.normalize("NFD", ch)
-        base, marks = decomposed[0], decomposed[1:]
-        if marks and base.isascii() and base.isalpha() and all(unicodedata.combining(m) for m in marks):
+        base, *marks = unicodedata.normalize("NFD", ch)
+        if marks and all(unicodedata.category(m).startswith("M") for m in marks):
             src.append(ch)
             dst.append(base)
     return "".join(src), "".join(dst)
@@ -31,6 +30,17 @@ def _accent_table() -> tuple[str, str]:
 ACCENTED, UNACCENTED = _accent_table()
 
 
+def fold(c: Column) -> Column:
+    """Lower case, without accents (within a letter or as marks of their own)."""
+    plain = F.regexp_replace(F.translate(c, ACCENTED, UNACCENTED), r"\p{M}+", "")
+    return F.lower(F.when(c.rlike(r"[^\x00-\x7F]"), plain).otherwise(c))  # most texts have nothing to look up
+
+
+def words(c: Column) -> Column:
+    """The words of a text, with repeats: longest runs of letters, marks and decimal digits, folded."""
+    return F.regexp_extract_all(fold(c), F.lit(r"[\p{L}\p{Nd}]+"), F.lit(0))
+
+
 def strip_whitespace(c: Column) -> Column:
     """Remove leading and trailing whitespace of any kind (spaces, tabs, newlines)."""
     return F.regexp_replace(c, r"^\s+|\s+$", "")
@@ -42,13 +52,11 @@ def is_blank(c: Column) -> Column:
 
 
 def fold_city(c: Column) -> Column:
-    """City key for matching spelling variants: trimmed, lower case, accents removed
-    (within a letter or as marks of their own).
+    """City key for matching spelling variants: trimmed, lower case, accents removed.
 
     'Montréal ', 'MONTREAL' and 'montreal' all fold to 'montreal'.
     """
-    letters = F.translate(strip_whitespace(c), ACCENTED, UNACCENTED)
-    return F.lower(F.regexp_replace(letters, r"\p{M}+", ""))
+    return fold(strip_whitespace(c))
 
 
 def mailbox_address(part: Column) -> Column:

@@ -2,13 +2,14 @@
 
 Every ALS setting is passed explicitly: the library defaults of ``pyspark.ml`` differ
 from the classic three-argument training calls (regularisation 0.01, alpha 1.0).
-Block counts are a setting and never follow the cluster's size, because factors depend on
-them even with a fixed seed; raise them for models of many millions of users.
+Block counts follow the number of ratings and never the cluster's size, because factors depend on
+them even with a fixed seed.
 """
 
 from __future__ import annotations
 
 import json
+import math
 from dataclasses import asdict, dataclass
 
 from pyspark.ml.recommendation import ALS, ALSModel
@@ -27,8 +28,9 @@ class AlsSettings:
     alpha: float = 1.0
     implicit: bool = False
     seed: int = 42
-    user_blocks: int = 10
-    item_blocks: int = 10
+    user_blocks: int = 10  # at least
+    item_blocks: int = 10  # at least
+    ratings_per_block: int = 2_000_000
     checkpoint_interval: int = 10
 
     def to_json(self) -> str:
@@ -39,9 +41,19 @@ EXPLICIT = AlsSettings()
 IMPLICIT = AlsSettings(implicit=True)
 
 
+def block_counts(n_ratings: int, settings: AlsSettings) -> tuple[int, int]:
+    """User and item blocks for a number of ratings; a task trains one block at a time."""
+    needed = math.ceil(n_ratings / settings.ratings_per_block)
+    return max(settings.user_blocks, needed), max(settings.item_blocks, needed)
+
+
 def train(ratings: DataFrame, settings: AlsSettings) -> ALSModel:
-    """Fit ALS on (user INT, item INT, rating DOUBLE).  Empty input raises an error."""
+    """Fit ALS on (user INT, item INT, rating DOUBLE).  Empty input raises an error.
+
+    The ratings are counted first, so pass a stored table.
+    """
     require_columns(ratings, "user", "item", "rating")
+    user_blocks, item_blocks = block_counts(ratings.count(), settings)
     checkpoint_root(ratings.sparkSession)  # long lineages are cut in the shared folder
     als = ALS(
         rank=settings.rank,
@@ -50,8 +62,8 @@ def train(ratings: DataFrame, settings: AlsSettings) -> ALSModel:
         alpha=settings.alpha,
         implicitPrefs=settings.implicit,
         seed=settings.seed,
-        numUserBlocks=settings.user_blocks,
-        numItemBlocks=settings.item_blocks,
+        numUserBlocks=user_blocks,
+        numItemBlocks=item_blocks,
         checkpointInterval=settings.checkpoint_interval,
         userCol="user",
         itemCol="item",

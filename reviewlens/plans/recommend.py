@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -10,6 +11,8 @@ from pyspark.sql import functions as F
 from reviewlens.operators import model as als
 from reviewlens.operators import recommend as rec
 from reviewlens.operators import scoring
+from reviewlens.operators.blocks import top_k_by_dot
+from reviewlens.operators.fold_in import fold_in_users
 from reviewlens.operators.keys import assign_dense_ids
 from reviewlens.plans import common
 from reviewlens.plans import reference_sql as sql
@@ -152,7 +155,9 @@ def _ratings_of_reviews(users: DataFrame, businesses: DataFrame, reviews: DataFr
 
 def _all_ratings_of_reviews(spark: SparkSession, data_dir: str, out: str) -> ReviewRatings:
     reviews = common.current_reviews(spark, data_dir, common.REVIEW_KEYS)
-    return _ratings_of_reviews(common.users(spark, data_dir), common.businesses(spark, data_dir), reviews, out)
+    # Of the documents only ids and names are numbered, sorted and stored.
+    users, businesses = common.users(spark, data_dir).select("user_id", "name"), common.businesses(spark, data_dir).select("business_id", "name")
+    return _ratings_of_reviews(users, businesses, reviews, out)
 
 
 def _recommend_unreviewed(made: ReviewRatings, out: str) -> DataFrame:
@@ -246,6 +251,30 @@ def evaluate_top_ten(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return hits.agg(F.count(F.lit(1)).alias("n_users"), F.count("chosen").alias("model_hits"), F.count("listed").alias("popular_hits"))
 
 
+def fold_in_new_users(
+    spark: SparkSession, data_dir: str, cut: datetime = datetime(2018, 1, 1, tzinfo=timezone.utc), out_dir: str | None = None
+) -> DataFrame:
+    """(user_id, rank, business_id, name, score): ten unreviewed businesses for each user whose first rating is not before ``cut``.
+
+    The implicit model is trained on the ratings before ``cut`` and stored beside the id dictionaries.
+    New users get factors from the stored model and their own ratings; it is not trained again.
+    """
+    common.start(spark)
+    out = common.output_dir(spark, "fold_in_new_users", out_dir)
+    made = _all_ratings_of_reviews(spark, data_dir, out)
+    before = F.col("date") < F.lit(cut)
+    als.save_model(als.train_implicit(made.ratings.where(before)), f"{out}/model", als.IMPLICIT)
+    items = als.item_factors(als.load_model(f"{out}/model"))
+    new = made.ratings.join(made.ratings.where(before).select("user"), "user", "left_anti")
+    users = common.written(fold_in_users(new, items, als.IMPLICIT), f"{out}/new_user_factors")
+    top = top_k_by_dot(users, items, TOP_K, exclude=made.reviewed.join(users, "user", "left_semi"))
+    return (
+        top.join(made.user_ids.select(F.col("user_int_id").alias("user"), "user_id"), "user")
+        .join(made.business_ids.select(F.col("business_int_id").alias("item"), "business_id", "name"), "item")
+        .select("user_id", "rank", "business_id", "name", "score")
+    )
+
+
 def reviews_to_report_end_to_end(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The whole chain: load, sample, number, prepare, train, recommend, name, report.
 

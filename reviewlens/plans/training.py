@@ -21,18 +21,18 @@ def _store(spark: SparkSession, job: str, out_dir: str | None, fitted, settings)
 def train_explicit(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """(side, id, features) of an explicit ALS model on R; factors and settings are stored."""
     common.start(spark)
-    ratings = common.ratings(spark, data_dir)
-    fitted = als.train_explicit(ratings)
-    path = _store(spark, "train_explicit", out_dir, fitted, als.EXPLICIT)
+    out = common.output_dir(spark, "train_explicit", out_dir)
+    fitted = als.train_explicit(common.written(common.ratings(spark, data_dir), f"{out}/ratings"))
+    path = _store(spark, "train_explicit", out, fitted, als.EXPLICIT)
     return als.factor_rows(als.load_model(path))
 
 
 def train_implicit(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """(side, id, features) of an implicit-feedback ALS model on R; factors and settings are stored."""
     common.start(spark)
-    ratings = common.ratings(spark, data_dir)
-    fitted = als.train_implicit(ratings)
-    path = _store(spark, "train_implicit", out_dir, fitted, als.IMPLICIT)
+    out = common.output_dir(spark, "train_implicit", out_dir)
+    fitted = als.train_implicit(common.written(common.ratings(spark, data_dir), f"{out}/ratings"))
+    path = _store(spark, "train_implicit", out, fitted, als.IMPLICIT)
     return als.factor_rows(als.load_model(path))
 
 
