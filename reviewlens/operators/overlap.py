@@ -1,17 +1,18 @@
 """Items that share most of their users, exactly and without a row for every pair of a user's items.
 
 Items are numbered and cut into blocks.  A user's items within a block form one list, and the
-lists of a user meet in pairs; each pair of lists goes to the cell of its two blocks.  A task
-goes through its cells one by one and counts, in a matrix of BLOCK x BLOCK, how many users each
-two items share.  Only the ``k`` most similar items of every item leave a cell, and a window
-over those picks the final ones.
+lists of a user meet in pairs; each pair of lists goes to the cell of its two blocks.  The users of
+a cell are dealt out to several tasks.  Each counts, in a matrix of BLOCK x BLOCK, how many users
+every two items share, and the matrices of a cell are added up.  Only the ``k`` most similar items
+of every item leave a cell, and a window over those picks the final ones.
 
 So the shuffle grows with the blocks a user touches, not with the square of their items, and a
-task holds one matrix, however many users an item has.
+task holds one or two matrices, however many users an item has.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,10 +21,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from reviewlens.config import ship_package
+from reviewlens.config import default_parallelism, ship_package
 
 BLOCK = 2048
 PRODUCTS_TOGETHER = 2_000_000  # item pairs that are counted in one step
+PAIRS_WORTH_A_TASK = 10_000
+PAIRS_A_TASK = 2_000_000
 
 
 def lists_of(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -66,6 +69,11 @@ def most_similar(shared: np.ndarray, own: np.ndarray, others: np.ndarray, k: int
     return row[best], column[best], both[best], similarity[best]
 
 
+def shares(n_pairs: int, parallelism: int) -> int:
+    """Into how many tasks a cell's users are dealt: enough to use all cores, and more only where there are many pairs."""
+    return max(1, min(math.ceil(n_pairs / PAIRS_WORTH_A_TASK), max(parallelism, math.ceil(n_pairs / PAIRS_A_TASK))))
+
+
 def similar_items(pairs: DataFrame, k: int = 10) -> DataFrame:
     """For each item of the distinct ``pairs`` (user, item from 1 on, n_users of the item) the k most similar others.
 
@@ -79,8 +87,16 @@ def similar_items(pairs: DataFrame, k: int = 10) -> DataFrame:
     lists = lists.groupBy("user", "block").agg(F.collect_list("one").alias("items"))
     left = lists.select("user", F.col("block").alias("a"), F.col("items.at").alias("a_items"), F.col("items.n_users").alias("a_users"))
     right = lists.select("user", F.col("block").alias("b"), F.col("items.at").alias("b_items"), F.col("items.n_users").alias("b_users"))
+    parts = shares(pairs.count(), default_parallelism(pairs.sparkSession))
     # A single item makes no pair with itself.
-    met = left.join(right, "user").where("a < b or a = b and size(a_items) > 1").drop("user")
+    met = left.join(right, "user").where("a < b or a = b and size(a_items) > 1").withColumn("part", F.pmod(F.xxhash64("user"), F.lit(parts))).drop("user")
+
+    matrices = "a int, b int, shared binary, users binary"
+
+    def packed(cell: tuple[int, int], shared: np.ndarray, users: np.ndarray) -> pa.RecordBatch:
+        counts = pa.compress(shared.astype(np.int32).tobytes(), "zstd", asbytes=True)
+        columns = [pa.array([cell[0]], pa.int32()), pa.array([cell[1]], pa.int32()), pa.array([counts]), pa.array([users.tobytes()])]
+        return pa.RecordBatch.from_arrays(columns, names=["a", "b", "shared", "users"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cell, shared, users = None, None, None
@@ -90,13 +106,28 @@ def similar_items(pairs: DataFrame, k: int = 10) -> DataFrame:
             for begin, end in zip(edges, [*edges[1:], len(a)], strict=True):
                 if cell != (a[begin], b[begin]):
                     if cell:
-                        yield from best(cell, shared, users)
+                        yield packed(cell, shared, users)
                     cell, shared, users = (a[begin], b[begin]), np.zeros((BLOCK, BLOCK), np.int64), np.zeros((2, BLOCK), np.int64)
                 part = batch.slice(begin, end - begin)
                 left, right = lists_of(part.column("a_items")), lists_of(part.column("b_items"))
                 users[0, left[0]] = lists_of(part.column("a_users"))[0]
                 users[1, right[0]] = lists_of(part.column("b_users"))[0]
                 count_pairs(shared, left, right)
+        if cell:
+            yield packed(cell, shared, users)
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Add the matrices of each cell; an item's number of users is the same in all that know it."""
+        cell, shared, users = None, None, None
+        for batch in batches:
+            for i in range(batch.num_rows):
+                a, b, counts, known = (column[i] for column in batch.columns)
+                if cell != (a.as_py(), b.as_py()):
+                    if cell:
+                        yield from best(cell, shared, users)
+                    cell, shared, users = (a.as_py(), b.as_py()), np.zeros((BLOCK, BLOCK), np.int64), np.zeros((2, BLOCK), np.int64)
+                shared += np.frombuffer(pa.decompress(counts.as_buffer(), 4 * BLOCK * BLOCK, "zstd"), np.int32).reshape(BLOCK, BLOCK)
+                users = np.maximum(users, np.frombuffer(known.as_buffer(), np.int64).reshape(2, BLOCK))
         if cell:
             yield from best(cell, shared, users)
 
@@ -113,7 +144,8 @@ def similar_items(pairs: DataFrame, k: int = 10) -> DataFrame:
         columns = [pa.array(row + first, pa.int64()), pa.array(column + first_other, pa.int64()), pa.array(both, pa.int64()), pa.array(similarity, pa.float64())]
         return pa.RecordBatch.from_arrays(columns, names=["item", "other", "shared", "similarity"])
 
-    cells = met.repartition("a", "b").sortWithinPartitions("a", "b")
-    candidates = cells.mapInArrow(count, "item long, other long, shared long, similarity double")
+    counted = met.repartition("a", "b", "part").sortWithinPartitions("a", "b").mapInArrow(count, matrices)
+    cells = counted.repartition("a", "b").sortWithinPartitions("a", "b")
+    candidates = cells.mapInArrow(add_up, "item long, other long, shared long, similarity double")
     order = F.row_number().over(Window.partitionBy("item").orderBy(F.desc("similarity"), "other"))
     return candidates.withColumn("rank", order).where(F.col("rank") <= k).select("item", "rank", "other", "shared", "similarity")

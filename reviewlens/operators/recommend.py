@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reviewlens.config import work_dir
 from reviewlens.operators import blocks
 from reviewlens.operators.documents import require_columns
 from reviewlens.operators.scoring import mse_by_user, score_pairs
+from reviewlens.sources.tables import written
 
 UNSEEN = "unseen"
 RATED_BY_OTHERS = "rated_by_others"
@@ -103,7 +105,8 @@ def recommend_all(
     One plan for all users: blocked scoring, a window cut at k, the label join after the
     cut, and a left join of the per-user error (null when a user has no scored pair).
     """
-    solo = items_with_solo_rater(ratings) if candidates == RATED_BY_OTHERS else None
+    # Stored, so that Spark can split an item with very many ratings when these are joined to it.
+    solo = written(items_with_solo_rater(ratings), work_dir(ratings.sparkSession, "solo-raters")) if candidates == RATED_BY_OTHERS else None
     top = top_k_per_user(ratings, users, items, k, candidates, exclude, solo)
     named = attach_labels(top, labels)
     err = user_error(ratings, users, items, candidates, solo).select("user", "mse")

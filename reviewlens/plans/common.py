@@ -9,7 +9,7 @@ from reviewlens.config import configure, work_dir
 from reviewlens.functions.text import fold_city
 from reviewlens.operators.documents import collapse_copies, latest_version
 from reviewlens.sources import lines
-from reviewlens.sources.tables import read_table
+from reviewlens.sources.tables import read_table, written
 
 SAMPLE_CITY = "montreal"
 
@@ -22,12 +22,6 @@ def output_dir(spark: SparkSession, job: str, out_dir: str | None) -> str:
     return out_dir or work_dir(spark, job)
 
 
-def written(df: DataFrame, path: str) -> DataFrame:
-    """Write a table that several steps read, and read it back."""
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
 def businesses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Business documents with identical re-deliveries collapsed."""
     return collapse_copies(read_table(spark, data_dir, "business_docs"), "business_id")

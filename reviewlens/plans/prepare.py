@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reviewlens.config import work_dir
 from reviewlens.operators import blocks
 from reviewlens.operators.keys import assign_dense_ids
 from reviewlens.plans import common
@@ -64,11 +65,11 @@ def first_per_pair(reviews: DataFrame, keys: list[str], value: str = "stars", al
     """Every row beside the ``value`` of its pair's earliest row (by date, then review_id).
 
     A partial aggregate finds the earliest row per pair and a many-to-one join brings it
-    back, so a pair holding a large share of the rows is pre-aggregated map-side and its
-    join partition can be split by adaptive execution, instead of landing in one window task.
+    back.  The aggregate is stored first: both sides of the join are then plain shuffles, so
+    Spark can split a pair that holds a large share of the rows.
     """
     earliest = reviews.groupBy(*keys).agg(F.min_by(F.col(value), F.struct("date", "review_id")).alias(alias))
-    return reviews.join(earliest, keys)
+    return reviews.join(common.written(earliest, work_dir(reviews.sparkSession, "first-per-pair")), keys)
 
 
 def ratings_from_reviews(usable: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from reviewlens.functions.text import fold_city, strip_whitespace
 from reviewlens.operators.documents import lookup_nested, sql_query, union_by_key
 from reviewlens.operators.keys import assign_dense_ids
 from reviewlens.operators.overlap import similar_items
@@ -157,6 +158,33 @@ def sql_city_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def city_category_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(level, state, city, category, n_businesses, n_reviews, avg_stars) with subtotals per city and state and a grand total.
+
+    Spellings of a state or city are brought together.  A business counts in each of its categories, or in the
+    category null if it has none, and once in every subtotal.
+    """
+    common.start(spark)
+    reviews = common.current_reviews(spark, data_dir, ["business_id", "stars"]).where("business_id is not null")
+    figures = reviews.groupBy("business_id").agg(F.count(F.lit(1)).alias("reviews"), F.count("stars").alias("rated"), F.sum("stars").alias("stars"))
+    places = common.businesses(spark, data_dir).select(
+        "business_id", F.upper(strip_whitespace(F.col("state"))).alias("state"), fold_city(F.col("city")).alias("city"),
+        F.array_distinct(F.filter("categories", F.isnotnull)).alias("categories"),
+    )
+    counted = common.written(places.join(figures, "business_id", "left"), f"{common.output_dir(spark, 'city_category_totals', None)}/businesses")
+    totals = [
+        F.count(F.lit(1)).alias("n_businesses"), F.coalesce(F.sum("reviews"), F.lit(0)).alias("n_reviews"),
+        (F.sum("stars") / F.nullif(F.sum("rated"), F.lit(0))).alias("avg_stars"),
+    ]
+    category = counted.withColumn("category", F.explode_outer("categories")).groupBy("state", "city", "category").agg(*totals)
+    # The levels tell a state or city that is null from one that a subtotal leaves out.
+    above = counted.rollup("state", "city").agg(*totals, F.grouping_id().alias("left_out")).where("n_businesses > 0")
+    level = F.when(F.col("left_out") == 0, "city").when(F.col("left_out") == 1, "state").otherwise("all")
+    columns = ["level", "state", "city", "category", "n_businesses", "n_reviews", "avg_stars"]
+    above = above.withColumn("level", level).withColumn("category", F.lit(None).cast("string")).select(*columns)
+    return category.withColumn("level", F.lit("category")).select(*columns).unionByName(above)
+
+
 def first_reviews(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
     """The first ``n`` review rows received, with rank 1..n (a top-n sort, not a full sort)."""
     common.start(spark)
@@ -225,6 +253,21 @@ FROM ranked r LEFT JOIN businesses b ON b.business_id = r.similar_id
 WHERE rank <= 10
 """
 
+CITY_CATEGORY_TOTALS_SQL = with_(sql.CURRENT_REVIEWS, sql.BUSINESSES) + """
+, places AS (
+  SELECT business_id, upper(trim(state)) AS state, lower(strip_accents(trim(city))) AS city,
+         CASE WHEN len(list_distinct(categories)) > 0 THEN list_distinct(categories) ELSE [NULL] END AS categories  -- without nulls
+  FROM businesses
+)
+, reviews AS (SELECT p.*, r.review_id, r.stars FROM places p LEFT JOIN current_reviews r ON r.business_id = p.business_id)
+SELECT 'category' AS level, state, city, category, count(DISTINCT business_id) AS n_businesses, count(review_id) AS n_reviews, avg(stars) AS avg_stars
+FROM (SELECT *, unnest(categories) AS category FROM reviews) GROUP BY state, city, category
+UNION ALL
+SELECT CASE grouping(state, city) WHEN 0 THEN 'city' WHEN 1 THEN 'state' ELSE 'all' END, state, city, NULL,
+       count(DISTINCT business_id), count(review_id), avg(stars)
+FROM reviews GROUP BY GROUPING SETS ((state, city), (state), ()) HAVING count(DISTINCT business_id) > 0
+"""
+
 CITY_SUMMARY_REFERENCE_SQL = with_(sql.CURRENT_REVIEWS, sql.BUSINESSES) + """
 SELECT b.state, b.city, count(DISTINCT b.business_id) AS n_businesses, count(r.review_id) AS n_reviews
 FROM businesses b LEFT JOIN current_reviews r ON r.business_id = b.business_id

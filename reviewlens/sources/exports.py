@@ -56,15 +56,19 @@ def csv_field(value: Column) -> Column:
 
 
 def export_csv(df: DataFrame, path: str) -> None:
-    """Write CSV with a header line per file.
+    """Write CSV with a header line in every file; an empty table gives one file with the header alone.
 
-    The lines are made here because Spark's CSV writer leaves edge spaces unquoted.  The header
-    goes in front of the first row that a task writes; an empty table has none.
+    The lines are made here because Spark's CSV writer leaves edge spaces unquoted.  The header goes in
+    front of the first row that a task writes, and a task writes one file, whatever the session's limit
+    of records per file is.
     """
-    header = ",".join(df.columns) + "\n"
+    header = ",".join(df.columns)
     first_in_task = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)) == 0
     line = F.concat_ws(",", *[csv_field(F.col(c)) for c in df.columns])
-    df.select(F.concat(F.when(first_in_task, F.lit(header)).otherwise(""), line).alias("value")).write.mode("overwrite").text(path)
+    lines = df.select(F.concat(F.when(first_in_task, F.lit(header + "\n")).otherwise(""), line).alias("value"))
+    lines.write.mode("overwrite").option("maxRecordsPerFile", 0).text(path)
+    if df.sparkSession.read.text(path).isEmpty():
+        df.sparkSession.createDataFrame([(header,)], "value string").coalesce(1).write.mode("overwrite").text(path)
     rename_parts(df.sparkSession, path, ".txt", ".csv")
 
 

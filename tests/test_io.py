@@ -78,6 +78,20 @@ def test_csv_round_trip_with_quotes(spark, tmp_dir):
     assert '"Smith, DDS"' in text and '"Le ""Petit"""' in text
 
 
+def test_every_csv_file_has_a_header(spark, tmp_dir):
+    df = spark.range(20).selectExpr("id", "concat(' ', id) AS name").repartition(3)
+    spark.conf.set("spark.sql.files.maxRecordsPerFile", "4")
+    try:
+        exports.export_csv(df, f"{tmp_dir}/some")
+        exports.export_csv(df.where("id < 0"), f"{tmp_dir}/none")
+    finally:
+        spark.conf.unset("spark.sql.files.maxRecordsPerFile")
+    for name, count in (("some", 20), ("none", 0)):
+        files = glob.glob(f"{tmp_dir}/{name}/*.csv")
+        assert files and all(open(f).readline() == "id,name\n" for f in files)
+        assert exports.read_csv(spark, f"{tmp_dir}/{name}", "id long, name string").count() == count
+
+
 def test_export_labels_equals_labels(spark, sf001, tmp_dir):
     back = export_business_labels_csv(spark, sf001, out_dir=tmp_dir)
     labels = business_labels(spark, sf001)

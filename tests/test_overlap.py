@@ -23,6 +23,7 @@ def brute_force(pairs, k):
 def test_similar_items_match_brute_force(spark, monkeypatch, block, together):
     monkeypatch.setattr(overlap, "BLOCK", block)
     monkeypatch.setattr(overlap, "PRODUCTS_TOGETHER", together)
+    monkeypatch.setattr(overlap, "PAIRS_WORTH_A_TASK", 100)
     r = random.Random(4)
     pairs = {(r.randrange(80), min(r.randrange(1, 41), r.randrange(1, 41))) for _ in range(400)}
     pairs |= {(500, item) for item in range(1, 41)} | {(u, 1) for u in range(600, 700)} | {(999, 41)}
