@@ -13,16 +13,18 @@ def components(edges: DataFrame) -> DataFrame:
 
     Each round hangs a node's larger neighbours on its smallest one, then its smaller ones; the
     edges that are left when nothing changes are stars.  Rounds grow with the logarithm of the
-    component size.  Neighbours are never gathered: a minimum is joined back to the edges.
+    component size.  Neighbours are never gathered: a minimum is joined back to the edges.  The minima are
+    stored first: both sides of a join are then plain shuffles, and Spark can split a node with many neighbours.
     """
     edges = stored(edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a != b").distinct(), "edges")
     state = None
     while True:
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        least = both.groupBy("a").agg(F.least("a", F.min("b")).alias("root"))
+        least = stored(both.groupBy("a").agg(F.least("a", F.min("b")).alias("root")), "least-neighbours")
         large = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("root").alias("b"))
         # Every node now points at smaller ones only; its neighbours there move to the smallest.
-        least = large.groupBy("a").agg(F.min("b").alias("root"))
+        large = stored(large, "larger-neighbours")
+        least = stored(large.groupBy("a").agg(F.min("b").alias("root")), "least-neighbours")
         moved = large.join(least, "a").where("b != root").select(F.col("b").alias("a"), F.col("root").alias("b"))
         edges = stored(moved.unionByName(least.select("a", F.col("root").alias("b"))).distinct(), "edges")
         found = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()

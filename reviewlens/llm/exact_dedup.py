@@ -6,8 +6,10 @@ again; the second asks it about every row.  A row with a position that was hit o
 no equal, and passes straight through.  Only the others shuffle, to be grouped by the whole
 SHA-256, so a wrong hit costs a little traffic and never changes the result.
 
-The filter has BITS_PER_ROW positions a row in each of its lanes, up to MAX_BITS a lane, which
-bounds what is broadcast (LANES * MAX_BITS / 8 bytes).  Beyond that size more rows shuffle.
+The filter has BITS_PER_ROW positions a row in each of its lanes.  A lane has MAX_BITS at most, which
+bounds what is broadcast (LANES * MAX_BITS / 8 bytes) and what a task needs.  Larger tables are cut
+into ranges of hashes, one filter each, that go one after another.  Their rows are stored sorted by
+hash within every file, so that a range reads only its share.
 
 Null texts count as empty, and all empty texts are equal.  Of equal texts the one with the most
 code points stays, then the one with the smallest id (null ids last), then any one.  Repeated
@@ -16,7 +18,10 @@ rows are equal texts like others: one stays.  An empty table gives an empty resu
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
+from functools import reduce
+from operator import and_
 
 import numpy as np
 import pandas as pd
@@ -32,7 +37,7 @@ LANES = 3
 BITS_PER_ROW = 8
 MAX_BITS = 1 << 27
 SEGMENT = 1 << 16  # positions of a lane that are merged together
-BUILDERS = 64  # tasks that fill a filter of their own in the first pass
+BUILDERS = 64  # tasks that fill a filter of their own in the first pass, from stored hashes
 
 
 def text_digest(text: str | Column) -> Column:
@@ -52,17 +57,21 @@ def repeated_positions(digests: DataFrame, bits: int) -> np.ndarray:
     segment = min(SEGMENT, bits)
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        once, again = np.zeros((2, LANES, bits), bool)
+        once, again = np.zeros((2, LANES, bits // 8), np.uint8)
         for batch in batches:
             for lane, hit in enumerate(positions(batch.column(0).to_pylist(), bits).T):
                 hit, count = np.unique(hit, return_counts=True)
-                again[lane, hit[(count > 1) | once[lane, hit]]] = True
-                once[lane, hit] = True
+                if len(hit):
+                    byte, bit = hit >> 3, (128 >> (hit & 7)).astype(np.uint8)
+                    seen = np.where((count > 1) | (once[lane, byte] & bit > 0), bit, 0).astype(np.uint8)
+                    first = np.flatnonzero(np.r_[True, byte[1:] != byte[:-1]])
+                    again[lane, byte[first]] |= np.bitwise_or.reduceat(seen, first)
+                    once[lane, byte[first]] |= np.bitwise_or.reduceat(bit, first)
         for lane in range(LANES):
             for begin in range(0, bits, segment):
-                part = slice(begin, begin + segment)
+                part = slice(begin // 8, (begin + segment) // 8)
                 if once[lane, part].any():
-                    packed = [np.packbits(x[lane, part]).tobytes() for x in (once, again)]
+                    packed = [x[lane, part].tobytes() for x in (once, again)]
                     yield pa.RecordBatch.from_pylist([{"lane": lane, "begin": begin, "once": packed[0], "again": packed[1]}], schema=filled)
 
     def merge(table: pa.Table) -> pa.Table:
@@ -80,8 +89,15 @@ def repeated_positions(digests: DataFrame, bits: int) -> np.ndarray:
     return found
 
 
+def hash_ranges(digest: Column, rows: int) -> list[Column]:
+    """Conditions that cut a table of so many rows into ranges of hashes, each small enough for one filter."""
+    n = max(1, math.ceil(rows * BITS_PER_ROW / MAX_BITS))
+    edges = [f"{(i << 32) // n:08x}" for i in range(1, n)]
+    return [reduce(and_, ([digest >= a] if a else []) + ([digest < b] if b else []), F.lit(True)) for a, b in zip([None, *edges], [*edges, None], strict=True)]
+
+
 def maybe_repeated(digests: DataFrame, digest: Column) -> Column:
-    """Second pass: false only where no other row of ``digests`` (one column) has this digest."""
+    """Second pass: false only where no other row of ``digests`` (one column, stored) has this digest."""
     spark = digests.sparkSession
     ship_package(spark)
     rows = max(digests.count(), 1)
@@ -103,15 +119,20 @@ def duplicate_groups(docs: DataFrame) -> DataFrame:
 
     Returns doc_id, keep_id, group_size, kept, text_sha256.
     """
-    rows = stored(
-        docs.select(
-            "doc_id",
-            text_digest("text").alias("text_sha256"),
-            F.length(F.coalesce("text", F.lit(""))).alias("points"),
-            F.monotonically_increasing_id().alias("row"),
-        ),
-        "digests",
+    rows = docs.select(
+        "doc_id",
+        text_digest("text").alias("text_sha256"),
+        F.length(F.coalesce("text", F.lit(""))).alias("points"),
+        F.monotonically_increasing_id().alias("row"),
     )
+    rows = stored(rows.sortWithinPartitions("text_sha256"), "digests")
+    ranges = hash_ranges(F.col("text_sha256"), rows.count())
+    parts = [groups_of_range(rows.where(one)) for one in ranges]
+    return reduce(DataFrame.unionByName, parts if len(parts) == 1 else [stored(part, "duplicate-groups") for part in parts])
+
+
+def groups_of_range(rows: DataFrame) -> DataFrame:
+    """``duplicate_groups`` of the rows of one range of hashes."""
     rows = rows.withColumn("repeated", maybe_repeated(rows.select("text_sha256"), F.col("text_sha256")))
     single = rows.where(~F.col("repeated")).select(
         "doc_id", F.col("doc_id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"), F.lit(True).alias("kept"), "text_sha256"
@@ -129,9 +150,22 @@ def duplicate_groups(docs: DataFrame) -> DataFrame:
 
 def drop_duplicates(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` without those whose text equals that of a row that stays; all columns are kept."""
-    digest, place = free_name(docs, "digest"), free_name(docs, "place")
+    digest = free_name(docs, "digest")
     marked = docs.withColumn(digest, text_digest("text"))
-    repeated = maybe_repeated(marked.select(digest), F.col(digest))
+    digests = stored(marked.select(digest).sortWithinPartitions(digest), "digests")
+    ranges = hash_ranges(F.col(digest), digests.count())
+    if len(ranges) == 1:
+        return first_of_range(marked, digests, digest)
+    # One filter at a time, so what comes of each range is stored before the next.
+    marked = stored(marked.sortWithinPartitions(digest), "marked-documents")
+    parts = [stored(first_of_range(marked.where(one), digests.where(one), digest), "kept-documents") for one in ranges]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def first_of_range(marked: DataFrame, digests: DataFrame, digest: str) -> DataFrame:
+    """``drop_duplicates`` of rows that have their hash in the column ``digest``, which goes."""
+    place = free_name(marked, "place")
+    repeated = maybe_repeated(digests, F.col(digest))
     order = [F.length(F.coalesce("text", F.lit(""))).desc(), F.col("doc_id").asc_nulls_last(), F.col("text")]
     first = (
         marked.where(repeated)

@@ -15,6 +15,8 @@ says: at a word pair whose hash is the smallest among its RADIUS neighbours on e
 MAX_WORDS after that where none is (in text that repeats one word).
 Copies of a passage are thus cut alike wherever they stand, but for a few words at their edges.
 
+Digests have 96 bits and come from 64-bit hashes of the words, so different lines don't meet by chance.
+
 Null texts stay null and empty ones empty.  A text may end up empty; its row stays.  Rows equal in
 id and text count as one document, so they are cut alike.  Null ids rank last.
 An empty table gives an empty result.
@@ -23,11 +25,11 @@ An empty table gives an empty result.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import xxhash
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -38,38 +40,43 @@ RADIUS = 4
 MAX_WORDS = 16
 MIN_WORDS = 16
 MIN_LINE_WORDS = 3
-LINE = np.uint64(1 << 63)  # keeps the digests of lines apart from those of units
+LINE = np.uint64(0x9E3779B97F4A7C15)  # keeps the digests of lines apart from those of units
+STEP = np.uint64(0xD1B54A32D192ED03)  # makes a word's share of a digest depend on its place; any odd number
 REMOVED = "array<struct<start:int,end:int,keep_id:{id},keep_byte:int>>"
 
 
+def digests(words: np.ndarray, place: np.ndarray, first: np.ndarray, kind: np.uint64) -> np.ndarray:
+    """For each stretch of words from ``first`` on, two numbers made of their hashes and places."""
+    spread = mix(words + (place.astype(np.uint64) + np.uint64(1)) * STEP ^ kind)
+    return np.stack([np.add.reduceat(x, first) for x in (spread, mix(spread ^ words))])
+
+
 def units(text: bytes, min_line_words: int = MIN_LINE_WORDS) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Digest, first byte and end of each unit and whole line, and if it is a line; each reaches to the next one's first word."""
+    """Digests (two rows), first byte and end of each unit and whole line, and if it is a line; each reaches to the next one's first word."""
     words = text.lower().split()
     if not words:
-        return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, bool)
+        return np.zeros((2, 0), np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, bool)
     raw = np.frombuffer(text, np.uint8)
     space = (raw == 32) | (raw >= 9) & (raw <= 13)
     starts = np.flatnonzero(~space & np.r_[True, space[:-1]])
     lines = np.cumsum(raw == 10)[starts]
-    hashes = np.fromiter(map(crc32, words), np.uint64, len(words))
+    hashes = np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
     pairs = np.full(len(words) + 2 * RADIUS, np.iinfo(np.uint64).max)
-    pairs[RADIUS + 1 : RADIUS + len(words)] = mix(hashes[:-1] << np.uint64(32) | hashes[1:])
+    pairs[RADIUS + 1 : RADIUS + len(words)] = mix(hashes[:-1] * STEP + hashes[1:])
     around = np.lib.stride_tricks.sliding_window_view(pairs, 2 * RADIUS + 1)
     least = (around[:, RADIUS] == around.min(1)) & (around[:, RADIUS] != around[:, RADIUS - 1])
     line = np.flatnonzero(np.r_[True, lines[1:] != lines[:-1]])
     line_words = np.diff(np.r_[line, len(words)])
-    place = (np.arange(len(words)) - np.repeat(line, line_words)).astype(np.uint64)
-    line_digests = np.add.reduceat(mix(hashes | place << np.uint64(32) | LINE), line)
+    line_digests = digests(hashes, np.arange(len(words)) - np.repeat(line, line_words), line, LINE)
     line_ends = np.r_[starts[line[1:]], len(text)]
     whole = line_words >= min_line_words
     least[line] = True
     first = np.flatnonzero(least)
     place = np.arange(len(words)) - np.repeat(first, np.diff(np.r_[first, len(words)]))
     first, place = np.flatnonzero(place % MAX_WORDS == 0), place % MAX_WORDS
-    digests = np.add.reduceat(mix(hashes | place.astype(np.uint64) << np.uint64(32)), first)
     begins = starts[first]
     return (
-        np.r_[digests, line_digests[whole]], np.r_[begins, starts[line[whole]]], np.r_[begins[1:], len(text), line_ends[whole]],
+        np.concatenate([digests(hashes, place, first, np.uint64(0)), line_digests[:, whole]], 1), np.r_[begins, starts[line[whole]]], np.r_[begins[1:], len(text), line_ends[whole]],
         np.repeat([False, True], [len(first), whole.sum()]),
     )
 
@@ -101,30 +108,35 @@ def passages(repeats: list[dict], text: bytes, min_words: int) -> list[tuple]:
     return found
 
 
+def text_hash(text: Column | str = "text") -> Column:
+    """Tells apart the texts of rows with the same id."""
+    return F.shiftright(F.xxhash64(text), 32).cast("int")
+
+
 def repeated_units(docs: DataFrame, min_line_words: int = MIN_LINE_WORDS) -> DataFrame:
     """Units and lines of ``docs`` (doc_id, text) that occur earlier: doc_id, text_hash, start, end, line, keep_id, keep_byte."""
-    rows = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
-    schema = f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, text_hash long, digest long, start int, end int, line boolean"
+    rows = docs.select("doc_id", text_hash().alias("text_hash"), "text")
+    schema = f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, text_hash int, digest long, check int, start int, end int, line boolean"
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in portions(batches):
             found = [units(text, min_line_words) for text in text_bytes(batch.column(2))]
-            doc = pa.array(np.repeat(np.arange(len(found)), [len(u[0]) for u in found]))
-            digests, starts, ends, lines = (np.concatenate(x) for x in zip(*found, strict=True))
+            doc = pa.array(np.repeat(np.arange(len(found)), [len(u[1]) for u in found]))
+            digest, starts, ends, lines = (np.concatenate(x, -1) for x in zip(*found, strict=True))
             yield pa.RecordBatch.from_arrays(
                 [
-                    batch.column(0).take(doc), batch.column(1).take(doc), pa.array(digests.view(np.int64)), pa.array(starts, pa.int32()),
-                    pa.array(ends, pa.int32()), pa.array(lines),
+                    batch.column(0).take(doc), batch.column(1).take(doc), pa.array(digest[0].view(np.int64)),
+                    pa.array((digest[1] >> np.uint64(32)).astype(np.uint32).view(np.int32)), pa.array(starts, pa.int32()), pa.array(ends, pa.int32()), pa.array(lines),
                 ],
-                names=["doc_id", "text_hash", "digest", "start", "end", "line"],
+                names=["doc_id", "text_hash", "digest", "check", "start", "end", "line"],
             )
 
     found = stored(rows.mapInArrow(cut, schema), "units")
     place = F.struct(F.col("doc_id").isNull().alias("without_id"), "doc_id", "text_hash", "start")
-    groups = found.groupBy("digest").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first != last")
+    groups = found.groupBy("digest", "check").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first != last")
     # Stored, so that both sides of the join are plain shuffles and a unit that very many documents have can be split.
-    groups = stored(groups.select("digest", "first"), "repeated-units")
-    return found.join(groups, "digest").where(place != F.col("first")).select(
+    groups = stored(groups.select("digest", "check", "first"), "repeated-units")
+    return found.join(groups, ["digest", "check"]).where(place != F.col("first")).select(
         "doc_id", "text_hash", "start", "end", "line", F.col("first.doc_id").alias("keep_id"), F.col("first.start").alias("keep_byte")
     )
 
@@ -141,7 +153,7 @@ def remove_repeats(docs: DataFrame, min_words: int = MIN_WORDS, removed: str = "
     repeats = repeated_units(docs, min_line_words).groupBy("doc_id", "text_hash").agg(F.collect_set(F.struct("start", "end", "line", "keep_id", "keep_byte")).alias("repeats"))
     names = [free_name(docs, n) for n in ("repeat_id", "repeat_hash", "repeats")]
     repeats = repeats.toDF(*names)
-    same = docs["doc_id"].eqNullSafe(repeats[names[0]]) & (F.xxhash64(docs["text"]) == repeats[names[1]])
+    same = docs["doc_id"].eqNullSafe(repeats[names[0]]) & (text_hash(docs["text"]) == repeats[names[1]])
     joined = docs.join(repeats, same, "left").drop(*names[:2])
     schema = T.StructType([*docs.schema.fields, T.StructField(removed, T._parse_datatype_string(REMOVED.format(id=id_type)))])
     text_at, repeats_at = docs.columns.index("text"), len(docs.columns)

@@ -136,8 +136,11 @@ def test_exact_duplicates(docs, empty):
 
 def test_a_full_bloom_filter_changes_nothing(docs, monkeypatch):
     expected = sorted(map(str, exact_dedup.duplicate_groups(docs).drop("kept").collect()))
-    monkeypatch.setattr(exact_dedup, "MAX_BITS", 8)
+    kept = sorted(equal_text_key(r["text"]) for r in exact_dedup.drop_duplicates(docs).collect())
+    monkeypatch.setattr(exact_dedup, "MAX_BITS", 8)  # many ranges of hashes, each with a full filter
     assert sorted(map(str, exact_dedup.duplicate_groups(docs).drop("kept").collect())) == expected
+    monkeypatch.setattr(exact_dedup, "MAX_BITS", 64)
+    assert sorted(equal_text_key(r["text"]) for r in exact_dedup.drop_duplicates(docs).collect()) == kept
 
 
 def plain_fingerprint(text):
@@ -229,6 +232,13 @@ def test_repeated_lines_are_removed_however_long_their_surroundings(spark):
     assert rows[8]["text"] == ""
 
 
+def test_lines_that_differ_in_one_word_stay(spark):
+    # These two numbers have the same CRC-32.
+    texts = [(1, "order 903291985642 shipped"), (2, "order 657590501813 shipped"), (3, "shipped order 903291985642")]
+    rows = substring_dedup.remove_repeats(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    assert sorted((r["doc_id"], r["text"]) for r in rows) == texts
+
+
 def test_equal_rows_lose_a_shared_passage_alike(spark):
     passage = sentence(77, 60)
     texts = {1: f"{sentence(101, 50)} {passage}", 2: f"{sentence(102, 50)} {passage} {sentence(202, 50)}", None: f"{sentence(103, 50)} {passage} {sentence(203, 50)}"}
