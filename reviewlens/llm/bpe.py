@@ -20,6 +20,7 @@ import hashlib
 import json
 import os
 import re
+import unicodedata
 from collections.abc import Iterator
 
 import numpy as np
@@ -36,8 +37,8 @@ VOCABULARY_FILE = "word_bpe_49k.json"
 WORD_END = "</w>"
 # The vocabulary's pre-tokenizer pattern, and a blank between words of a request.
 PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+| ")
-# Words of other characters, and special tokens, go to the tokenizers library.
-UNUSUAL = re.compile(r"[^\x21-ɏ]|<\|")
+LATIN = re.compile(r"[\x00-ɏ]*")
+UNUSUAL = regex.compile(r"[\x00-\x20\x7f]|<\||\p{M}\p{M}")
 GROUP_BYTES = 1 << 20
 
 
@@ -92,7 +93,7 @@ class Codec:
         if len(self.known) > self.max_words:
             self.known = {}
         new = [word for word in words if word not in self.known]
-        odd = [word for word in new if UNUSUAL.search(word.decode())]
+        odd = [word for word in new if unusual(word.decode())]
         for word in odd:
             ids = self.library.encode(word.decode(), add_special_tokens=False).ids
             self.known[word] = np.array(ids, "<u4").tobytes()
@@ -101,7 +102,7 @@ class Codec:
             self.known.update(zip(usual, self.encode_words(usual), strict=True))
 
     def encode_words(self, words: list[bytes]) -> list[bytes]:
-        pieces = "\n".join(PIECES.findall(b" ".join(words).decode().lower())) + "\n"
+        pieces = "\n".join(PIECES.findall(normalised(b" ".join(words).decode()))) + "\n"
         raw = np.frombuffer(pieces.encode(), np.uint8)
         left, right = raw[:-1], raw[1:]
         starts_character = (right & 0xC0) != 0x80
@@ -120,6 +121,21 @@ class Codec:
         return " ".join(map(self.tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
 
 
+def unusual(word: str) -> bool:
+    """True for a word with control characters, special tokens, marks in a row or unassigned characters.
+
+    Versions of Unicode treat the last two differently, so these words go to the tokenizers library.
+    """
+    return bool(UNUSUAL.search(word)) or not LATIN.fullmatch(word) and "Cn" in map(unicodedata.category, word)
+
+
+def normalised(text: str) -> str:
+    """Composed characters in lower case, each on its own (a final sigma is like any other)."""
+    if LATIN.fullmatch(text):
+        return text.lower()
+    return "".join(map(str.lower, unicodedata.normalize("NFC", text)))
+
+
 def groups(texts: list[bytes]) -> Iterator[list[bytes]]:
     """The texts in runs of about GROUP_BYTES."""
     group, size = [], 0

@@ -102,6 +102,19 @@ def test_packing_holds_every_id_once(docs, empty, library):
     assert packing.pack(empty).count() == 0
 
 
+def test_all_scripts_are_cut_like_the_library(library):
+    codec = bpe.Codec(bpe.read_vocabulary())
+    r = random.Random(9)
+    letters = [chr(i) for begin, end in ((0x370, 0x530), (0x5D0, 0x5EB), (0x905, 0x940), (0x3041, 0x30FF), (0x4E00, 0x4F00), (0xAC00, 0xAD00), (0x1F600, 0x1F640)) for i in range(begin, end)]
+    texts = ["ΟΔΟΣ Σίσυφος", "İstanbul е\u0308лка 東京 2024年", *("".join(r.choice([*letters, " ", "'s", "7"]) for _ in range(40)) for _ in range(500))]
+    expected = [ids_of(library, text) for text in texts]
+    # The library gets only words that hold something that versions of Unicode treat differently.
+    sent, encode = [], codec.library.encode
+    codec.library = type("Library", (), {"encode": lambda _, word, **options: sent.append(word) or encode(word, **options)})()
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in codec.encode([t.encode() for t in texts])] == expected
+    assert all(bpe.unusual(word) for word in sent) and len(sent) < 500
+
+
 def test_windows_fill_up_and_step_groups_are_even():
     lengths = [random.Random(5).randrange(1, 9000) for _ in range(400)]
     filled, left = packing.fill_windows(lengths, packing.WINDOWS)
