@@ -38,6 +38,7 @@ WORD_END = "</w>"
 # The vocabulary's pre-tokenizer pattern, and a blank between words of a request.
 PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+| ")
 LATIN = re.compile(r"[\x00-ɏ]*")
+PLAIN = re.compile(r"[\x21-\x7e\x80-ɏ]*")
 UNUSUAL = regex.compile(r"[\x00-\x20\x7f]|<\||\p{M}\p{M}")
 GROUP_BYTES = 1 << 20
 
@@ -126,7 +127,9 @@ def unusual(word: str) -> bool:
 
     Versions of Unicode treat the last two differently, so these words go to the tokenizers library.
     """
-    return bool(UNUSUAL.search(word)) or not LATIN.fullmatch(word) and "Cn" in map(unicodedata.category, word)
+    if PLAIN.fullmatch(word):
+        return "<|" in word
+    return bool(UNUSUAL.search(word)) or "Cn" in map(unicodedata.category, word)
 
 
 def normalised(text: str) -> str:
