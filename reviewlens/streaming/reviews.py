@@ -2,26 +2,87 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from reviewlens import schemas
 from reviewlens.plans import common
 from reviewlens.plans import reference_sql as sql
 from reviewlens.plans.reference_sql import with_
-from reviewlens.sources.tables import table_path
-from reviewlens.streaming.upsert import BatchLog, stream_source
+from reviewlens.sources.tables import path_exists, table_path
+from reviewlens.streaming.upsert import BATCH, BatchLog, stream_source
 
 
 def review_log(target: str) -> BatchLog:
     return BatchLog(target, "review_id", "ingested_at", schemas.REVIEW)
 
 
-def business_figures(reviews: DataFrame) -> DataFrame:
-    """(business_id, n_reviews, n_rated, avg_stars) over current reviews."""
-    return reviews.filter(F.col("business_id").isNotNull()).groupBy("business_id").agg(
-        F.count(F.lit(1)).alias("n_reviews"), F.count("stars").alias("n_rated"), F.avg("stars").alias("avg_stars")
-    )
+# What is remembered of a review, and what a batch adds to the figures of a business (or takes off).
+SEEN = "received long, business_id string, stars double"
+CHANGE = "business_id string, n_reviews long, n_rated long, sum_stars double"
+
+
+def figure_changes(review_id: tuple, versions: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """What new versions of a review change: the newest one counts, and the one that counted before no longer does."""
+    old = new = state.get if state.exists else None
+    for part in versions:
+        for version in zip(part["received"].tolist(), part["business_id"], part["stars"], strict=True):
+            if new is None or version[0] > new[0]:
+                new = version
+    if new is old:
+        return
+    received, business, stars = new
+    new = (received, business, None if pd.isna(stars) else stars)
+    state.update(new)
+    changes = [
+        (business, sign, sign * (stars is not None), sign * (stars or 0.0))
+        for sign, (_, business, stars) in ((-1, old or (None, None, None)), (1, new)) if business is not None
+    ]
+    if changes:
+        yield pd.DataFrame(changes, columns=["business_id", "n_reviews", "n_rated", "sum_stars"])
+
+
+class BusinessFigures:
+    """Review figures per business as a log of changes: a batch adds a row for each business it touches.
+
+    A replayed batch replaces its own rows.  ``compact`` writes the sums to a new folder when the log has grown long.
+    """
+
+    def __init__(self, target: str):
+        self.target = target.rstrip("/")
+
+    def write(self, changes: DataFrame, batch_id: int) -> None:
+        summed(changes).write.mode("overwrite").parquet(f"{self.target}/{BATCH}={batch_id}")
+
+    def sums(self, spark: SparkSession) -> DataFrame:
+        if not path_exists(spark, self.target):
+            return spark.createDataFrame([], CHANGE)
+        return summed(spark.read.schema(CHANGE).option("basePath", self.target).parquet(self.target))
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """(business_id, n_reviews, n_rated, avg_stars) of businesses with reviews."""
+        average = F.when(F.col("n_rated") > 0, F.col("sum_stars") / F.col("n_rated"))
+        return self.sums(spark).where("n_reviews > 0").select("business_id", "n_reviews", "n_rated", average.alias("avg_stars"))
+
+    def compact(self, spark: SparkSession, target: str) -> BusinessFigures:
+        """The current sums as the first batch of a new log at ``target``."""
+        log = BusinessFigures(target)
+        log.write(self.sums(spark), -1)
+        return log
+
+
+def summed(changes: DataFrame) -> DataFrame:
+    return changes.groupBy("business_id").agg(*[F.sum(c).alias(c) for c in ("n_reviews", "n_rated", "sum_stars")])
+
+
+def started(stream: DataFrame, write: Callable[[DataFrame, int], None], progress: str, available_now: bool) -> StreamingQuery:
+    writer = stream.writeStream.foreachBatch(write).option("checkpointLocation", progress)
+    return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")).start()
 
 
 def run_review_stream(
@@ -31,7 +92,7 @@ def run_review_stream(
     progress: str,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
-):
+) -> StreamingQuery:
     """Start the review stream from ``source`` into ``target``; progress is saved in ``progress``.
 
     Returns the StreamingQuery.  With ``available_now`` the query processes what is
@@ -39,9 +100,28 @@ def run_review_stream(
     """
     common.start(spark)
     stream = stream_source(spark, source, schemas.REVIEW, max_files_per_trigger)
-    writer = stream.writeStream.foreachBatch(review_log(target).write).option("checkpointLocation", progress)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
-    return writer.start()
+    return started(stream, review_log(target).write, progress, available_now)
+
+
+def run_figure_stream(
+    spark: SparkSession,
+    source: str,
+    target: str,
+    progress: str,
+    max_files_per_trigger: int | None = None,
+    available_now: bool = True,
+) -> StreamingQuery:
+    """Start the stream that keeps the review figures of businesses in ``target``; arguments as for ``run_review_stream``.
+
+    The stream remembers the version of each review that counts, so a revision replaces it in the figures of its
+    business without reading earlier reviews.  This state is saved in ``progress`` too.
+    """
+    common.start(spark)
+    reviews = stream_source(spark, source, schemas.REVIEW, max_files_per_trigger)
+    received = F.coalesce(F.unix_micros("ingested_at"), F.lit(-(2**63)))
+    versions = reviews.select("review_id", received.alias("received"), "business_id", "stars").groupBy("review_id")
+    changes = versions.applyInPandasWithState(figure_changes, CHANGE, SEEN, "append", GroupStateTimeout.NoTimeout)
+    return started(changes, BusinessFigures(target).write, progress, available_now)
 
 
 def stream_ingest_reviews(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -54,9 +134,8 @@ def stream_ingest_reviews(spark: SparkSession, data_dir: str, out_dir: str | Non
 def stream_business_review_stats(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """(business_id, n_reviews, n_rated, avg_stars) over current reviews, maintained by the stream."""
     out = common.output_dir(spark, "stream_business_review_stats", out_dir)
-    run_review_stream(spark, table_path(data_dir, "review_docs"), f"{out}/reviews", f"{out}/progress").awaitTermination()
-    business_figures(review_log(f"{out}/reviews").read(spark)).write.mode("overwrite").parquet(f"{out}/figures")
-    return spark.read.parquet(f"{out}/figures")
+    run_figure_stream(spark, table_path(data_dir, "review_docs"), f"{out}/figures", f"{out}/progress").awaitTermination()
+    return BusinessFigures(f"{out}/figures").read(spark)
 
 
 # Reference query (DuckDB) for the figures the stream maintains.

@@ -12,7 +12,7 @@ from reviewlens.plans import common
 from reviewlens.plans.ingest import append_review_batch, merge_business_feed
 from reviewlens.sources.tables import read_table
 from reviewlens.streaming.businesses import business_log, run_feed_stream, stream_merge_business_feed
-from reviewlens.streaming.reviews import business_figures, review_log, run_review_stream, stream_ingest_reviews
+from reviewlens.streaming.reviews import BusinessFigures, review_log, run_figure_stream, run_review_stream, stream_business_review_stats, stream_ingest_reviews
 from tests.helpers import rows
 
 
@@ -33,6 +33,13 @@ def arrive(path, source, n):
     os.rename(path, os.path.join(source, f"batch{n:02d}.parquet"))
 
 
+def business_figures(reviews):
+    """The figures of businesses, computed at once from current reviews."""
+    return reviews.filter(F.col("business_id").isNotNull()).groupBy("business_id").agg(
+        F.count(F.lit(1)).alias("n_reviews"), F.count("stars").alias("n_rated"), F.avg("stars").alias("avg_stars")
+    )
+
+
 def test_review_stream_restart(spark, sf001, tmp_dir):
     log = read_table(spark, sf001, "review_docs")
     staged = split_into_files(log, "ingested_at", os.path.join(tmp_dir, "staged"), 4)
@@ -51,11 +58,40 @@ def test_review_stream_restart(spark, sf001, tmp_dir):
     got = review_log(target).read(spark).select(*schemas.REVIEW_COLUMNS)
     expected = common.current_reviews(spark, sf001)
     assert rows(got.collect()) == rows(expected.collect())
-    figures = business_figures(got)
-    want = expected.filter(F.col("business_id").isNotNull()).groupBy("business_id").agg(
-        F.count(F.lit(1)).alias("n_reviews"), F.count("stars").alias("n_rated"), F.avg("stars").alias("avg_stars")
-    )
-    assert rows(figures.collect()) == rows(want.collect())
+
+
+def test_figure_stream_restart(spark, sf001, tmp_dir):
+    staged = split_into_files(read_table(spark, sf001, "review_docs"), "ingested_at", os.path.join(tmp_dir, "staged"), 4)
+    source = os.path.join(tmp_dir, "source")
+    os.makedirs(source)
+    target, progress = (os.path.join(tmp_dir, x) for x in ("figures", "progress"))
+    # The newest file comes second: its versions must not be replaced by older ones.
+    for n, part in enumerate((0, 3)):
+        arrive(staged[part], source, n)
+    run_figure_stream(spark, source, target, progress, max_files_per_trigger=1).awaitTermination()
+    for n, part in enumerate((1, 2), start=2):
+        arrive(staged[part], source, n)
+    run_figure_stream(spark, source, target, progress, max_files_per_trigger=1).awaitTermination()
+    run_figure_stream(spark, source, target, progress).awaitTermination()
+    assert rows(BusinessFigures(target).read(spark).collect()) == rows(business_figures(common.current_reviews(spark, sf001)).collect())
+
+
+def test_a_revision_replaces_earlier_figures_after_a_restart(spark, tmp_dir):
+    # A revision moves r1 to another business, r2 arrives again, r6 leaves b3 without reviews; r3 has no stars, r4 no business.
+    first = [("r1", "b1", 4.0, 1), ("r2", "b1", 2.0, 1), ("r3", "b2", None, 1), ("r4", None, 5.0, 1), ("r6", "b3", 1.0, 1), ("r7", "b4", 1.0, 1)]
+    second = [("r1", "b2", 5.0, 2), ("r2", "b1", 2.0, 1), ("r5", "b1", 3.0, 2), ("r6", None, 1.0, 2), ("r5", "b1", 1.0, 1)]
+    source, target, progress = (os.path.join(tmp_dir, x) for x in ("source", "figures", "progress"))
+    for part in (first, second):
+        made_up_reviews(spark, part).coalesce(1).write.mode("append").parquet(source)
+        run_figure_stream(spark, source, target, progress).awaitTermination()
+    stored = spark.read.parquet(f"{target}/batch_id=1")
+    touched = stored.collect()
+    assert {r["business_id"] for r in touched} == {"b1", "b2", "b3"}
+    figures = BusinessFigures(target)
+    figures.write(spark.createDataFrame(touched, stored.schema), 1)  # the same batch again
+    for log in (figures, figures.compact(spark, os.path.join(tmp_dir, "compacted"))):
+        got = {r["business_id"]: (r["n_reviews"], r["n_rated"], r["avg_stars"]) for r in log.read(spark).collect()}
+        assert got == {"b1": (2, 2, 2.5), "b2": (2, 1, 5.0), "b4": (1, 1, 1.0)}
 
 
 def test_feed_stream_equals_batch_merge(spark, sf001, tmp_dir):
@@ -107,4 +143,5 @@ def test_streams_start_from_empty_tables(spark, sf001, tmp_dir):
     read_table(spark, sf001, "business_feed").write.parquet(f"{tmp_dir}/business_feed.parquet")
     assert stream_merge_business_feed(spark, tmp_dir).count() == merge_business_feed(spark, tmp_dir).count() > 0
     assert stream_ingest_reviews(spark, tmp_dir).count() == 0
+    assert stream_business_review_stats(spark, tmp_dir).count() == 0
     assert append_review_batch(spark, tmp_dir).count() == 0
