@@ -19,6 +19,7 @@ from reviewlens.sources.tables import (
     overwrite_partitions,
     overwrite_safely,
     read_table,
+    written,
 )
 
 RAW_TABLES = [
@@ -27,8 +28,10 @@ RAW_TABLES = [
 ]
 
 
-def parse_feed(spark: SparkSession, data_dir: str) -> lines.Parsed:
-    return lines.parse_business_lines(read_table(spark, data_dir, "business_feed"))
+def parse_feed(spark: SparkSession, data_dir: str, checked: str | None = None) -> lines.Parsed:
+    """Valid documents and quarantine of the feed; with a path, checked lines are stored there, so that several steps parse them once."""
+    found = lines.check_business_lines(read_table(spark, data_dir, "business_feed"))
+    return lines.split_checked(written(found, checked) if checked else found)
 
 
 def ingest_business_feed(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -40,7 +43,7 @@ def ingest_business_feed(spark: SparkSession, data_dir: str, out_dir: str | None
     common.start(spark)
     out = common.output_dir(spark, "ingest_business_feed", out_dir)
     feed = read_table(spark, data_dir, "business_feed")
-    parsed = lines.parse_business_lines(feed)
+    parsed = parse_feed(spark, data_dir, f"{out}/checked")
     parsed.rows.write.mode("overwrite").parquet(f"{out}/businesses")
     parsed.quarantine.write.mode("overwrite").parquet(f"{out}/quarantine")
     lines.line_counts(feed, parsed).coalesce(1).write.mode("overwrite").parquet(f"{out}/counts")
@@ -71,7 +74,7 @@ def merge_business_feed(spark: SparkSession, data_dir: str, out_dir: str | None
     """
     common.start(spark)
     out = common.output_dir(spark, "merge_business_feed", out_dir)
-    parsed = parse_feed(spark, data_dir)
+    parsed = parse_feed(spark, data_dir, f"{out}/checked")
     parsed.quarantine.write.mode("overwrite").parquet(f"{out}/quarantine")
     table = f"{out}/businesses"
     base = spark.read.parquet(table) if has_rows(spark, table) else common.businesses(spark, data_dir)

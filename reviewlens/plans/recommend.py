@@ -288,7 +288,7 @@ def reviews_to_report_end_to_end(spark: SparkSession, data_dir: str, out_dir: st
     """
     common.start(spark)
     out = common.output_dir(spark, "reviews_to_report_end_to_end", out_dir)
-    feed = parse_feed(spark, data_dir)
+    feed = parse_feed(spark, data_dir, f"{out}/checked_feed")
     load_if_empty(feed.rows.drop("seq"), f"{out}/loaded_feed")
     merged = merged_businesses(common.businesses(spark, data_dir), feed.rows)
     merged.write.mode("overwrite").parquet(f"{out}/businesses")

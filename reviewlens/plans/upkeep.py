@@ -41,7 +41,7 @@ def business_history(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """
     common.start(spark)
     out = common.output_dir(spark, "business_history", out_dir)
-    feed = parse_feed(spark, data_dir)
+    feed = parse_feed(spark, data_dir, f"{out}/checked_feed")
     feed.quarantine.write.mode("overwrite").parquet(f"{out}/quarantine")
     stored = common.businesses(spark, data_dir).select(*schemas.BUSINESS_COLUMNS, F.lit(None).cast("bigint").alias("seq"))
     documents = stored.unionByName(feed.rows.select(*schemas.BUSINESS_COLUMNS, "seq"))

@@ -126,18 +126,18 @@ def _type_ok(kind: Column, spark_type) -> Column:
     return absent | ok
 
 
-def parse_json_documents(
+def check_json_documents(
     lines: DataFrame,
     fields: list[tuple[str, T.DataType]],
     key: str,
     extras_col: str | None = "extras",
-) -> Parsed:
+) -> DataFrame:
     """Typed documents from JSON lines against declared ``fields`` (no schema inference).
 
-    Returns rows ``(seq, <fields>, <extras_col>)``.  Blank lines are skipped; malformed
-    JSON, non-objects, a missing or empty ``key`` and wrongly typed declared fields go to
-    the quarantine with a reason.  Undeclared top-level fields are kept in ``extras_col``
-    as a map of JSON text (strings unquoted), null when there are none.
+    Returns ``(seq, line, reason, <fields>, <extras_col>)`` for every line that is not blank.  Malformed
+    JSON, non-objects, a missing or empty ``key`` and wrongly typed declared fields have a reason and
+    their line, but no fields; valid documents have neither.  Undeclared top-level fields are kept in
+    ``extras_col`` as a map of JSON text (strings unquoted), null when there are none.
     """
     declared = [n for n, _ in fields]
     # The parser stops behind the first value; within brackets and within braces, text behind it is an error.
@@ -174,19 +174,30 @@ def parse_json_documents(
             reason = reason.when(
                 kinds[n].isin(*_INTEGRAL) & F.try_variant_get(d, f"$.{n}", "int").isNull(), F.lit(f"{n} out of range")
             )
-    checked = staged.withColumn("_reason", reason)
-    typed = [F.try_variant_get(d, f"$.{n}", t.simpleString()).alias(n) for n, t in fields]
+    typed = {n: F.try_variant_get(d, f"$.{n}", t.simpleString()) for n, t in fields}
     if extras_col is not None:
         extras = F.map_filter(F.from_json(F.col("line"), "map<string,string>"), lambda k, v: ~k.isin(*declared))
-        typed.append(F.when(F.size(extras) > 0, extras).alias(extras_col))
-    rows = checked.filter(F.col("_reason").isNull()).select("seq", *typed)
-    quarantine = checked.filter(F.col("_reason").isNotNull()).select("seq", "line", F.col("_reason").alias("reason"))
-    return Parsed(rows, quarantine)
+        typed[extras_col] = F.when(F.size(extras) > 0, extras)
+    valid = F.col("_reason").isNull()
+    return staged.withColumn("_reason", reason).select(
+        "seq", F.when(~valid, F.col("line")).alias("line"), F.col("_reason").alias("reason"), *[F.when(valid, c).alias(n) for n, c in typed.items()]
+    )
 
 
-def parse_business_lines(lines: DataFrame) -> Parsed:
+def split_checked(checked: DataFrame) -> Parsed:
+    """Valid documents and quarantine of checked lines; store these first where both are needed, so that lines are parsed once."""
+    rows = checked.filter(F.col("reason").isNull()).drop("line", "reason")
+    return Parsed(rows, checked.filter(F.col("reason").isNotNull()).select("seq", "line", "reason"))
+
+
+def check_business_lines(lines: DataFrame) -> DataFrame:
     """Business documents from JSON lines, checked against the declared business fields."""
-    return parse_json_documents(lines, schemas.BUSINESS_FIELDS, "business_id", "extras")
+    return check_json_documents(lines, schemas.BUSINESS_FIELDS, "business_id", "extras")
+
+
+def parse_business_lines(lines: DataFrame) -> Parsed:
+    """Valid business documents of JSON lines, and the quarantine."""
+    return split_checked(check_business_lines(lines))
 
 
 def line_counts(lines: DataFrame, parsed: Parsed) -> DataFrame:

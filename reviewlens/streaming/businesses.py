@@ -23,7 +23,8 @@ class FeedSink:
     """foreachBatch handler: quarantine bad lines, log valid documents by business_id.
 
     A line never overrides a line with a higher seq, whatever order batches arrive in.
-    Quarantine rows of a batch go to their own folder, rewritten on replay.
+    Quarantine rows of a batch go to their own folder, rewritten on replay.  Lines are parsed once
+    for both: the batch is kept in memory or on disk of the executors, and parsed anew if they are lost.
     """
 
     def __init__(self, target: str, quarantine: str):
@@ -31,9 +32,11 @@ class FeedSink:
         self.quarantine = quarantine
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        parsed = lines.parse_business_lines(batch)
+        checked = lines.check_business_lines(batch).persist()
+        parsed = lines.split_checked(checked)
         parsed.quarantine.write.mode("overwrite").parquet(f"{self.quarantine}/{BATCH}={batch_id}")
         self.businesses.write(parsed.rows.withColumnRenamed("seq", SEQ), batch_id)
+        checked.unpersist()
 
 
 def seed_business_table(spark: SparkSession, data_dir: str, target: str) -> None:
