@@ -4,7 +4,8 @@ Both halves of a vector are quantised on their own, so a cell is a pair of centr
 the pairs are visited in the order of their summed squared distances, taken from a heap, until
 the cells hold a given share of the index; all their vectors are then ranked by exact distance.
 
-Centroids come from SAMPLE vectors at most.  The same sample tells the share: the least with which
+Centroids come from SAMPLE vectors at most, and there are more of them for more vectors, so that cells
+stay small.  The same sample tells the share: the least with which
 its own nearest neighbours would be found at RECALL.  Clustered vectors need little of the index,
 vectors without structure a third of it or more.
 
@@ -21,6 +22,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from heapq import heappop, heappush
+from math import isqrt
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +33,9 @@ from reviewlens.config import ship_package
 from reviewlens.llm.common import stored
 
 SAMPLE = 8192
-CENTROIDS = 32
+CENTROIDS = 32  # of each half, at least
+CELL = 1024  # vectors in a cell, on average, from which on there are more centroids: comparing them costs far more than a visit
+SAMPLED = 32  # vectors of the sample for each centroid, at least
 RECALL = 0.95
 TRIALS = 200  # vectors of the sample whose neighbours tell the share
 BLOCK = 4096  # vectors, or queries, of a cell that meet in one task
@@ -59,6 +63,11 @@ def codebook(points: np.ndarray, size: int) -> np.ndarray:
     return centres
 
 
+def centroids_for(vectors: int) -> int:
+    """How many centroids each half gets in an index of so many vectors."""
+    return max(CENTROIDS, min(isqrt(vectors // CELL), SAMPLE // SAMPLED))
+
+
 class MultiIndex:
     """Two codebooks, and the order in which a query visits their cells."""
 
@@ -102,7 +111,7 @@ class MultiIndex:
         return float(np.quantile(needed, recall)) / len(sample) if needed else 1.0
 
 
-def nearest(vectors: DataFrame, is_query: Column, k: int = 10, centroids: int = CENTROIDS, recall: float = RECALL) -> DataFrame:
+def nearest(vectors: DataFrame, is_query: Column, k: int = 10, centroids: int | None = None, recall: float = RECALL) -> DataFrame:
     """The k nearest rows of ``vectors`` (vec_id, embedding) to each row where ``is_query`` holds, itself left out.
 
     Returns query_id, rank (from 1), vec_id and score, the Euclidean distance in double precision.
@@ -120,7 +129,7 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 10, centroids: int =
     if not sample:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     sample = np.array([row[0] for row in sample], float)
-    index = MultiIndex(sample, centroids)
+    index = MultiIndex(sample, centroids or centroids_for(entries.count()))
     share = index.share_for(sample, k, recall)
 
     def matrix(column: pa.Array) -> np.ndarray:
@@ -173,5 +182,6 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 10, centroids: int =
     asking = dealt(visits, "query_id", "query_parts", "parts").groupBy(*keys)
     answers = asking.cogroup(dealt(entries, "embedding", "parts", "query_parts").groupBy(*keys)).applyInArrow(rank, "query_id long, ids array<long>, score double")
     answers = answers.select("query_id", F.explode("ids").alias("vec_id"), "score").where("vec_id != query_id")
-    order = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
-    return answers.distinct().withColumn("rank", order).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+    # Equal rows share a rank, so they can go after the cut, which Spark begins before the shuffle.
+    order = F.dense_rank().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
+    return answers.withColumn("rank", order).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score").distinct()

@@ -333,6 +333,18 @@ def test_nearest_neighbours(spark):
     assert nearest.nearest(frame.limit(0), frame["vec_id"] % 100 == 0).count() == 0
 
 
+def test_more_vectors_give_more_cells_and_all_are_visited_in_order():
+    assert [nearest.centroids_for(n) for n in (0, 10**6, 10**7, 10**9)] == [32, 32, 98, 256]
+    sample = np.random.default_rng(2).normal(size=(800, 6))
+    index = nearest.MultiIndex(sample, 40)
+    query = sample[0]
+    cells = list(index.visits(query))
+    assert sorted(cells) == list(range(40 * 40))
+    first, second = (nearest.squares(v, b)[0] for v, b in zip(index.halves(query[None]), index.books, strict=True))
+    away = [first[c // 40] + second[c % 40] for c in cells]
+    assert np.all(np.diff(away) >= -1e-9)
+
+
 def labelled(spark, n=1500):
     """Invented documents: a third has a bad word, another third a junk sign."""
     rows = [(i, sentence(i, 10) + ("", f" vile{i % 7} ", " ### ")[i % 3] + sentence(i + 5000, 10)) for i in range(n)]
