@@ -14,11 +14,14 @@ import inspect
 
 from pyspark.sql import SparkSession
 
-from reviewlens.plans import exports, ingest, nested, prepare, recommend, relational, sample, training
+from reviewlens.plans import businesses, exports, friends, history, ingest, nested, prepare, recommend, relational, sample, search, training, upkeep
 from reviewlens.streaming import businesses as business_stream
 from reviewlens.streaming import reviews as review_stream
 
-MODULES = [ingest, sample, prepare, relational, nested, exports, training, recommend, review_stream, business_stream]
+MODULES = [
+    ingest, sample, prepare, relational, nested, businesses, friends, history, search, upkeep, exports, training, recommend,
+    review_stream, business_stream,
+]
 
 
 def jobs() -> dict:
