@@ -8,7 +8,8 @@ ratings to fill in) is routed to the one cell that owns the pair.  A cell holds
 ``block_users x block_items`` scores, whatever the skew of the ratings: a user who rated
 a third of all items still contributes at most one block of exclusions per cell.
 
-Scoring is a dense matrix product per cell (NumPy, Arrow batches), and only the k best
+Scoring is a dense matrix product per cell (NumPy, Arrow batches) that starts with the items of
+the longest vectors and leaves out those too short to reach a user's k best.  Only these k
 items per user and cell leave the task; a window over at most ``Bi * k`` rows per user
 then picks the global top k.  Ties are broken by ascending item id, exactly.
 """
@@ -29,13 +30,15 @@ from pyspark.sql.window import Window
 from reviewlens.config import default_parallelism, ship_package
 
 # A cell that returns every pair is small.  One that returns only the best k of each user may be large, which saves
-# copies of users and items; it is scored in slices of SLICE_SCORES.
+# copies of users and items; it is scored in slices of up to SLICE_SCORES, USERS_TOGETHER at a time.
 BLOCK_USERS = 2048
 BLOCK_ITEMS = 4096
 GRID_KEYS = 1024  # users, and items, of a cell that returns the keys of every pair
 RANKED_USERS = 131_072
 RANKED_ITEMS = 262_144
 SLICE_SCORES = 8_000_000
+USERS_TOGETHER = 2048
+FIRST_ITEMS = 512  # of the first slice; each further one is twice as large
 
 
 def block_of(key: Column, n_blocks: int) -> Column:
@@ -132,30 +135,77 @@ def _select_top_k(scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     return rows[order], cols[order]
 
 
+def _finite(vectors: pd.DataFrame) -> tuple[pd.DataFrame, np.ndarray, np.ndarray]:
+    """The rows with finite features, those as a matrix, and their lengths."""
+    matrix = np.stack(vectors["features"].to_numpy()).astype(np.float64)
+    lengths = np.sqrt((matrix**2).sum(1))
+    known = np.isfinite(lengths)
+    return vectors[known], matrix[known], lengths[known]
+
+
+def _best_items(
+    users: np.ndarray, reach: np.ndarray, slices: list[tuple], excluded: tuple[np.ndarray, np.ndarray], k: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Items and scores of each user's ``k`` best, best first, ties by lower item; places left over have the score -inf.
+
+    ``slices`` (first column, longest vector, items, vectors) come longest vectors first, and no score exceeds the product of the two
+    vectors' lengths.  So a user is done once its k-th score is above that product with the next slice.
+    ``excluded`` are rows and columns, by ascending column.
+    """
+    scores, items = np.full((len(users), k), -np.inf), np.zeros((len(users), k), np.int64)
+    rows_out, columns_out = excluded
+    for first, longest, names, vectors in slices:
+        open_rows = np.flatnonzero(scores[:, -1] <= reach * longest * (1 + 1e-9))
+        if not len(open_rows):
+            break
+        found = users[open_rows] @ vectors.T
+        own = slice(*np.searchsorted(columns_out, [first, first + len(names)]))
+        at = np.searchsorted(open_rows, rows_out[own])
+        still = at < len(open_rows)
+        still[still] = open_rows[at[still]] == rows_out[own][still]
+        found[at[still], columns_out[own][still] - first] = -np.inf
+        better = found.max(1) >= scores[open_rows, -1]
+        if better.any():
+            rows, found = open_rows[better], found[better]
+            # Columns are in ascending item order, so "lower column" means "lower item id".
+            row, column = _select_top_k(found, k)
+            both = np.c_[scores[rows], found[row, column].reshape(len(rows), -1)]
+            named = np.c_[items[rows], names[column].reshape(len(rows), -1)]
+            order = np.lexsort((named, -both))[:, :k]
+            scores[rows], items[rows] = np.take_along_axis(both, order, 1), np.take_along_axis(named, order, 1)
+    return items, scores
+
+
 def _top_k_cell(k: int):
     def run(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
         users, pairs, items = _cell_frames(left, right)
         if users.empty or items.empty:
             return pd.DataFrame({"user": [], "item": [], "score": []})
-        U = np.stack(users["features"].to_numpy()).astype(np.float64)
-        V = np.stack(items["features"].to_numpy()).astype(np.float64)
-        pairs = pairs.sort_values("user", kind="stable")
-        step, found = max(1, SLICE_SCORES // len(items)), []
-        for begin in range(0, len(users), step):
-            part = users.iloc[begin : begin + step]
-            own = slice(*np.searchsorted(pairs["user"], [part["user"].iloc[0], part["user"].iloc[-1] + 1]))
-            scores = U[begin : begin + step] @ V.T
-            scores[_cell_mask(part, pairs.iloc[own], items)] = -np.inf
-            # Columns are in ascending item order, so "lower column" means "lower item id".
-            rows, cols = _select_top_k(scores, k)
-            top = scores[rows, cols]
-            keep = np.isfinite(top)
-            found.append(pd.DataFrame({
-                "user": part["user"].to_numpy()[rows[keep]],
-                "item": items["item"].to_numpy()[cols[keep]],
-                "score": top[keep],
-            }))
-        return pd.concat(found)
+        users, U, reach = _finite(users)
+        items, V, lengths = _finite(items)
+        order, slices, column = np.argsort(-lengths, kind="stable"), [], np.empty(len(items), np.int64)
+        begin, width = 0, FIRST_ITEMS
+        while begin < len(items):
+            own = np.sort(order[begin : begin + width])
+            column[own] = np.arange(begin, begin + len(own))
+            slices.append((begin, lengths[own].max(), items["item"].to_numpy()[own], V[own]))
+            begin, width = begin + width, min(2 * width, SLICE_SCORES // USERS_TOGETHER)
+        # Excluded are the listed pairs, and an item that only this user rated.
+        solo = items.loc[items["solo_user"].notna(), ["solo_user", "item"]].set_axis(["user", "item"], axis=1)
+        out = pd.concat([pairs[["user", "item"]], solo]) if len(solo) else pairs[["user", "item"]]
+        row, place = pd.Index(users["user"]).get_indexer(out["user"]), pd.Index(items["item"]).get_indexer(out["item"])
+        known = (row >= 0) & (place >= 0)
+        row, at = row[known], column[place[known]]
+        by_user = np.lexsort((at, row // USERS_TOGETHER))
+        row, at = row[by_user], at[by_user]
+        found = []
+        for begin in range(0, len(users), USERS_TOGETHER):
+            part = slice(begin, begin + USERS_TOGETHER)
+            own = slice(*np.searchsorted(row // USERS_TOGETHER, [begin // USERS_TOGETHER, begin // USERS_TOGETHER + 1]))
+            best, scores = _best_items(U[part], reach[part], slices, (row[own] - begin, at[own]), k)
+            keep = np.isfinite(scores)
+            found.append(pd.DataFrame({"user": np.repeat(users["user"].to_numpy()[part], keep.sum(1)), "item": best[keep], "score": scores[keep]}))
+        return pd.concat(found) if found else pd.DataFrame({"user": [], "item": [], "score": []})
 
     return run
 

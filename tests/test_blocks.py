@@ -110,3 +110,12 @@ def test_subset_equals_all_users_rows(spark):
     subset = ranked(recommend.top_k_for_users(chosen, r, u, i, 5))
     assert subset == {x: everyone[x] for x in (1, 7, 40) if x in everyone}
     assert ranked(recommend.top_k_for_user(7, r, u, i, 5)) == {7: everyone[7]}
+
+
+def test_items_too_short_to_reach_a_list_are_not_scored():
+    users = np.array([[3.0, 4.0], [1.0, 0.0]])
+    long_items = (0, 5.0, np.array([7, 9]), np.array([[3.0, 4.0], [5.0, 0.0]]))
+    short_items = (2, 0.5, np.array([1, 2]), None)  # multiplying with None would fail
+    nothing = np.zeros(0, np.int64)
+    items, scores = blocks._best_items(users, np.array([5.0, 1.0]), [long_items, short_items], (nothing, nothing), 2)
+    assert items.tolist() == [[7, 9], [9, 7]] and scores.tolist() == [[25.0, 15.0], [5.0, 3.0]]
