@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -17,15 +19,29 @@ TOP_K = 10
 REPEATS, LENGTH = 1.2, 0.75  # how soon repeats of a word stop to count (k1), and how much long reviews lose (b)
 
 
+def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row for each distinct word of each review (review, words), with its repeats and the review's length."""
+    for batch in batches:
+        found = batch.column("words")
+        row = pc.list_parent_indices(found)
+        length = found.value_lengths().take(row)
+        table = pa.table({"review": batch.column("review").take(row), "length": length, "word": found.flatten()})
+        counted = table.group_by(["word", "review", "length"]).aggregate([([], "count_all")]).rename_columns(["word", "review", "length", "repeats"])
+        # In order, so that the shuffle compresses well.
+        yield from counted.sort_by([("word", "ascending"), ("review", "ascending")]).cast(pa.schema([("word", pa.string()), ("review", pa.int64()), ("length", pa.int32()), ("repeats", pa.int32())])).to_batches()
+
+
 def index_reviews(spark: SparkSession, data_dir: str, path: str) -> None:
-    """Store for every word of the current reviews where it occurs, sorted by word, and the number and mean length of the reviews."""
+    """Store for every word of the current reviews where it occurs, sorted by word, and the number and mean length of the reviews.
+
+    Places name a review by a number; the table of reviews leads from it to the ids.
+    """
     reviews = common.current_reviews(spark, data_dir, ["business_id", "text"]).select("review_id", "business_id", words(F.col("text")).alias("words"))
-    reviews = common.written(reviews.where(F.size("words") > 0), f"{path}/words")
+    reviews = common.written(reviews.where(F.size("words") > 0).withColumn("review", F.monotonically_increasing_id()), f"{path}/reviews")
     reviews.agg(F.count(F.lit(1)).alias("n_reviews"), F.avg(F.size("words")).alias("mean_length")).write.mode("overwrite").parquet(f"{path}/totals")
-    one = reviews.select("review_id", "business_id", F.size("words").alias("length"), F.explode("words").alias("word"))
-    places = one.groupBy("word", "review_id", "business_id", "length").agg(F.count(F.lit(1)).alias("repeats"))
+    places = reviews.select("review", "words").mapInArrow(_word_counts, "word string, review long, length int, repeats int")
     # Sorted, so that a search skips the files and row groups of other words; a very common word may fill many files.
-    places.repartitionByRange("word", "review_id").sortWithinPartitions("word").write.mode("overwrite").parquet(f"{path}/places")
+    places.repartitionByRange("word", "review").sortWithinPartitions("word", "review").write.mode("overwrite").parquet(f"{path}/places")
 
 
 def search_index(spark: SparkSession, path: str, searches: Sequence[str], k: int = TOP_K) -> DataFrame:
@@ -45,9 +61,12 @@ def search_index(spark: SparkSession, path: str, searches: Sequence[str], k: int
     found = places.join(F.broadcast(weights), "word").join(F.broadcast(asked), "word")  # a row for each word searched for
     # Added in the order of the words, so that equal reviews get equal scores.
     parts = F.array_sort(F.collect_list(F.struct("word", part.alias("part"))))
-    scored = found.groupBy("search", "review_id", "business_id").agg(F.aggregate(parts, F.lit(0.0), lambda total, p: total + p["part"]).alias("score"))
+    scored = found.groupBy("search", "review").agg(F.aggregate(parts, F.lit(0.0), lambda total, p: total + p["part"]).alias("score"))
+    # Only the best reviews, with all that are equal to the last of them, are looked up.
+    best = scored.withColumn("place", F.rank().over(Window.partitionBy("search").orderBy(F.desc("score")))).where(F.col("place") <= k)
+    named = best.join(spark.read.parquet(f"{path}/reviews").select("review", "review_id", "business_id"), "review")
     rank = F.row_number().over(Window.partitionBy("search").orderBy(F.desc("score"), "review_id"))
-    return scored.withColumn("rank", rank).where(F.col("rank") <= k).select("search", "rank", "review_id", "business_id", "score")
+    return named.withColumn("rank", rank).where(F.col("rank") <= k).select("search", "rank", "review_id", "business_id", "score")
 
 
 def search_reviews(spark: SparkSession, data_dir: str, searches: Sequence[str] = SEARCHES, out_dir: str | None = None) -> DataFrame:
