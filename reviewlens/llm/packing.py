@@ -118,8 +118,8 @@ class Packer:
             offset = 0
             for length, doc, start in pieces:
                 name, before, tokens, ids = docs[doc]
-                crc = zlib.crc32(ids[4 * start : 4 * (start + length)])
-                rows.append((name, before + start, length, crc, tokens, self.sequence, offset, size, self.group + group, self.task, None))
+                own = ids[4 * start : 4 * (start + length)]
+                rows.append((name, before + start, length, zlib.crc32(own), tokens, self.sequence, offset, size, self.group + group, self.task, own))
                 offset += length
             self.sequence += 1
         self.group += max(groups, default=-1) + 1
@@ -139,7 +139,7 @@ def pack(docs: DataFrame, vocabulary: str | None = None, windows: tuple[int, ...
     """One row per piece of ``docs`` (doc_id, text): where it lies in the document and in its sequence.
 
     ``start`` counts the document's ids before the piece, ``offset`` those before it in the
-    sequence, ``ids_crc32`` is the CRC-32 of its ids as little-endian unsigned 32-bit integers.
+    sequence, ``ids`` are its ids as little-endian unsigned 32-bit integers and ``ids_crc32`` is their CRC-32.
     """
     spark = docs.sparkSession
     ship_package(spark)
@@ -176,5 +176,5 @@ def pack(docs: DataFrame, vocabulary: str | None = None, windows: tuple[int, ...
             yield packer.pack(run, last=True)[0]
 
     first = stored(rows.mapInArrow(first_round, schema), "packing")
-    left = first.where("ids is not null").repartition(F.expr(f"task div {TASKS_TOGETHER}")).sortWithinPartitions("task", "doc_id", "start")
-    return first.where("ids is null").unionByName(left.mapInArrow(second_round, schema)).drop("task", "ids")
+    left = first.where("sequence_id is null").repartition(F.expr(f"task div {TASKS_TOGETHER}")).sortWithinPartitions("task", "doc_id", "start")
+    return first.where("sequence_id is not null").unionByName(left.mapInArrow(second_round, schema)).drop("task")

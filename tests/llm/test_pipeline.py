@@ -5,6 +5,7 @@ import datetime
 import pytest
 
 import corpus_pipeline
+from reviewlens.llm import bpe
 
 NAMES = "toxic toxic_scores removed repeats repeat_id repeat_hash digest place text_hash dropped_id row labels".split()
 LONG = " ".join(f"word{i * i % 997}" for i in range(30_000))
@@ -45,3 +46,12 @@ def test_the_pipeline_drops_toxic_documents_and_copies(spark, table):
     assert not {i for i in range(300) if i % 3 == 0} & ids
     assert {i for i in range(300) if i % 3} <= ids
     assert 1002 in ids and 1003 not in ids and len({1000, 1001} & ids) == 1
+
+
+def test_packed_sequences_hold_the_tokens(spark, table):
+    texts = {1: "one two three", 2: None, 3: LONG}
+    pieces = corpus_pipeline.pack(spark, spark.createDataFrame(list(texts.items()), "doc_id long, text string"), table).collect()
+    codec = bpe.Codec(bpe.read_vocabulary())
+    for doc_id, text in texts.items():
+        own = sorted((p for p in pieces if p["doc_id"] == doc_id), key=lambda p: p["start"])
+        assert b"".join(p["ids"] for p in own) == next(iter(codec.encode([(text or "").encode()]))) + b"\2\0\0\0"
