@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from reviewlens import schemas
 from reviewlens.plans import common
@@ -22,29 +20,30 @@ def review_log(target: str) -> BatchLog:
     return BatchLog(target, "review_id", "ingested_at", schemas.REVIEW)
 
 
-# What is remembered of a review, and what a batch adds to the figures of a business (or takes off).
-SEEN = "received long, business_id string, stars double"
+# What a batch adds to the figures of a business (or takes off).
 CHANGE = "business_id string, n_reviews long, n_rated long, sum_stars double"
 
 
-def figure_changes(review_id: tuple, versions: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """What new versions of a review change: the newest one counts, and the one that counted before no longer does."""
-    old = new = state.get if state.exists else None
-    for part in versions:
-        for version in zip(part["received"].tolist(), part["business_id"], part["stars"], strict=True):
-            if new is None or version[0] > new[0]:
-                new = version
-    if new is old:
-        return
-    received, business, stars = new
-    new = (received, business, None if pd.isna(stars) else stars)
-    state.update(new)
-    changes = [
-        (business, sign, sign * (stars is not None), sign * (stars or 0.0))
-        for sign, (_, business, stars) in ((-1, old or (None, None, None)), (1, new)) if business is not None
-    ]
-    if changes:
-        yield pd.DataFrame(changes, columns=["business_id", "n_reviews", "n_rated", "sum_stars"])
+def figure_changes(reviews: DataFrame) -> DataFrame:
+    """What each batch of a review stream changes: the newest version of a review counts, and the one that counted before no longer does.
+
+    Each version is remembered with the time of the batch that brought it, the same for a whole batch and for its replay.
+    Of equally new versions the first delivery counts, so a re-delivery changes nothing.
+    """
+    received = F.coalesce(F.unix_micros("ingested_at"), F.lit(-(2**63)))
+    stars = F.nanvl("stars", F.lit(None).cast("double"))
+    batch = -F.unix_micros(F.current_timestamp())
+    versions = reviews.select("review_id", F.struct(received.alias("received"), batch.alias("batch"), "business_id", stars.alias("stars")).alias("version"))
+    known = versions.groupBy("review_id").agg(F.collect_set("version").alias("versions")).withColumn("batch", batch)
+    new = F.array_max("versions")
+    old = F.array_max(F.filter("versions", lambda version: version["batch"] != F.col("batch")))
+    changed = known.select("batch", new.alias("new"), old.alias("old")).where("new.batch = batch")
+    signed = F.array(F.struct(F.lit(1).alias("sign"), F.col("new").alias("of")), F.struct(F.lit(-1).alias("sign"), F.col("old").alias("of")))
+    rated = F.col("of.stars").isNotNull().cast("long")
+    return changed.select(F.inline(signed)).where("of.business_id is not null").select(
+        "of.business_id", F.col("sign").cast("long").alias("n_reviews"), (F.col("sign") * rated).alias("n_rated"),
+        (F.col("sign") * F.coalesce("of.stars", F.lit(0.0))).alias("sum_stars"),
+    )
 
 
 class BusinessFigures:
@@ -80,8 +79,8 @@ def summed(changes: DataFrame) -> DataFrame:
     return changes.groupBy("business_id").agg(*[F.sum(c).alias(c) for c in ("n_reviews", "n_rated", "sum_stars")])
 
 
-def started(stream: DataFrame, write: Callable[[DataFrame, int], None], progress: str, available_now: bool) -> StreamingQuery:
-    writer = stream.writeStream.foreachBatch(write).option("checkpointLocation", progress)
+def started(stream: DataFrame, write: Callable[[DataFrame, int], None], progress: str, available_now: bool, mode: str = "append") -> StreamingQuery:
+    writer = stream.writeStream.outputMode(mode).foreachBatch(write).option("checkpointLocation", progress)
     return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")).start()
 
 
@@ -113,15 +112,12 @@ def run_figure_stream(
 ) -> StreamingQuery:
     """Start the stream that keeps the review figures of businesses in ``target``; arguments as for ``run_review_stream``.
 
-    The stream remembers the version of each review that counts, so a revision replaces it in the figures of its
+    The stream remembers the versions of each review, so a revision replaces it in the figures of its
     business without reading earlier reviews.  This state is saved in ``progress`` too.
     """
     common.start(spark)
     reviews = stream_source(spark, source, schemas.REVIEW, max_files_per_trigger)
-    received = F.coalesce(F.unix_micros("ingested_at"), F.lit(-(2**63)))
-    versions = reviews.select("review_id", received.alias("received"), "business_id", "stars").groupBy("review_id")
-    changes = versions.applyInPandasWithState(figure_changes, CHANGE, SEEN, "append", GroupStateTimeout.NoTimeout)
-    return started(changes, BusinessFigures(target).write, progress, available_now)
+    return started(figure_changes(reviews), BusinessFigures(target).write, progress, available_now, "update")
 
 
 def stream_ingest_reviews(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -145,3 +145,11 @@ def test_streams_start_from_empty_tables(spark, sf001, tmp_dir):
     assert stream_ingest_reviews(spark, tmp_dir).count() == 0
     assert stream_business_review_stats(spark, tmp_dir).count() == 0
     assert append_review_batch(spark, tmp_dir).count() == 0
+
+
+def test_figures_are_kept_without_a_call_for_every_review(spark, tmp_dir):
+    made_up_reviews(spark, [("r1", "b1", 4.0, 1)]).write.parquet(f"{tmp_dir}/source")
+    query = run_figure_stream(spark, f"{tmp_dir}/source", f"{tmp_dir}/figures", f"{tmp_dir}/progress")
+    query.awaitTermination()
+    plan = query._jsq.explainInternal(False)
+    assert "StateStoreSave" in plan and "Pandas" not in plan
