@@ -36,6 +36,7 @@ BLOCK_ITEMS = 4096
 GRID_KEYS = 1024  # users, and items, of a cell that returns the keys of every pair
 RANKED_USERS = 131_072
 RANKED_ITEMS = 262_144
+TASKS_PER_CELL = 4  # most of them stay empty
 SLICE_SCORES = 8_000_000
 USERS_TOGETHER = 2048
 FIRST_ITEMS = 512  # of the first slice; each further one is twice as large
@@ -261,6 +262,8 @@ def top_k_by_dot(
     bu, bi = blocks or choose_blocks(spark, *_counts(spark, users, items), RANKED_USERS, RANKED_ITEMS)
     left = _left_side(users, exclude, bu, bi, T.IntegerType(), T.IntegerType())
     right = _right_side(items, bu, bi, T.IntegerType(), T.IntegerType())
+    # A cell takes long for its few bytes, so Spark must not join small partitions here; with spare ones, cells seldom share a task.
+    left, right = (side.repartition(TASKS_PER_CELL * bu * bi, "_ub", "_ib") for side in (left, right))
     partial = left.groupBy("_ub", "_ib").cogroup(right.groupBy("_ub", "_ib")).applyInPandas(
         _top_k_cell(k), "user int, item int, score double"
     )

@@ -119,3 +119,11 @@ def test_items_too_short_to_reach_a_list_are_not_scored():
     nothing = np.zeros(0, np.int64)
     items, scores = blocks._best_items(users, np.array([5.0, 1.0]), [long_items, short_items], (nothing, nothing), 2)
     assert items.tolist() == [[7, 9], [9, 7]] and scores.tolist() == [[25.0, 15.0], [5.0, 3.0]]
+
+
+def test_small_cells_are_not_joined_in_one_task(spark):
+    users = spark.range(1, 41).selectExpr("cast(id as int) as user", "array(1.0D, id / 7) as features")
+    items = spark.range(1, 31).selectExpr("cast(id as int) as item", "array(id / 3, 1.0D) as features")
+    plan = blocks.top_k_by_dot(users, items, 3, blocks=(4, 2))._jdf.queryExecution().executedPlan().toString()
+    cells = [line for line in plan.splitlines() if "Exchange hashpartitioning(_ub" in line]
+    assert len(cells) == 2 and all("REPARTITION_BY_NUM" in line for line in cells)
