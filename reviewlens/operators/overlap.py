@@ -2,12 +2,13 @@
 
 Items are numbered and cut into blocks.  A user's items within a block form one list, and the
 lists of a user meet in pairs; each pair of lists goes to the cell of its two blocks.  The users of
-a cell are dealt out to several tasks.  Each counts, in a matrix of BLOCK x BLOCK, how many users
-every two items share, and the matrices of a cell are added up.  Only the ``k`` most similar items
-of every item leave a cell, and a window over those picks the final ones.
+a cell are dealt out to several tasks.  Each counts how many users every two items share, and the
+counts of a cell are added up.  Only the ``k`` most similar items of every item leave a cell, and a
+window over those picks the final ones.
 
-So the shuffle grows with the blocks a user touches, not with the square of their items, and a
-task holds one or two matrices, however many users an item has.
+So the shuffle grows with the blocks a user touches, not with the square of their items.  Counts are kept
+only for items that share a user: with more items there are more cells, but few such pairs in each.  A
+task holds at most the BLOCK x BLOCK counts of one cell, however many users an item has.
 """
 
 from __future__ import annotations
@@ -34,10 +35,41 @@ def lists_of(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return column.flatten().to_numpy(), column.value_lengths().to_numpy().astype(np.int64)
 
 
-def count_pairs(shared: np.ndarray, left: tuple[np.ndarray, np.ndarray], right: tuple[np.ndarray, np.ndarray]) -> None:
+class SharedUsers:
+    """How many users every two items of a cell share; a pair has the code left item * block + right item."""
+
+    def __init__(self, block: int):
+        self.block = block
+        self.codes, self.counts = np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self.waiting, self.n_waiting = [], 0
+
+    def add(self, codes: np.ndarray, counts: np.ndarray) -> None:
+        self.waiting.append((codes, counts))
+        self.n_waiting += len(codes)
+        if self.n_waiting > PRODUCTS_TOGETHER:
+            self.settle()
+
+    def settle(self) -> tuple[np.ndarray, np.ndarray]:
+        """Add up what was counted so far: the distinct codes, ascending, and their counts."""
+        if self.waiting:
+            codes, counts = (np.concatenate(x) for x in zip((self.codes, self.counts), *self.waiting, strict=True))
+            if len(codes) * 8 > self.block**2:
+                shared = np.bincount(codes, counts, self.block**2)
+                self.codes = np.flatnonzero(shared)
+                self.counts = shared[self.codes].astype(np.int64)
+            elif len(codes):
+                order = np.argsort(codes, kind="stable")
+                codes, counts = codes[order], counts[order]
+                first = np.flatnonzero(np.r_[True, codes[1:] != codes[:-1]])
+                self.codes, self.counts = codes[first], np.add.reduceat(counts, first)
+            self.waiting, self.n_waiting = [], 0
+        return self.codes, self.counts
+
+
+def count_pairs(shared: SharedUsers, left: tuple[np.ndarray, np.ndarray], right: tuple[np.ndarray, np.ndarray]) -> None:
     """Add 1 to ``shared`` at every (left item, right item) of each row; both sides are lists as of ``lists_of``."""
     (a, a_lengths), (b, b_lengths) = left, right
-    a_start, b_start = np.cumsum(a_lengths) - a_lengths, np.cumsum(b_lengths) - b_lengths
+    b_start = np.cumsum(b_lengths) - b_lengths
     # One entry for each left item: the right list it meets.
     meets, starts = np.repeat(b_lengths, a_lengths), np.repeat(b_start, a_lengths)
     upto = np.cumsum(meets)
@@ -47,21 +79,16 @@ def count_pairs(shared: np.ndarray, left: tuple[np.ndarray, np.ndarray], right:
         end = max(begin + 1, int(np.searchsorted(upto, done + PRODUCTS_TOGETHER, "right")))
         lengths = meets[begin:end]
         place = np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-        cells = np.repeat(a[begin:end].astype(np.int64) * shared.shape[1], lengths) + b[np.repeat(starts[begin:end], lengths) + place]
-        if len(cells) * 8 > shared.size:
-            shared += np.bincount(cells, minlength=shared.size).reshape(shared.shape)
-        else:
-            np.add.at(shared.reshape(-1), cells, 1)
+        codes = np.repeat(a[begin:end].astype(np.int64) * shared.block, lengths) + b[np.repeat(starts[begin:end], lengths) + place]
+        shared.add(codes, np.ones(len(codes), np.int64))
         begin = end
 
 
-def most_similar(shared: np.ndarray, own: np.ndarray, others: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
+def most_similar(row: np.ndarray, column: np.ndarray, both: np.ndarray, own: np.ndarray, others: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
     """Row, column, shared users and similarity of the k best columns of each row; ties go to the smaller column.
 
-    ``own`` and ``others`` are the numbers of users of the rows and the columns.
+    ``both`` are the users that a row and a column share, ``own`` and ``others`` those of every row and every column.
     """
-    row, column = np.nonzero(shared)
-    both = shared[row, column]
     similarity = both / (own[row] + others[column] - both)
     order = np.lexsort((column, -similarity, row))
     place = np.arange(len(row)) - np.searchsorted(row[order], row[order])
@@ -91,12 +118,13 @@ def similar_items(pairs: DataFrame, k: int = 10) -> DataFrame:
     # A single item makes no pair with itself.
     met = left.join(right, "user").where("a < b or a = b and size(a_items) > 1").withColumn("part", F.pmod(F.xxhash64("user"), F.lit(parts))).drop("user")
 
-    matrices = "a int, b int, shared binary, users binary"
+    parts_of_cells = "a int, b int, codes binary, counts binary, users binary"
 
-    def packed(cell: tuple[int, int], shared: np.ndarray, users: np.ndarray) -> pa.RecordBatch:
-        counts = pa.compress(shared.astype(np.int32).tobytes(), "zstd", asbytes=True)
-        columns = [pa.array([cell[0]], pa.int32()), pa.array([cell[1]], pa.int32()), pa.array([counts]), pa.array([users.tobytes()])]
-        return pa.RecordBatch.from_arrays(columns, names=["a", "b", "shared", "users"])
+    def packed(cell: tuple[int, int], shared: SharedUsers, users: np.ndarray) -> pa.RecordBatch:
+        codes, counts = shared.settle()
+        known = pa.compress(users.tobytes(), "zstd", asbytes=True)
+        columns = [pa.array([cell[0]], pa.int32()), pa.array([cell[1]], pa.int32()), *(pa.array([x.astype(np.int32).tobytes()]) for x in (codes, counts)), pa.array([known])]
+        return pa.RecordBatch.from_arrays(columns, names=["a", "b", "codes", "counts", "users"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cell, shared, users = None, None, None
@@ -107,7 +135,7 @@ def similar_items(pairs: DataFrame, k: int = 10) -> DataFrame:
                 if cell != (a[begin], b[begin]):
                     if cell:
                         yield packed(cell, shared, users)
-                    cell, shared, users = (a[begin], b[begin]), np.zeros((BLOCK, BLOCK), np.int64), np.zeros((2, BLOCK), np.int64)
+                    cell, shared, users = (a[begin], b[begin]), SharedUsers(BLOCK), np.zeros((2, BLOCK), np.int64)
                 part = batch.slice(begin, end - begin)
                 left, right = lists_of(part.column("a_items")), lists_of(part.column("b_items"))
                 users[0, left[0]] = lists_of(part.column("a_users"))[0]
@@ -117,34 +145,36 @@ def similar_items(pairs: DataFrame, k: int = 10) -> DataFrame:
             yield packed(cell, shared, users)
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Add the matrices of each cell; an item's number of users is the same in all that know it."""
+        """Add the counts of each cell; an item's number of users is the same in all parts that know it."""
         cell, shared, users = None, None, None
         for batch in batches:
             for i in range(batch.num_rows):
-                a, b, counts, known = (column[i] for column in batch.columns)
+                a, b, codes, counts, known = (column[i] for column in batch.columns)
                 if cell != (a.as_py(), b.as_py()):
                     if cell:
                         yield from best(cell, shared, users)
-                    cell, shared, users = (a.as_py(), b.as_py()), np.zeros((BLOCK, BLOCK), np.int64), np.zeros((2, BLOCK), np.int64)
-                shared += np.frombuffer(pa.decompress(counts.as_buffer(), 4 * BLOCK * BLOCK, "zstd"), np.int32).reshape(BLOCK, BLOCK)
-                users = np.maximum(users, np.frombuffer(known.as_buffer(), np.int64).reshape(2, BLOCK))
+                    cell, shared, users = (a.as_py(), b.as_py()), SharedUsers(BLOCK), np.zeros((2, BLOCK), np.int64)
+                shared.add(*(np.frombuffer(x.as_buffer(), np.int32).astype(np.int64) for x in (codes, counts)))
+                users = np.maximum(users, np.frombuffer(pa.decompress(known.as_buffer(), users.nbytes, "zstd"), np.int64).reshape(2, BLOCK))
         if cell:
             yield from best(cell, shared, users)
 
-    def best(cell: tuple[int, int], shared: np.ndarray, users: np.ndarray) -> Iterator[pa.RecordBatch]:
+    def best(cell: tuple[int, int], shared: SharedUsers, users: np.ndarray) -> Iterator[pa.RecordBatch]:
         a, b = (int(block) * BLOCK + 1 for block in cell)
+        codes, both = shared.settle()
+        row, column = np.divmod(codes, BLOCK)
         if a == b:
-            np.fill_diagonal(shared, 0)
-            yield found(a, a, *most_similar(shared, users[0], users[0], k))
+            others = row != column
+            yield found(a, a, *most_similar(row[others], column[others], both[others], users[0], users[0], k))
         else:
-            yield found(a, b, *most_similar(shared, users[0], users[1], k))
-            yield found(b, a, *most_similar(shared.T, users[1], users[0], k))
+            yield found(a, b, *most_similar(row, column, both, users[0], users[1], k))
+            yield found(b, a, *most_similar(column, row, both, users[1], users[0], k))
 
     def found(first: int, first_other: int, row: np.ndarray, column: np.ndarray, both: np.ndarray, similarity: np.ndarray) -> pa.RecordBatch:
         columns = [pa.array(row + first, pa.int64()), pa.array(column + first_other, pa.int64()), pa.array(both, pa.int64()), pa.array(similarity, pa.float64())]
         return pa.RecordBatch.from_arrays(columns, names=["item", "other", "shared", "similarity"])
 
-    counted = met.repartition("a", "b", "part").sortWithinPartitions("a", "b").mapInArrow(count, matrices)
+    counted = met.repartition("a", "b", "part").sortWithinPartitions("a", "b").mapInArrow(count, parts_of_cells)
     cells = counted.repartition("a", "b").sortWithinPartitions("a", "b")
     candidates = cells.mapInArrow(add_up, "item long, other long, shared long, similarity double")
     order = F.row_number().over(Window.partitionBy("item").orderBy(F.desc("similarity"), "other"))

@@ -3,6 +3,7 @@
 import random
 from collections import defaultdict
 
+import numpy as np
 import pytest
 
 from reviewlens.operators import overlap
@@ -33,3 +34,12 @@ def test_similar_items_match_brute_force(spark, monkeypatch, block, together):
     frame = spark.createDataFrame([(u, i, sizes[i]) for u, i in pairs], "user int, item int, n_users long")
     assert {tuple(x) for x in overlap.similar_items(frame, 5).collect()} == brute_force(pairs, 5)
     assert overlap.similar_items(frame.limit(0), 5).count() == 0
+
+
+def test_a_cell_keeps_counts_only_of_items_that_share_a_user(monkeypatch):
+    monkeypatch.setattr(overlap, "PRODUCTS_TOGETHER", 3)
+    shared = overlap.SharedUsers(2048)
+    # The first user has items 5 and 9 on the left and 7 on the right, the second 5, and 7 and 2000.
+    overlap.count_pairs(shared, (np.array([5, 9, 5]), np.array([2, 1])), (np.array([7, 7, 2000]), np.array([1, 2])))
+    codes, counts = shared.settle()
+    assert codes.tolist() == [5 * 2048 + 7, 5 * 2048 + 2000, 9 * 2048 + 7] and counts.tolist() == [2, 1, 1]
