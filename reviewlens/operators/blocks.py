@@ -8,9 +8,9 @@ ratings to fill in) is routed to the one cell that owns the pair.  A cell holds
 ``block_users x block_items`` scores, whatever the skew of the ratings: a user who rated
 a third of all items still contributes at most one block of exclusions per cell.
 
-Scoring is a dense matrix product per cell (NumPy, Arrow batches) that starts with the items of
-the longest vectors and leaves out those too short to reach a user's k best.  Only these k
-items per user and cell leave the task; a window over at most ``Bi * k`` rows per user
+Scoring is a matrix product per group of similar users and group of similar items (NumPy, Arrow
+batches).  It starts with the items that promise most and leaves out groups that can't reach a
+user's k best.  Only these k items per user and cell leave the task; a window over at most ``Bi * k`` rows per user
 then picks the global top k.  Ties are broken by ascending item id, exactly.
 """
 
@@ -30,16 +30,15 @@ from pyspark.sql.window import Window
 from reviewlens.config import default_parallelism, ship_package
 
 # A cell that returns every pair is small.  One that returns only the best k of each user may be large, which saves
-# copies of users and items; it is scored in slices of up to SLICE_SCORES, USERS_TOGETHER at a time.
+# copies of users and items; it is scored for USERS_TOGETHER users and ITEMS_TOGETHER items at a time.
 BLOCK_USERS = 2048
 BLOCK_ITEMS = 4096
 GRID_KEYS = 1024  # users, and items, of a cell that returns the keys of every pair
 RANKED_USERS = 131_072
 RANKED_ITEMS = 262_144
 TASKS_PER_CELL = 4  # most of them stay empty
-SLICE_SCORES = 8_000_000
-USERS_TOGETHER = 2048
-FIRST_ITEMS = 512  # of the first slice; each further one is twice as large
+USERS_TOGETHER = 512
+ITEMS_TOGETHER = 512
 
 
 def block_of(key: Column, n_blocks: int) -> Column:
@@ -144,13 +143,28 @@ def _finite(vectors: pd.DataFrame) -> tuple[pd.DataFrame, np.ndarray, np.ndarray
     return vectors[known], matrix[known], lengths[known]
 
 
+def _near_together(vectors: np.ndarray, size: int) -> list[np.ndarray]:
+    """The rows of ``vectors`` in groups of up to ``size`` that lie close together, cut across the widest dimension; each ascending."""
+    groups, waiting = [], [np.arange(len(vectors))]
+    while waiting:
+        rows = waiting.pop()
+        if len(rows) <= size:
+            groups.append(np.sort(rows))
+            continue
+        own = vectors[rows]
+        middle = math.ceil(len(rows) / size / 2) * size
+        order = np.argpartition(own[:, np.argmax(own.max(0) - own.min(0))], middle)
+        waiting += [rows[order[middle:]], rows[order[:middle]]]
+    return groups
+
+
 def _best_items(
     users: np.ndarray, reach: np.ndarray, slices: list[tuple], excluded: tuple[np.ndarray, np.ndarray], k: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """Items and scores of each user's ``k`` best, best first, ties by lower item; places left over have the score -inf.
 
-    ``slices`` (first column, longest vector, items, vectors) come longest vectors first, and no score exceeds the product of the two
-    vectors' lengths.  So a user is done once its k-th score is above that product with the next slice.
+    ``slices`` are (first column, longest, items, vectors).  No score exceeds the user's length in ``reach`` times ``longest``: the length
+    of the longest vector, or a closer bound for each user.  So a slice is left out for users whose k-th score is above that product.
     ``excluded`` are rows and columns, by ascending column.
     """
     scores, items = np.full((len(users), k), -np.inf), np.zeros((len(users), k), np.int64)
@@ -158,7 +172,7 @@ def _best_items(
     for first, longest, names, vectors in slices:
         open_rows = np.flatnonzero(scores[:, -1] <= reach * longest * (1 + 1e-9))
         if not len(open_rows):
-            break
+            continue
         found = users[open_rows] @ vectors.T
         own = slice(*np.searchsorted(columns_out, [first, first + len(names)]))
         at = np.searchsorted(open_rows, rows_out[own])
@@ -184,29 +198,42 @@ def _top_k_cell(k: int):
             return pd.DataFrame({"user": [], "item": [], "score": []})
         users, U, reach = _finite(users)
         items, V, lengths = _finite(items)
-        order, slices, column = np.argsort(-lengths, kind="stable"), [], np.empty(len(items), np.int64)
-        begin, width = 0, FIRST_ITEMS
+        if users.empty or items.empty:
+            return pd.DataFrame({"user": [], "item": [], "score": []})
+        # Groups are made of items of similar length, as a few long vectors hold most of the best scores.
+        by_length, groups, column = np.argsort(-lengths, kind="stable"), [], np.empty(len(items), np.int64)
+        begin = 0
         while begin < len(items):
-            own = np.sort(order[begin : begin + width])
-            column[own] = np.arange(begin, begin + len(own))
-            slices.append((begin, lengths[own].max(), items["item"].to_numpy()[own], V[own]))
-            begin, width = begin + width, min(2 * width, SLICE_SCORES // USERS_TOGETHER)
+            own = np.sort(by_length[begin : 2 * begin + ITEMS_TOGETHER])
+            groups += [own[near] for near in _near_together(V[own], ITEMS_TOGETHER)]
+            begin += len(own)
+        column[np.concatenate(groups)] = np.arange(len(items))
+        first = np.cumsum([0, *map(len, groups)])
+        names, vectors = [items["item"].to_numpy()[own] for own in groups], [V[own] for own in groups]
+        centres, longest = np.stack([own.mean(0) for own in vectors]), np.array([lengths[own].max() for own in groups])
+        radii = np.array([np.sqrt(((own - centre) ** 2).sum(1).max()) for own, centre in zip(vectors, centres, strict=True)])
         # Excluded are the listed pairs, and an item that only this user rated.
         solo = items.loc[items["solo_user"].notna(), ["solo_user", "item"]].set_axis(["user", "item"], axis=1)
         out = pd.concat([pairs[["user", "item"]], solo]) if len(solo) else pairs[["user", "item"]]
         row, place = pd.Index(users["user"]).get_indexer(out["user"]), pd.Index(items["item"]).get_indexer(out["item"])
         known = (row >= 0) & (place >= 0)
-        row, at = row[known], column[place[known]]
+        # Users who look in one direction rank items alike, so they need the same groups of items.
+        directions = U / np.where(reach > 0, reach, 1)[:, None]
+        alike, position = _near_together(directions, USERS_TOGETHER), np.empty(len(users), np.int64)
+        position[np.concatenate(alike)] = np.arange(len(users))
+        row, at = position[row[known]], column[place[known]]
         by_user = np.lexsort((at, row // USERS_TOGETHER))
         row, at = row[by_user], at[by_user]
         found = []
-        for begin in range(0, len(users), USERS_TOGETHER):
-            part = slice(begin, begin + USERS_TOGETHER)
+        for begin, part in zip(range(0, len(users), USERS_TOGETHER), alike, strict=True):
+            # A score is the user's length times at most this; the last term is far more than rounding can add.
+            most = np.minimum(centres @ directions[part].T + radii[:, None], longest[:, None]) + 4e-9 * (longest + radii)[:, None]
+            slices = [(first[group], most[group], names[group], vectors[group]) for group in np.argsort(-most.mean(1), kind="stable")]
             own = slice(*np.searchsorted(row // USERS_TOGETHER, [begin // USERS_TOGETHER, begin // USERS_TOGETHER + 1]))
             best, scores = _best_items(U[part], reach[part], slices, (row[own] - begin, at[own]), k)
             keep = np.isfinite(scores)
             found.append(pd.DataFrame({"user": np.repeat(users["user"].to_numpy()[part], keep.sum(1)), "item": best[keep], "score": scores[keep]}))
-        return pd.concat(found) if found else pd.DataFrame({"user": [], "item": [], "score": []})
+        return pd.concat(found)
 
     return run
 

@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from reviewlens.operators import blocks, recommend
@@ -121,6 +122,35 @@ def test_items_too_short_to_reach_a_list_are_not_scored():
     assert items.tolist() == [[7, 9], [9, 7]] and scores.tolist() == [[25.0, 15.0], [5.0, 3.0]]
 
 
+def test_items_in_another_direction_are_not_scored():
+    users = np.array([[3.0, 4.0], [4.0, 3.0]])
+    near, far, last = (np.array([[3.0, 4.0], [4.0, 3.0]]), None, np.array([[6.0, 8.0], [0.0, 1.0]]))  # multiplying with None would fail
+    slices = [(0, np.array([5.0, 5.0]), np.array([7, 9]), near), (2, np.array([-4.0, 0.5]), np.array([1, 2]), far), (4, np.array([10.0, 10.0]), np.array([3, 5]), last)]
+    nothing = np.zeros(0, np.int64)
+    items, scores = blocks._best_items(users, np.array([5.0, 5.0]), slices, (nothing, nothing), 2)
+    assert items.tolist() == [[3, 7], [3, 9]] and scores.tolist() == [[50.0, 25.0], [48.0, 25.0]]
+
+
+def test_groups_hold_every_row_once_and_only_the_last_is_not_full():
+    groups = blocks._near_together(np.random.default_rng(2).normal(size=(1003, 3)), 50)
+    assert sorted(np.concatenate(groups)) == list(range(1003)) and [len(rows) for rows in groups] == [50] * 20 + [3]
+
+
+def test_cell_of_many_groups_matches_brute_force(monkeypatch):
+    monkeypatch.setattr(blocks, "USERS_TOGETHER", 16)
+    monkeypatch.setattr(blocks, "ITEMS_TOGETHER", 8)
+    r = np.random.default_rng(3)
+    U, V = r.integers(-3, 4, (100, 3)).astype(float), r.integers(-2, 3, (301, 3)).astype(float)  # many equal scores, and vectors of zeros
+    seen = {(int(u), int(i)) for u, i in zip(r.integers(0, 100, 900), r.integers(0, 301, 900), strict=True)}
+    left = pd.DataFrame([(0, u, 0, list(U[u])) for u in range(100)] + [(1, u, i, None) for u, i in seen], columns=["_kind", "user", "item", "features"])
+    found = blocks._top_k_cell(5)(left, pd.DataFrame({"item": range(301), "features": list(V), "solo_user": np.nan}))
+    scores = U @ V.T
+    for user, own in found.groupby("user"):
+        best = sorted((-scores[user, i], i) for i in range(301) if (user, i) not in seen)[:5]
+        assert [(-s, i) for s, i in zip(own["score"], own["item"], strict=True)] == best
+    assert found["user"].nunique() == 100
+
+
 def test_small_cells_are_not_joined_in_one_task(spark):
     users = spark.range(1, 41).selectExpr("cast(id as int) as user", "array(1.0D, id / 7) as features")
     items = spark.range(1, 31).selectExpr("cast(id as int) as item", "array(id / 3, 1.0D) as features")
