@@ -114,7 +114,9 @@ def similar_items(pairs: DataFrame, k: int = 10) -> DataFrame:
     lists = lists.groupBy("user", "block").agg(F.collect_list("one").alias("items"))
     left = lists.select("user", F.col("block").alias("a"), F.col("items.at").alias("a_items"), F.col("items.n_users").alias("a_users"))
     right = lists.select("user", F.col("block").alias("b"), F.col("items.at").alias("b_items"), F.col("items.n_users").alias("b_users"))
-    parts = shares(pairs.count(), default_parallelism(pairs.sparkSession))
+    n_pairs, last_item = pairs.agg(F.count(F.lit(1)), F.max("item")).first()
+    # Several blocks make several cells, which share the users' lists and the cores already.
+    parts = math.ceil(shares(n_pairs, default_parallelism(pairs.sparkSession)) / math.ceil((last_item or 1) / BLOCK))
     # A single item makes no pair with itself.
     met = left.join(right, "user").where("a < b or a = b and size(a_items) > 1").withColumn("part", F.pmod(F.xxhash64("user"), F.lit(parts))).drop("user")
 
